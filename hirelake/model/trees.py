@@ -1,0 +1,125 @@
+"""Gradient-boosted trees grown from label sums per feature combination.
+
+Under squared error, a tree needs to know only how many jobs share a combination of features and
+what their labels sum to. Spark works those sums out; see ``hirelake.model.training``.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+
+from hirelake.model.features import FEATURES, TEXT_FEATURES
+
+# Jobs are hashed into this many bags, and each tree learns from a random choice of bags.
+BAGS = 20
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """The settings of the salary model."""
+
+    trees: int = 300
+    learning_rate: float = 0.05
+    depth: int = 4
+    min_leaf_rows: int = 5
+    row_share: float = 0.8
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class Trees:
+    """A fitted model, made of plain lists so that it can be stored as JSON.
+
+    A value's code is its place among its feature's sorted ``levels``. Each tree is complete, with
+    its nodes in breadth-first order; a code above the node's cut goes right.
+    """
+
+    levels: dict[str, list]
+    base: float
+    split_features: list[list[int]]
+    cuts: list[list[int]]
+    leaves: list[list[float]]
+    gains: list[float]
+
+    def predict(self, features: pd.DataFrame) -> np.ndarray:
+        """Unclipped pay for each row. An unseen category goes left at every split."""
+        codes, rows = _encode(features, self.levels), np.arange(len(features))
+        total = np.full(len(rows), self.base)
+        trees = map(np.array, (self.split_features, self.cuts, self.leaves))
+        for split_feature, cut, leaf in zip(*trees, strict=True):
+            node = np.zeros_like(rows)
+            for _ in range(len(cut).bit_length()):
+                node = 2 * node + 1 + (codes[split_feature[node], rows] > cut[node])
+            total += leaf[node - len(cut)]
+        return total
+
+
+def boost(sums: pd.DataFrame, settings: Boosting) -> Trees:
+    """Fit to one row per feature combination and ``bag``, with its ``jobs`` and their ``pay``."""
+    by_bag = sums.set_index([*FEATURES, "bag"])[["jobs", "pay"]].unstack(fill_value=0).sort_index()
+    jobs, pay = (
+        by_bag[name].reindex(columns=range(BAGS), fill_value=0).to_numpy(float).T.copy()
+        for name in ("jobs", "pay")
+    )
+    cells = by_bag.index.to_frame()
+    levels = {name: sorted(cells[name].unique().tolist()) for name in FEATURES}
+    codes = _encode(cells, levels)
+
+    model = Trees(levels, pay.sum() / jobs.sum(), [], [], [], [0.0] * len(FEATURES))
+    fitted = np.full(len(cells), model.base)
+    random = np.random.default_rng(settings.seed)
+    for _ in range(settings.trees):
+        drawn = random.permutation(BAGS)[: round(BAGS * settings.row_share)]
+        counts = jobs[drawn].sum(axis=0)
+        fitted += _grow(model, codes, counts, pay[drawn].sum(axis=0) - counts * fitted, settings)
+    return model
+
+
+def _encode(features: pd.DataFrame, levels: dict[str, list]) -> np.ndarray:
+    return np.array(
+        [
+            pd.Index(levels[name]).get_indexer(features[name])
+            if name in TEXT_FEATURES
+            else np.searchsorted(levels[name], features[name])
+            for name in FEATURES
+        ]
+    )
+
+
+def _grow(
+    model: Trees, codes: np.ndarray, counts: np.ndarray, residuals: np.ndarray, settings: Boosting
+) -> np.ndarray:
+    """Add one tree to the model, level by level, and return what it adds to each cell's pay."""
+    width = max(map(len, model.levels.values()))
+    cells = np.arange(len(counts))
+    node, split_features, cuts = np.zeros_like(cells), [], []
+    for nodes in 2 ** np.arange(settings.depth):
+        bins = node * width + codes
+        # Running totals by node, feature and cut: what a split there would send left.
+        left_n, left_sum = (
+            np.stack([np.bincount(at, values, nodes * width).reshape(nodes, -1) for at in bins], 1)
+            .cumsum(axis=2)
+            .reshape(nodes, -1)
+            for values in (counts, residuals)
+        )
+        all_n, all_sum = left_n[:, -1:], left_sum[:, -1:]
+        right_n, right_sum = all_n - left_n, all_sum - left_sum
+        gain = (left_sum * right_n - right_sum * left_n) ** 2 / (left_n * right_n * all_n).clip(1)
+        gain[np.minimum(left_n, right_n) < settings.min_leaf_rows] = 0
+
+        feature, cut = np.divmod(gain.argmax(axis=1), width)
+        best = gain.max(axis=1)
+        cut[best == 0] = width
+        for chosen, reduction in zip(feature, best.tolist(), strict=True):
+            model.gains[chosen] += reduction
+        split_features += feature.tolist()
+        cuts += cut.tolist()
+        node = 2 * node + (codes[feature[node], cells] > cut[node])
+
+    leaf_sum, leaf_n = (np.bincount(node, one, 2**settings.depth) for one in (residuals, counts))
+    leaf = settings.learning_rate * leaf_sum / leaf_n.clip(1)
+    model.split_features.append(split_features)
+    model.cuts.append(cuts)
+    model.leaves.append(leaf.tolist())
+    return leaf[node]
