@@ -1,7 +1,9 @@
 """Small conveniences around DataFrames and their actions."""
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -45,11 +47,23 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, and return their results in order.
+@contextmanager
+def in_background(
+    spark: SparkSession, actions: Sequence[Callable[[], Any]], at_once: int
+) -> Iterator[list[Future]]:
+    """Start independent Spark actions in order, a few at a time, and yield their futures.
 
-    All of them have ended by the time that the first failure is raised.
+    Leaving the block cancels those that have not begun, and waits for the others.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    pool = ThreadPoolExecutor(at_once)
+    in_same_job_group = inheritable_thread_target(spark)
+    try:
+        yield [pool.submit(copy_context().run, in_same_job_group(action)) for action in actions]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, and return their results in order."""
+    with in_background(spark, actions, max(len(actions), 1)) as running:
+        return [action.result() for action in running]

@@ -3,42 +3,56 @@
 Short texts such as titles and names are tested rule by rule in the JVM. Descriptions run to
 tens of thousands of characters, and searching them once per rule would dominate the whole
 transform, so they are scanned once for all rules by an Aho-Corasick automaton.
+
+Hundreds of rules make hundreds of branches. They are put together as SQL text, which takes one
+call into the JVM instead of a dozen per rule.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from operator import itemgetter
+from typing import Any
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
 
 from hirelake.functions import ColumnOrName
 from hirelake.rules import Rule
 
-Test = Callable[[ColumnOrName, Rule], Column]
+Test = Callable[[str, Rule], str]
+"""Gives the SQL condition that a column, named first, matches a rule."""
+
+
+def literal(value: str | int | float) -> str:
+    """A value as SQL. Text is spelled in hexadecimal, so that nothing in it needs escaping."""
+    if isinstance(value, str):
+        return f"string(X'{value.encode().hex()}')"
+    return f"{value!r}D" if isinstance(value, float) else f"{value:d}"
 
 
 def look_up(key: ColumnOrName, mapping: Mapping) -> Column:
-    """The key's value in a small literal mapping, or null."""
+    """The key's value in a small mapping, or null."""
     if not mapping:
         return F.lit(None)
-    entries = (F.lit(item) for entry in mapping.items() for item in entry)
-    return F.try_element_at(F.create_map(*entries), key)
+    entries = ", ".join(literal(item) for entry in mapping.items() for item in entry)
+    return F.try_element_at(F.expr(f"map({entries})"), key)
 
 
-def has_fragment(text: ColumnOrName, rule: Rule) -> Column:
+def has_fragment(text: str, rule: Rule) -> str:
     """Whether the rule's pattern occurs literally in the text, even inside a word."""
-    return F.contains(text, F.lit(rule.pattern))
+    return f"contains({text}, {literal(rule.pattern)})"
 
 
-def has_regex(text: ColumnOrName, rule: Rule) -> Column:
+def has_regex(text: str, rule: Rule) -> str:
     """Whether the rule's regular expression is found in the text.
 
     Character classes and word boundaries cover Unicode, and only a line feed stops the dot.
     """
-    return F.rlike(text, F.lit(f"(?Ud){rule.pattern}"))
+    return f"rlike({text}, {literal('(?Ud)' + rule.pattern)})"
 
 
 def first_match(
@@ -49,44 +63,53 @@ def first_match(
     ``text`` names a column that is lower-cased already; an expression would be evaluated again
     for every rule.
     """
-    if not rules:
-        return F.lit(None)
-    return F.coalesce(*(F.when(test(text, rule), getattr(rule, field)) for rule in rules))
+    cases = (f"WHEN {test(text, rule)} THEN {literal(getattr(rule, field))}" for rule in rules)
+    return F.expr(f"CASE {' '.join(cases)} END") if rules else F.lit(None)
 
 
-def scan_fragments(text: Column, fragments: Iterable[tuple[str, int]]) -> Column:
-    """The sorted, distinct codes of all ``(fragment, code)`` pairs found in a long text.
+def every_match(text: str, rules: Sequence[Rule], test: Test = has_fragment) -> Column:
+    """The places, from 0, of all rules that match a short text."""
+    places = ", ".join(f"if({test(text, rule)}, {at}, NULL)" for at, rule in enumerate(rules))
+    return F.expr(f"array_compact(CAST(array({places}) AS array<int>))")
 
-    Matches may overlap. Null counts as the empty text.
-    """
-    codes = defaultdict(set)
-    for fragment, code in fragments:
-        codes[fragment].add(code)
-    everywhere = codes.pop("", set())
-    if not codes:
-        return F.lit(sorted(everywhere)).cast("array<int>")
-
-    @F.arrow_udf("array<int>")
-    def scan(texts: pa.Array) -> pa.Array:
-        automaton = ahocorasick.Automaton()
-        for fragment, own_codes in codes.items():
-            automaton.add_word(fragment, frozenset(own_codes))
-        automaton.make_automaton()
-        hits = (set(map(itemgetter(1), automaton.iter(one or ""))) for one in texts.to_pylist())
-        return pa.array([sorted(everywhere.union(*hit)) for hit in hits], pa.list_(pa.int32()))
 
-    return scan(text)
+def places_in(text: Column, rules: Sequence[Rule]) -> Column:
+    """The places, from 0, of all rules whose fragment occurs in a long text."""
+    return _scan(text, rules, sorted, ArrayType(IntegerType()))
 
 
 def first_label_in(text: Column, rules: Sequence[Rule]) -> Column:
     """The label of the first rule whose fragment occurs in a long text, or null."""
-    found = scan_fragments(text, ((rule.pattern, at) for at, rule in enumerate(rules)))
-    return F.get(F.lit([rule.label for rule in rules]).cast("array<string>"), F.get(found, 0))
+    labels = [rule.label for rule in rules]
+    return _scan(text, rules, lambda found: labels[min(found)] if found else None, StringType())
 
 
 def all_labels_in(text: Column, rules: Sequence[Rule]) -> Column:
     """The sorted, distinct labels of all rules whose fragment occurs in a long text."""
-    labels = sorted({rule.label for rule in rules})
-    place = {label: at for at, label in enumerate(labels)}
-    found = scan_fragments(text, ((rule.pattern, place[rule.label]) for rule in rules))
-    return F.transform(found, lambda at: F.get(F.lit(labels).cast("array<string>"), at))
+    labels = [rule.label for rule in rules]
+    result = ArrayType(StringType())
+    return _scan(text, rules, lambda found: sorted({labels[at] for at in found}), result)
+
+
+def _scan(
+    text: Column, rules: Sequence[Rule], conclude: Callable[[set[int]], Any], result: DataType
+) -> Column:
+    """Conclude from the places of the rules found. Matches may overlap; null counts as empty."""
+    places = defaultdict(tuple)
+    for place, rule in enumerate(rules):
+        places[rule.pattern] += (place,)
+    everywhere = set(places.pop("", ()))
+    arrow_type = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def scan(texts: pa.Array) -> pa.Array:
+        automaton = ahocorasick.Automaton()
+        for fragment, own_places in places.items():
+            automaton.add_word(fragment, own_places)
+        automaton.make_automaton()
+        hits = (automaton.iter(one) if one and places else () for one in texts.to_pylist())
+        found = (everywhere.union(*set(map(itemgetter(1), hit))) for hit in hits)
+        return pa.array(map(conclude, found), arrow_type)
+
+    # Otherwise a later filter or explode is given its own copy of the call, and scans twice.
+    return scan.asNondeterministic()(text)

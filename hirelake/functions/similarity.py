@@ -1,10 +1,14 @@
-"""How alike two texts are, and cheap bounds that rule pairs out without scoring them.
+"""How alike two texts are, and a cheap bound that rules pairs out without scoring them.
 
 The score is 200 times the length of the longest common subsequence, divided by the sum of
 both lengths. Equivalently, it is the percentage of characters that need not be deleted to make
 the texts equal. It is not the Levenshtein ratio, which charges less for a substitution.
 """
 
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,33 +16,42 @@ from pyspark.sql import functions as F
 from hirelake.functions import ColumnOrName
 
 TALLY_LAYERS = ("once", "twice", "thrice")
-
-
-def common_length(first: str, second: str) -> int:
-    """Length of the longest common subsequence, by bit vectors (Hyyrö, 2004)."""
-    places: dict[str, int] = {}
-    for at, character in enumerate(first):
-        places[character] = places.get(character, 0) | 1 << at
-    everything = unmatched = (1 << len(first)) - 1
-    for character in second:
-        matches = unmatched & places.get(character, 0)
-        unmatched = ((unmatched + matches) | (unmatched - matches)) & everything
-    return len(first) - unmatched.bit_count()
+_WORD_BITS = 64
 
 
 def similarity(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The score of two texts as they stand, from 0 to 100; 0 if either is null or empty."""
+    """The score of two texts as they stand, from 0 to 100. Neither may be null."""
 
     @F.arrow_udf("double")
     def score(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = zip(firsts.to_pylist(), seconds.to_pylist(), strict=True)
-        scores = [200 * common_length(a, b) / (len(a) + len(b)) if a and b else 0 for a, b in pairs]
-        return pa.array(scores, pa.float64())
+        return pa.array(scores(firsts.to_pylist(), seconds.to_pylist()))
 
     # Otherwise a filter on the score is given its own copy of the call, and scores twice.
     return score.asNondeterministic()(first, second)
 
 
+def most_similar(
+    group: ColumnOrName, text: ColumnOrName, options: Sequence[tuple[str, str]], threshold: float
+) -> Column:
+    """The ``place`` and ``score`` of the best among a short list of ``(group, text)`` options.
+
+    Only those of the row's group that reach the threshold count, and of equal ones the first.
+    """
+
+    @F.arrow_udf("struct<place: int, score: double>")
+    def choose(groups: pa.Array, texts: pa.Array) -> pa.Array:
+        rows = list(zip(groups.to_pylist(), texts.to_pylist(), strict=True))
+        pairs = _sharing_enough_letters(rows, options, threshold)
+        found = scores([rows[row][1] for row, _ in pairs], [options[at][1] for _, at in pairs])
+        best = [None] * len(rows)
+        for (row, place), score in zip(pairs, found.tolist(), strict=True):
+            if score >= threshold and (best[row] is None or score > best[row][1]):
+                best[row] = (place, score)
+        return pa.array(best, pa.struct({"place": pa.int32(), "score": pa.float64()}))
+
+    return choose.asNondeterministic()(group, text)
+
+
 def letter_tally(text: ColumnOrName) -> Column:
     """Bit sets of the characters, modulo 64, that occur at least once, twice and three times.
 
@@ -60,6 +73,63 @@ def letter_tally(text: ColumnOrName) -> Column:
     return F.aggregate(bits, F.expr("struct(0L AS once, 0L AS twice, 0L AS thrice)"), count)
 
 
-def deletions_allowed(total_length: Column, threshold: float) -> Column:
-    """The most characters that two texts of this total length may lose and still qualify."""
-    return total_length * (100 - threshold) / 100
+def scores(firsts: list[str], seconds: list[str]) -> np.ndarray:
+    """The score of each pair, by the bit-vector recurrence of Hyyrö (2004).
+
+    Pairs that fit a machine word are done all at once, and longer ones one by one.
+    """
+    pairs = np.array([firsts, seconds], dtype=object)
+    lengths = np.array([list(map(len, side)) for side in pairs], dtype=int)
+    short = lengths.max(axis=0) <= _WORD_BITS
+    common = np.zeros(len(firsts))
+    common[short] = _common_lengths(pairs[:, short], lengths[:, short])
+    common[~short] = [_common_length(*pair) for pair in pairs[:, ~short].T]
+    return 200 * common / lengths.sum(axis=0).clip(1)
+
+
+def _common_lengths(pairs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    firsts, seconds = (
+        side.astype(f"U{_WORD_BITS}").view(np.int32).reshape(-1, _WORD_BITS) for side in pairs
+    )
+    # Beyond their ends the two sides get different fillers, which match nothing.
+    firsts[np.arange(_WORD_BITS) >= lengths[0, :, None]] = -1
+    seconds[np.arange(_WORD_BITS) >= lengths[1, :, None]] = -2
+    unmatched = ~np.zeros(len(firsts), np.uint64)
+    for at in range(lengths[1].max(initial=0)):
+        places = np.packbits(firsts == seconds[:, at, None], bitorder="little").view("<u8")
+        matches = unmatched & places
+        unmatched = (unmatched + matches) | (unmatched - matches)
+    return np.bitwise_count(~unmatched)
+
+
+def _common_length(first: str, second: str) -> int:
+    places = defaultdict(int)
+    for at, character in enumerate(first):
+        places[character] |= 1 << at
+    unmatched = ~0
+    for character in second:
+        matches = unmatched & places[character]
+        unmatched = (unmatched + matches) | (unmatched - matches)
+    return (~unmatched).bit_count()
+
+
+def _sharing_enough_letters(
+    rows: Sequence[tuple[str, str]], options: Sequence[tuple[str, str]], threshold: float
+) -> list[tuple[int, int]]:
+    """The places of rows and options, of one group, that would qualify if order did not count."""
+    bits: dict[tuple[str, int], int] = {}
+
+    def letters(text: str) -> int:
+        numbered = ((one, nth) for one, count in Counter(text).items() for nth in range(count))
+        return sum(bits.setdefault(one, 1 << len(bits)) for one in numbered)
+
+    offered = defaultdict(list)
+    for place, (group, text) in enumerate(options):
+        offered[group].append((place, letters(text), len(text)))
+    pairs = []
+    for row, (group, text) in enumerate(rows):
+        own_letters, own_size = letters(text), len(text)
+        for place, other_letters, size in offered[group] if text else ():
+            if 200 * (own_letters & other_letters).bit_count() >= threshold * (own_size + size):
+                pairs.append((row, place))
+    return pairs

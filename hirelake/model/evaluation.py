@@ -34,7 +34,11 @@ def cross_validation(jobs: DataFrame) -> DataFrame:
     fit = train(jobs, cross_validate=True)
     if fit is None:
         return empty_frame(jobs.sparkSession, FOLD_REPORT)
-    overall = {"training_rows": fit.training_rows, "cv_mae": fit.cv_mae, "confidence": fit.confidence}
+    overall = {
+        "training_rows": fit.training_rows,
+        "cv_mae": fit.cv_mae,
+        "confidence": fit.confidence,
+    }
     rows = [fold._asdict() | overall for fold in fit.folds]
     return local_frame(jobs.sparkSession, rows, FOLD_REPORT)
 
@@ -55,7 +59,7 @@ def feature_importance(jobs: DataFrame) -> DataFrame:
 
 
 def backtest_against_peers(jobs: DataFrame, cutoff: datetime) -> DataFrame:
-    """Reported pay from the cutoff on, as peer medians and the model foresee it from earlier jobs."""
+    """Reported pay from the cutoff on, as peers and the model foresee it from earlier jobs."""
     evidence = jobs.where(pay.is_evidence())
     is_recent = F.col("posted_at") >= cutoff
     held_out, past = evidence.where(is_recent), evidence.where(F.isnull("posted_at") | ~is_recent)

@@ -20,14 +20,14 @@ BUNDLES = {
 
 
 def bundles(tags: DataFrame, min_jobs: int = 5, min_share: float = 0.01) -> DataFrame:
-    """Every set of two or more skills that enough of the tagged jobs have, by parallel FP-growth."""
+    """Every set of two or more skills that enough tagged jobs have, by parallel FP-growth."""
     spark = tags.sparkSession
     baskets = materialize(skill_baskets(tags).select("skills"))
     jobs = baskets.count()
     needed = max(min_jobs, math.ceil(jobs * Fraction(str(min_share))))
     if needed > jobs:
         return empty_frame(spark, BUNDLES)
-    # The miner rounds its share up to a count, so half a job less hits that count exactly.
+    # The miner takes the ceiling of share times jobs, so half a job less is exactly right.
     miner = FPGrowth(itemsCol="skills", minSupport=(needed - 0.5) / jobs)
     found = miner.setNumPartitions(spark.sparkContext.defaultParallelism).fit(baskets).freqItemsets
     return found.where(F.size("items") >= 2).select(

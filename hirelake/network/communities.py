@@ -91,7 +91,7 @@ def _divide_table(graph: SkillGraph) -> DataFrame:
 
 
 def _best_moves(edges: DataFrame, members: DataFrame, total: int) -> DataFrame:
-    """For each ``unit`` that can gain, its best ``target``: a neighbour's community or a new one."""
+    """For each ``unit`` that can gain, its best ``target``: a neighbour's home or a new one."""
     far_ends = members.selectExpr("skill AS neighbour", "unit AS far_unit", "home AS target")
     outward = edges.join(members, "skill").join(far_ends, "neighbour").where("unit != far_unit")
     ties = outward.groupBy("unit", "home", "target").agg(F.sum("weight").alias("ties"))
@@ -120,7 +120,7 @@ def _compatible(moves: DataFrame, total: int) -> DataFrame:
     together must also outweigh the crowding that the better moves among them cause.
     """
     rank = F.struct("gain", "unit")
-    ends = moves.select("gain", "unit", F.posexplode(F.array("home", "target")).alias("takes", "at"))
+    ends = moves.selectExpr("gain", "unit", "posexplode(array(home, target)) AS (takes, at)")
     roles = ends.groupBy("at").agg(F.max_by("takes", rank).alias("takes"))
     givers = roles.where("takes = 0").selectExpr("at AS home")
     takers = roles.where("takes = 1").selectExpr("at AS target")

@@ -31,7 +31,8 @@ class SkillGraph:
     def from_tags(cls, tags: DataFrame) -> "SkillGraph":
         """Count the jobs of each skill pair. Pairing a skill with itself keeps lone skills."""
         pairs = materialize(pair_up(skill_baskets(tags), "skills").groupBy("a", "b").count())
-        both_ways = pairs.union(pairs.select("b", "a", "count")).toDF("skill", "neighbour", "weight")
+        reverse = pairs.select("b", "a", "count")
+        both_ways = pairs.union(reverse).toDF("skill", "neighbour", "weight")
         nodes = both_ways.groupBy("skill").agg(
             F.expr("count_if(skill != neighbour) AS neighbours"),
             F.expr("sum(if(skill != neighbour, weight, 0)) AS strength"),

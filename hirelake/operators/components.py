@@ -32,10 +32,9 @@ def _label(links: DataFrame, seed: int) -> DataFrame:
     if links.count() <= LINKS_PER_TASK:
         return materialize(links.coalesce(1).mapInArrow(_union_find, "node string, label string"))
 
-    ends = F.array("a", "b")
-    lower_end = F.array_min(F.transform(ends, lambda end: _by_hash(end, seed)))
+    ranked = (F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)") for end in "ab")
     merged = materialize(
-        links.select(F.explode(ends).alias("node"), lower_end.alias("lowest"))
+        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
         .groupBy("node")
         .agg(F.min("lowest")["node"].alias("label"))
     )
@@ -44,10 +43,6 @@ def _label(links: DataFrame, seed: int) -> DataFrame:
     return materialize(_relabel(merged, "label", _label(materialize(left), seed + 1)))
 
 
-def _by_hash(node, seed: int):
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), node.alias("node"))
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = attach(rows, labels.toDF(column, "_label"), [column])
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import ColumnOrName, pay
 from hirelake.functions.pay import PAY
-from hirelake.operators.benchmarks import ROLE, first_title, look_up_roles
-from hirelake.operators.keyed import attach
+from hirelake.operators.benchmarks import ROLE, first_title, with_benchmarks
+from hirelake.operators.keyed import attach, none_null
 from hirelake.operators.quantiles import pay_histogram, quartiles
 from hirelake.sources.scratch import materialize
 
@@ -138,8 +138,7 @@ def _fill_level(cells: DataFrame, label: str) -> DataFrame:
     """
     keys = PEER_LEVELS[label]
     median = F.rint(F.percentile(PAY, 0.5, F.col("jobs")).over(Window.partitionBy(*keys)))
-    takes_part = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    filled = cells.withColumn(PAY, F.coalesce(PAY, F.when(takes_part, median)))
+    filled = cells.withColumn(PAY, F.coalesce(PAY, F.when(none_null(keys), median)))
     source = F.coalesce("salary_source", F.when(F.isnotnull(PAY), label))
     return filled.withColumn("salary_source", source)
 
@@ -153,20 +152,21 @@ def _fill_cells(cells: DataFrame, benchmarks: DataFrame | None) -> DataFrame:
     wider = markets.where(F.col("salary_source").isin(wider_levels)).select(
         *MARKET_KEYS, F.col(PAY).alias("estimate"), F.col("salary_source").alias("label")
     )
-    unpaid = _take_estimates(cells.where(~pay.is_reported()), wider, MARKET_KEYS)
+    unpaid = _take_estimate(attach(cells.where(~pay.is_reported()), wider, MARKET_KEYS))
 
     if benchmarks is not None:
-        unpaid = materialize(unpaid)
-        roles = unpaid.where(F.isnull(PAY)).groupBy(*ROLE).agg(F.min("first").alias("first"))
-        found = look_up_roles(roles, benchmarks).where(F.isnotnull("estimate"))
-        estimates = found.select(*ROLE, "estimate", F.lit(pay.BENCHMARK).alias("label"))
-        unpaid = _take_estimates(unpaid, estimates, ROLE)
-    return unpaid.drop("first")
+        # A role has one cell per sector and emirate at most.
+        first = F.min(F.when(F.isnull(PAY), F.col("first"))).over(Window.partitionBy(*ROLE))
+        found = with_benchmarks(unpaid.withColumn("first", first), benchmarks)
+        label = F.when(F.isnotnull("estimate"), pay.BENCHMARK)
+        unpaid = _take_estimate(found.withColumn("label", label))
+    return unpaid.select(*PEER_KEYS, PAY, "jobs", "salary_source")
 
 
-def _take_estimates(cells: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFrame:
+def _take_estimate(cells: DataFrame) -> DataFrame:
+    """Give the cells that are still unpaid their ``estimate`` and its ``label``."""
     taken = {
         PAY: F.coalesce(PAY, "estimate"),
         "salary_source": F.coalesce("salary_source", "label"),
     }
-    return attach(cells, estimates, keys).withColumns(taken).drop("estimate", "label")
+    return cells.withColumns(taken).drop("estimate", "label")

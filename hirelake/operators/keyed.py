@@ -15,8 +15,8 @@ def one_per_key(
 
     Each task reduces its own copies to one before the shuffle, so a hot key costs nothing extra.
     """
-    row = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = (F.max_by if last else F.min_by)(row, order).alias("_row")
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    chosen = (F.max_by if last else F.min_by)(F.expr(f"struct({others})"), order).alias("_row")
     groups = rows.groupBy(*keys).agg(chosen, *also)
     return groups.select(*("_row.*" if name == "_row" else name for name in groups.columns))
 
@@ -31,3 +31,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     key = F.struct(*keys)
     keyed_lookup = lookup.withColumn("_key", key).drop(*keys)
     return rows.withColumn("_key", key).join(keyed_lookup, "_key", how).drop("_key")
+
+
+def none_null(keys: Sequence[str]) -> Column:
+    """Whether all of the keys have a value."""
+    return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.text import is_blank
+from hirelake.operators.keyed import attach
 
 # What a new sighting changes about a known job. All else keeps its first stored value.
 REFRESHED_COLUMNS = (
@@ -56,4 +57,4 @@ def tagged_jobs(tags: DataFrame) -> DataFrame:
 
 def replace_tags(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Swap all tags of each job that has incoming tags. A job that brings none keeps its own."""
-    return stored.join(tagged_jobs(incoming), "job_id", "left_anti").unionByName(incoming)
+    return attach(stored, tagged_jobs(incoming), ["job_id"], "left_anti").unionByName(incoming)

@@ -44,17 +44,20 @@ class MissingColumnsError(ValueError):
     """A batch lacks columns without which it cannot be loaded."""
 
 
-def validate(lines: DataFrame) -> DataFrame:
+def validate(lines: DataFrame, unique_ids: bool = False) -> DataFrame:
     """The rows to stage: the last line of each id, typed, with ``dq_status`` and ``dq_notes``.
 
     Lines with a blank id are dropped. Unreadable numbers become 0, unreadable times null and
-    null flags false. Without a ``line_no``, lines count in the order of their files.
+    null flags false. Without a ``line_no``, lines count in the order of their files. Lines from
+    a source that guarantees ``unique_ids`` need no shuffle.
     """
     if absent := [name for name in REQUIRED_COLUMNS if name not in lines.columns]:
         raise MissingColumnsError(f"the batch lacks the required columns {', '.join(absent)}")
-    if "line_no" not in lines.columns:
-        lines = lines.withColumn("line_no", F.monotonically_increasing_id())
-    kept = one_per_key(lines.where(~is_blank("job_id")), ["run_id", "job_id"], "line_no", last=True)
+    kept = lines.where(~is_blank("job_id"))
+    if not unique_ids:
+        if "line_no" not in lines.columns:
+            kept = kept.withColumn("line_no", F.monotonically_increasing_id())
+        kept = one_per_key(kept, ["run_id", "job_id"], "line_no", last=True)
     stamps = {
         "dq_status": F.when(pay.is_outlier(), "warning").otherwise("valid"),
         "dq_notes": F.when(pay.is_outlier(), "salary_outlier"),
@@ -102,14 +105,17 @@ def find_issues(lines: DataFrame, staged: DataFrame) -> DataFrame:
     counts = repeated.union(in_lines).union(in_staging)
     totals = counts.groupBy("run_id", "check_name").agg(F.sum("affected").alias("affected"))
 
-    about = look_up("check_name", {name: list(texts) for name, texts in CHECKS.items()})
+    severity, field, finding = (
+        look_up("check_name", {name: about[at] for name, about in CHECKS.items()})
+        for at in range(3)
+    )
     return totals.where(F.col("affected") > 0).select(
         "run_id",
         "check_name",
-        about[0].alias("severity"),
-        about[1].alias("field_name"),
+        severity.alias("severity"),
+        field.alias("field_name"),
         "affected",
-        F.format_string("%d %s.", "affected", about[2]).alias("message"),
+        F.format_string("%d %s.", "affected", finding).alias("message"),
     )
 
 

@@ -1,30 +1,36 @@
-"""Joins on text similarity that miss no qualifying pair and never try all pairs.
+"""Joins on text similarity that miss no qualifying pair.
 
-Texts are compared with their words sorted, so case and word order do not matter. Only distinct
-texts take part. An equi-join proposes candidates, two lossless bounds (length and letter tally)
-reject most of them inside that join, and just the survivors are scored.
+Texts are compared with their words sorted, so case and word order do not matter, and only
+distinct texts take part. An equi-join proposes candidates, lossless bounds reject nearly all of
+them inside that join, and just the survivors are emitted and scored.
 
-Candidates must share a *piece*. If the longer text is cut into more pieces than there are
-deletions allowed, one piece survives whole, and so occurs in the shorter text at nearly the
-same place (Qin et al., 2011). Pieces that many texts share, such as ``llc``, are salted.
+Candidates must share a *piece*. Cut the longer text into more pieces than there are deletions
+allowed. Then some piece, the n-th counting from 0, is left whole and has exactly n deletions
+before it (Li et al., "Pass-Join", 2011). So it occurs in the shorter text, shifted by at most n
+places, and by an even number just if n is even.
+
+The join's work on a piece grows with the square of the texts that share it. Common pieces, such
+as ``llc``, are therefore salted, which spreads that work evenly over the cluster.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.functions.similarity import TALLY_LAYERS, deletions_allowed, letter_tally, similarity
+from hirelake.frames import local_frame
+from hirelake.functions.similarity import TALLY_LAYERS, letter_tally, most_similar, similarity
 from hirelake.functions.text import sort_tokens
-from hirelake.operators.keyed import attach
+from hirelake.operators.keyed import attach, one_per_key
 from hirelake.sources.scratch import materialize
 
-# Against so few candidates, joining on length alone is cheaper than cutting texts into pieces.
+# Up to so many candidates are sent to every task instead of being joined.
 SHORT_LIST = 1_000
 # A piece that more texts share is divided among several join keys.
 TEXTS_PER_KEY = 500
 
+_TEXT = ["_block", "_text"]
+
 
 def best_matches(
     rows: DataFrame,
@@ -38,111 +44,111 @@ def best_matches(
     """Add each row's most similar candidate as the struct ``match``, with its ``score``.
 
     Both are null unless a candidate with the same ``within`` columns reaches the threshold.
-    Equal scores go to the lowest ``tie_break``. Both inputs are read more than once.
+    Equal scores go to the lowest ``tie_break``. Both inputs may be read more than once.
     """
-    block = F.struct(*within) if within else F.lit(0)
-    keys = ["_block", "_text"]
+    block = F.to_json(F.struct(*within))
     asking = rows.withColumns({"_block": block, "_text": sort_tokens(text)})
-    offered = candidates.groupBy(block.alias("_block"), sort_tokens(candidate_text).alias("_text"))
-    offered = offered.agg(F.min_by(F.struct(*candidates.columns), tie_break).alias("match"))
-
-    is_short = candidates.limit(SHORT_LIST + 1).count() <= SHORT_LIST
-    propose = _pairs_by_length if is_short else _pairs_across
-    pairs = propose(_measured(asking.select(*keys).distinct()), _measured(offered), threshold)
-
-    scored = _scored(pairs, threshold).withColumnRenamed("second", "_text")
-    rank = F.struct(-F.col("score"), f"match.{tie_break}")
-    best = (
-        attach(scored, offered, keys, "inner")
-        .groupBy("_block", F.col("first").alias("_text"))
-        .agg(F.min_by("match", rank).alias("match"), F.max("score").alias("score"))
+    offered = candidates.select(
+        block.alias("_block"),
+        sort_tokens(candidate_text).alias("_text"),
+        F.struct("*").alias("match"),
     )
-    return attach(asking, best, keys).drop(*keys)
+    listed = offered.take(SHORT_LIST + 1)
+    if len(listed) > SHORT_LIST:
+        return _match_by_join(asking, offered, f"match.{tie_break}", threshold).drop(*_TEXT)
+    listed.sort(key=lambda option: option.match[tie_break])
+    return _match_in_tasks(asking, listed, dict(offered.dtypes)["match"], threshold).drop(*_TEXT)
 
 
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """Each qualifying pair among distinct, word-sorted texts once: ``first``, ``second``, score."""
-    measured = _measured(texts.toDF("_text").withColumn("_block", F.lit(0)))
-    one_side = measured.withColumns({"side": F.lit(0), "seeks": F.lit(0)})
-    return _scored(_pairs_by_piece(one_side, threshold), threshold).drop("_block")
+    one_side = texts.toDF("_text").selectExpr("'' AS _block", "_text", "0 AS side", "0 AS seeks")
+    return _similar_pairs(one_side, threshold).drop("_block")
 
 
-def _measured(texts: DataFrame) -> DataFrame:
-    size, tally = F.length("_text").alias("size"), letter_tally("_text").alias("tally")
-    return texts.select("_block", "_text", size, tally).select("*", "tally.*").drop("tally")
-
-
-def _scored(pairs: DataFrame, threshold: float) -> DataFrame:
-    scored = pairs.withColumn("score", similarity("first", "second"))
-    return scored.where(F.col("score") >= threshold)
-
-
-def _slack(threshold: float) -> Column:
-    return deletions_allowed(F.col("a.size") + F.col("b.size"), threshold)
+def _match_in_tasks(
+    asking: DataFrame, listed: list[Row], match_type: str, threshold: float
+) -> DataFrame:
+    best = most_similar(*_TEXT, [option[:2] for option in listed], threshold)
+    options = [{"_place": at, "match": one.match.asDict(True)} for at, one in enumerate(listed)]
+    by_place = local_frame(asking.sparkSession, options, {"_place": "int", "match": match_type})
+    chosen = asking.withColumn("_best", best)
+    matched = chosen.join(F.broadcast(by_place), F.expr("_best.place <=> _place"), "left")
+    return matched.withColumn("score", F.col("_best.score")).drop("_best", "_place")
 
 
-def _may_qualify(threshold: float) -> Column:
-    """Bounds that every qualifying pair of measured texts ``a`` and ``b`` meets."""
-    differing = F.expr(" + ".join(f"bit_count(a.{name} ^ b.{name})" for name in TALLY_LAYERS))
-    return F.greatest(F.expr("abs(a.size - b.size)"), differing) <= _slack(threshold)
+def _match_by_join(
+    asking: DataFrame, offered: DataFrame, order: str, threshold: float
+) -> DataFrame:
+    offered = one_per_key(offered, _TEXT, order)
+    seekers = asking.selectExpr(*_TEXT, "0 AS side", "1 AS seeks").distinct()
+    pairs = _similar_pairs(seekers.union(offered.selectExpr(*_TEXT, "1", "0")), threshold)
+    best = (
+        attach(pairs.withColumnRenamed("second", "_text"), offered, _TEXT, "inner")
+        .groupBy("_block", F.col("first").alias("_text"))
+        .agg(F.expr(f"min_by(match, (-score, {order})) AS match"), F.max("score").alias("score"))
+    )
+    return attach(asking, best, _TEXT)
 
 
-def _pairs_by_length(firsts: DataFrame, seconds: DataFrame, threshold: float) -> DataFrame:
-    stretch = (200 - threshold) / threshold
-    size = F.col("size")
-    fitting = F.sequence(F.floor(size / stretch).cast("int"), F.ceil(size * stretch).cast("int"))
-    offered = seconds.withColumn("fits", F.explode(fitting))
-    condition = F.expr("a.size <=> b.fits AND a._block = b._block") & _may_qualify(threshold)
-    pairs = firsts.alias("a").join(offered.alias("b"), condition)
-    return pairs.selectExpr("a._block", "a._text AS first", "b._text AS second")
+def _similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """The qualifying pairs among texts. Each is on a ``side``, and ``seeks`` partners on one."""
+    measured = texts.where("_text != ''").withColumn("tally", letter_tally("_text"))
+    measures = ("tally.*", "length(_text) AS size", "xxhash64(_block, side, _text) AS id")
+    texts = materialize(measured.selectExpr(*texts.columns, *measures))
+    firsts = texts.selectExpr("id AS first_id", "_block", "_text AS first")
+    seconds = texts.selectExpr("id AS second_id", "_block", "_text AS second")
+    return (
+        _candidates(texts, threshold)
+        .join(firsts, "first_id")
+        .join(seconds, ["second_id", "_block"])
+        .select("_block", "first", "second", similarity("first", "second").alias("score"))
+        .where(F.col("score") >= threshold)
+    )
 
 
-def _pairs_across(firsts: DataFrame, seconds: DataFrame, threshold: float) -> DataFrame:
-    firsts, seconds = (
-        texts.withColumns({"side": F.lit(side), "seeks": F.lit(1 - side)})
-        for side, texts in enumerate((firsts, seconds))
+def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    # A pair may lose up to (100 - threshold) / 50 of the longer text, which needs more pieces.
+    width = max((odd for odd in (3, 5, 7) if odd * (100 - threshold) < 50), default=1)
+    allowed = f"{100 - threshold}D * (a.size + b.size)"
+    letters_apart = " + ".join(f"bit_count(a.{layer} ^ b.{layer})" for layer in TALLY_LAYERS)
+    conditions = [
+        "a.piece = b.piece AND a.salt = b.salt",
+        f"100 * ({letters_apart}) <= {allowed}",
+        "(a.size > b.size OR (a.size = b.size AND a.id < b.id))",
+    ]
+    # At 50 or less even single letters are too few pieces, and any shared one has to do.
+    step = 1
+    if threshold > 50:
+        before = f"((a.place - 1) div {width})"
+        after = "abs(a.size - a.place - b.size + b.place)"
+        conditions.append(f"abs(a.place - b.place) <= {before}")
+        conditions.append(f"100 * ({before} + {after}) <= {allowed}")
+        # With an odd width, the shifted piece always starts at an odd place.
+        step = 2
+
+    cut, sliding = _salted(
+        _pieces(texts, "side", width, step=width), _pieces(texts, "seeks", width, step)
     )
-    return _pairs_by_piece(firsts.unionByName(seconds), threshold)
-
-
-def _pairs_by_piece(texts: DataFrame, threshold: float) -> DataFrame:
-    """Candidates among texts that each are on one ``side`` and ``seek`` partners on one."""
-    texts = materialize(texts.withColumn("id", F.xxhash64("_block", "side", "_text")))
-    # A text may lose up to (100 - threshold) / 50 of its length, and needs more pieces than that.
-    width = max(1, math.ceil(50 / max(100 - threshold, 5)) - 1)
-    cut, sliding = _salted(_pieces(texts, "side", width, width), _pieces(texts, "seeks", width, 1))
-
-    same_piece = F.expr("a.piece = b.piece AND a.salt = b.salt")
-    a_is_longer = F.expr("a.size > b.size OR (a.size = b.size AND a.id < b.id)")
-    # The parts before the piece, and those after it, must each be brought to the same length.
-    drift = F.expr("abs(a.place - b.place) + abs(a.size - a.place - b.size + b.place)")
-    condition = same_piece & a_is_longer & (drift <= _slack(threshold)) & _may_qualify(threshold)
-    pairs = cut.alias("a").join(sliding.alias("b"), condition)
-    pairs = pairs.selectExpr(
+    pairs = cut.alias("a").join(sliding.alias("b"), F.expr(" AND ".join(conditions)))
+    return pairs.selectExpr(
         "if(a.side = 0, a.id, b.id) AS first_id", "if(a.side = 0, b.id, a.id) AS second_id"
     ).distinct()
 
-    firsts = texts.selectExpr("id AS first_id", "_block", "_text AS first")
-    seconds = texts.selectExpr("id AS second_id", "_block", "_text AS second")
-    named = pairs.join(firsts, "first_id").join(seconds, ["second_id", "_block"])
-    return named.select("_block", "first", "second")
-
 
 def _pieces(texts: DataFrame, side: str, width: int, step: int) -> DataFrame:
     """Hashed substrings, every ``step`` characters. Padding makes the last ones full."""
-    padded = F.concat("_text", F.lit("\t" * (width - 1)))
-    places = F.sequence(F.lit(1), F.greatest("size", F.lit(1)), F.lit(step))
-    piece = F.xxhash64("_block", side, F.substr(padded, "place", F.lit(width))).alias("piece")
-    placed = texts.where(F.col("size") > 0).withColumn("place", F.explode(places))
-    return placed.select("id", "side", "size", *TALLY_LAYERS, "place", piece)
+    piece = f"xxhash64(_block, {side}, rpad(substr(_text, place, {width}), {width})) AS piece"
+    placed = texts.withColumn("place", F.expr(f"explode(sequence(1, size, {step}))"))
+    return placed.selectExpr("id", "side", "size", *TALLY_LAYERS, "place", piece)
 
 
 def _salted(cut: DataFrame, sliding: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal the cut side of each common piece out over salts, and copy the other side to all."""
-    salts = F.ceil(F.count("*") / TEXTS_PER_KEY).alias("salts")
-    common = cut.groupBy("piece").agg(salts).where(F.col("salts") > 1)
+    salts = F.expr(f"ceil(count(*) / {TEXTS_PER_KEY}) AS salts")
+    common = cut.groupBy("piece").agg(salts).where("salts > 1")
     cut, sliding = (attach(side, common, ["piece"]).fillna(1, "salts") for side in (cut, sliding))
     return (
         cut.withColumn("salt", F.pmod("id", "salts")),
-        sliding.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))),
+        sliding.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")),
     )

@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from hirelake.plans.views import publishing_views
 from hirelake.sources.handoff import HandOff
 from hirelake.sources.ledger import LOAD, Statuses
 from hirelake.sources.store import Store
+from hirelake.sources.versioned import Edit
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +40,15 @@ class Batch:
     """The lines of one run.
 
     Without ``tags``, those in the ``skills`` list of each kept line are loaded. Without a
-    ``summary``, the figures for the ledger are measured during the load.
+    ``summary``, the figures for the ledger are measured during the load. A transform and a store
+    both have ``unique_ids``.
     """
 
     run_id: str
     lines: DataFrame
     tags: DataFrame | None = None
     summary: Summary | None = None
+    unique_ids: bool = False
 
     @classmethod
     def from_handoff(cls, handoff: HandOff) -> "Batch":
@@ -55,14 +58,20 @@ class Batch:
             raise FileNotFoundError(f"the transform into {handoff.folder} did not finish")
         lines = jobs.withColumnRenamed("seq", "line_no")
         tags = handoff.tags.read().where(~is_blank("job_id"))
-        return cls(summary["run_id"], lines, tags, summary)
+        return cls(summary["run_id"], lines, tags, summary, unique_ids=True)
 
 
-class Merged(NamedTuple):
-    """How many staged jobs were new, and how many were known, changed or not."""
+class Change(NamedTuple):
+    """New files for a table, written but not yet published, and their counts for the ledger."""
 
-    rows_inserted: int
-    rows_updated: int
+    edit: Edit
+    counts: dict[str, int]
+
+    def publish(self) -> dict[str, int]:
+        """Make the whole change visible at once, and return the counts."""
+        self.edit.publish()
+        log.info("Changed %s: %s", self.edit.table.path, self.counts)
+        return self.counts
 
 
 def runs_in_order(lines: DataFrame) -> list[str]:
@@ -72,46 +81,50 @@ def runs_in_order(lines: DataFrame) -> list[str]:
     return [run.run_id for run in sorted(found)]
 
 
-def stage(store: Store, lines: DataFrame, run_ids: Sequence[str]) -> DataFrame:
+def stage(
+    store: Store, lines: DataFrame, run_ids: Sequence[str], unique_ids: bool = False
+) -> DataFrame:
     """Validate the lines of some runs, put them in place of those runs' rows, and return them."""
-    rows = quality.validate(lines).withColumn("staging_loaded_at", F.lit(datetime.now(UTC)))
-    return store.staging.replace_parts(run_ids, rows)
+    rows = quality.validate(lines, unique_ids)
+    return store.staging.replace_parts(run_ids, rows.withColumn("staging_loaded_at", F.now()))
 
 
 def log_issues(
     store: Store, lines: DataFrame, staged: DataFrame, run_ids: Sequence[str]
 ) -> DataFrame:
     """Check staged runs, log what is found, and return it. No issue ever stops a load."""
-    issues = quality.find_issues(lines, staged).withColumn("logged_at", F.lit(datetime.now(UTC)))
+    issues = quality.find_issues(lines, staged).withColumn("logged_at", F.now())
     return store.quality_log.replace_parts(run_ids, issues)
 
 
-def merge_jobs(store: Store, staged: DataFrame) -> Merged:
-    """Upsert one staged run, all or nothing, rewriting only the files that hold its jobs."""
+def prepare_jobs(store: Store, staged: DataFrame) -> Change:
+    """Upsert one staged run into the files that hold its jobs.
+
+    A known job counts as updated whether or not anything about it changes.
+    """
     ids = staged.select("job_id")
     edit = store.jobs.edit(ids)
     stored = edit.rows()
-    marked = ids.join(stored.select("job_id", F.lit(1).alias("known")), "job_id", "left")
-    counts, _ = concurrently(
-        store.spark,
-        marked.agg(F.count_if(F.isnull("known")), F.count("known")).first,
-        lambda: edit.commit(merge.upsert(stored, staged)),
+    tally = ids.join(stored.selectExpr("job_id", "1 AS known"), "job_id", "left").selectExpr(
+        "count(*) - count(known) AS rows_inserted", "count(known) AS rows_updated"
+    )
+    prepared, counts = concurrently(
+        store.spark, lambda: edit.prepare(merge.upsert(stored, staged)), tally.first
     )
-    log.info("Inserted %d jobs and updated %d", *counts)
-    return Merged(*counts)
+    return Change(prepared, counts.asDict())
 
 
-def merge_tags(store: Store, tags: DataFrame) -> int:
-    """Replace the tags of the jobs that bring some, all or nothing; return how many were written.
+def prepare_tags(store: Store, tags: DataFrame) -> Change:
+    """Replace the tags of the jobs that bring some.
 
     Tags without a job are left out: nothing could replace them, so each repeat would add more.
     """
     tags = project(tags, schemas.SKILL_TAGS).where(F.isnotnull("job_id"))
-    if written := tags.count():
-        edit = store.tags.edit(merge.tagged_jobs(tags))
-        edit.commit(merge.replace_tags(edit.rows(), tags))
-    log.info("Wrote %d skill tags", written)
-    return written
+    edit = store.tags.edit(merge.tagged_jobs(tags))
+    prepared, count = concurrently(
+        store.spark, lambda: edit.prepare(merge.replace_tags(edit.rows(), tags)), tags.count
+    )
+    return Change(prepared, {"skill_tags": count})
 
 
 def log_progress(run_id: str, step: str) -> None:
@@ -126,26 +139,30 @@ def load_batch(
     statuses: Statuses = LOAD,
     progress: Progress = log_progress,
 ) -> dict[str, Any]:
-    """Load one run under a ledger entry of its own, and return that entry, closed."""
+    """Load one run under a ledger entry of its own, and return that entry, closed.
+
+    The new files of jobs and tags are both written before either is published, so the two tables
+    are out of step only for a moment.
+    """
     store.create()
     with store.ledger.recording(batch.run_id, started_at, statuses) as entry:
         lines = batch.lines.withColumn("run_id", F.lit(batch.run_id))
-        staged = stage(store, lines, [batch.run_id])
+        staged = stage(store, lines, [batch.run_id], batch.unique_ids)
         progress(batch.run_id, STAGED)
-        tags = merge.explode_tags(staged) if batch.tags is None else batch.tags
 
-        def merge_run() -> None:
-            entry.update(merge_jobs(store, staged)._asdict())
-            progress(batch.run_id, JOBS_MERGED)
-            entry.update(skill_tags=merge_tags(store, tags))
-            progress(batch.run_id, TAGS_REPLACED)
-
-        concurrently(
+        tags = merge.explode_tags(staged) if batch.tags is None else batch.tags
+        new_jobs, new_tags, summary, _ = concurrently(
             store.spark,
-            merge_run,
+            lambda: prepare_jobs(store, staged),
+            lambda: prepare_tags(store, tags),
+            lambda: batch.summary or _measure(lines, staged),
             lambda: log_issues(store, lines, staged, [batch.run_id]),
-            lambda: entry.update(_figures(batch.summary or _measure(lines, staged), store.name)),
         )
+        entry.update(_figures(summary, store.name))
+        entry.update(new_jobs.publish())
+        progress(batch.run_id, JOBS_MERGED)
+        entry.update(new_tags.publish())
+        progress(batch.run_id, TAGS_REPLACED)
     return entry
 
 

@@ -13,8 +13,10 @@ from hirelake.operators import quality
 from hirelake.operators.merge import explode_tags
 from hirelake.plans import load, maintenance, views
 from hirelake.queries.trial import (
+    CLASSIFICATION,
     STORE_CLOCK,
     STORED_TABLES,
+    job_overview,
     trial_store,
     trial_warehouse,
     with_tag_count,
@@ -25,20 +27,12 @@ from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.store import Store
 from hirelake.sources.tables import TableFolder
 
-CLASSIFICATION = ("title_normalized", "company", "emirate", "sector", "seniority_band")
-
-SYNC_REPORT = {
+TARGET_SIZE = {
     "sync_no": "int",
     "run_id": "string",
-    "status": "string",
-    "rows_inserted": "bigint",
-    "rows_updated": "bigint",
     "target_jobs": "bigint",
     "target_pay": "double",
     "target_tags": "bigint",
-    "jobs_total": "bigint",
-    "salary_coverage": "double",
-    "avg_completeness": "double",
 }
 
 
@@ -75,7 +69,7 @@ def upsert_jobs(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     store = trial_store(tables, "jobs")
     for run_id in _stage_all(tables, store):
-        load.merge_jobs(store, store.staging.read(run_id))
+        load.prepare_jobs(store, store.staging.read(run_id)).publish()
     return _with_outcome(store, before=tables.read("jobs"))
 
 
@@ -84,7 +78,7 @@ def replace_skill_tags(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     store = trial_store(tables, "job_skills")
     for run_id in _stage_all(tables, store):
-        load.merge_tags(store, explode_tags(store.staging.read(run_id)))
+        load.prepare_tags(store, explode_tags(store.staging.read(run_id))).publish()
     return store.tags.read()
 
 
@@ -173,13 +167,16 @@ def sync_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Mirror the store into an empty one, twice, and report the target after each sync."""
     tables = TableFolder(spark, folder)
     source, target = trial_store(tables, *STORED_TABLES), trial_store(tables, name="mirror")
-    reports = []
+    sizes = []
     for sync_no in (1, 2):
         if entry := maintenance.sync(source, target, STORE_CLOCK):
             jobs, pay = target.jobs.read().agg(F.count("*"), F.sum(PAY)).first()
-            found = {"target_jobs": jobs, "target_pay": pay, "target_tags": target.tags.read().count()}
-            reports.append({"sync_no": sync_no, **entry, **found})
-    return local_frame(spark, reports, SYNC_REPORT)
+            found = (sync_no, entry["run_id"], jobs, pay, target.tags.read().count())
+            sizes.append(dict(zip(TARGET_SIZE, found, strict=True)))
+    syncs = local_frame(spark, sizes, TARGET_SIZE).join(target.runs.read(), "run_id")
+    outcome = ("sync_no", "run_id", "status", "rows_inserted", "rows_updated")
+    carried = ("jobs_total", "salary_coverage", "avg_completeness")
+    return syncs.select(*outcome, "target_jobs", "target_pay", "target_tags", *carried)
 
 
 def publish_views(spark: SparkSession, folder: str, clock: datetime = STORE_CLOCK) -> DataFrame:
@@ -216,25 +213,8 @@ def database_roundtrip(
     database = database or embedded_database(spark)
     store = trial_store(TableFolder(spark, folder), "jobs", "job_skills")
     maintenance.export_to_database(store, database)
-    jobs = database.read(spark, "jobs", schemas.JOBS)
-    return with_tag_count(jobs, database.read(spark, "job_skills", schemas.SKILL_TAGS))
-
-
-def job_overview(store: Store) -> DataFrame:
-    """Each stored job's classification, pay, scores, sightings and number of tags."""
-    return with_tag_count(store.jobs.read(), store.tags.read()).select(
-        "job_id",
-        "title",
-        *CLASSIFICATION,
-        PAY,
-        "salary_source",
-        "enrichment_source",
-        "completeness_score",
-        "days_since_posted",
-        "fetched_at",
-        "last_seen_at",
-        "tag_count",
-    )
+    jobs = database.read("jobs", schemas.JOBS)
+    return with_tag_count(jobs, database.read("job_skills", schemas.SKILL_TAGS))
 
 
 def _stage_all(tables: TableFolder, store: Store) -> list[str]:

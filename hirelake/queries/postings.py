@@ -10,10 +10,12 @@ from hirelake.operators.conform import conform, latest_landing
 from hirelake.operators.merge import explode_tags
 from hirelake.operators.summary import summarize, summary_rows
 from hirelake.plans import transform
-from hirelake.queries.trial import trial_store, trial_warehouse, trial_zone
+from hirelake.plans.refresh import Warehouse
+from hirelake.queries.trial import trial_warehouse
 from hirelake.reports import audits, entities, hiring, skills
 from hirelake.sources.handoff import HandOff
-from hirelake.sources.lookups import Lookups
+from hirelake.sources.landing import LandingZone
+from hirelake.sources.lookups import Rates
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.tables import TableFolder
 
@@ -22,7 +24,8 @@ RECORD = ("source", "seq")
 
 def land_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Land the feeds and rates as JSON, and check each manifest against the files read back."""
-    zone = trial_zone(TableFolder(spark, folder))
+    tables = TableFolder(spark, folder)
+    zone = _landed(tables, tables.rates())
     landings = zone.landings()
     manifests = [
         {"landed_at": landing.landed_at, "source": source, "records": records}
@@ -41,7 +44,7 @@ def land_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Both feeds, read from landed JSON, in one posting layout."""
-    zone = trial_zone(TableFolder(spark, folder), with_rates=False)
+    zone = _landed(TableFolder(spark, folder), rates=None)
     return conform(zone.read(zone.landings()))
 
 
@@ -130,21 +133,14 @@ def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """The clean jobs that the whole transform makes of both feeds, as one batch."""
-    warehouse = trial_warehouse(TableFolder(spark, folder))
-    run_id = warehouse.refresh(warehouse.zone.landings(), model=False, load=False)
-    return warehouse.handoff(run_id).clean_jobs()
+    return _transformed(trial_warehouse(TableFolder(spark, folder)))
 
 
 def transform_cold_start(spark: SparkSession, folder: str) -> DataFrame:
     """The transform with nothing but the rules: no rates, benchmarks, profiles or cache."""
-    tables = TableFolder(spark, folder)
-    zone = trial_zone(tables, with_rates=False)
-    lookups = Lookups.from_files(spark, tables.path("match_rules"))
-    handoff = HandOff(spark, scratch_folder(spark, "handoff"))
-    cache = trial_store(tables).company_cache
-    transform.run_transform(zone, zone.landings(), lookups, cache, handoff)
+    jobs = _transformed(trial_warehouse(TableFolder(spark, folder), cold=True))
     employer = ("company_size_band", "is_mnc", "company_hq_country", "enrichment_source")
-    return handoff.clean_jobs().select(*RECORD, "salary_currency", PAY, "salary_source", *employer)
+    return jobs.select(*RECORD, "salary_currency", PAY, "salary_source", *employer)
 
 
 def feed_to_top_skills(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,3 +183,14 @@ def _filled_postings(tables: TableFolder) -> DataFrame:
     """The transform as far as it goes without knowing the employers."""
     postings = transform.distinct_postings(tables.feeds(), tables.rules(), tables.rates())
     return transform.fill_and_score(postings, tables.read("salary_benchmarks"))
+
+
+def _landed(tables: TableFolder, rates: Rates | None) -> LandingZone:
+    zone = LandingZone(tables.spark, scratch_folder(tables.spark, "landing"))
+    zone.land(tables.feeds(), rates)
+    return zone
+
+
+def _transformed(warehouse: Warehouse) -> DataFrame:
+    run_id = warehouse.refresh(warehouse.zone.landings(), model=False, load=False)
+    return warehouse.handoff(run_id).clean_jobs()

@@ -1,5 +1,6 @@
 WITH demand AS (
-    SELECT title_normalized, skill, count(DISTINCT job_id) AS job_count, max(role_jobs) AS role_jobs,
+    SELECT title_normalized, skill, count(DISTINCT job_id) AS job_count,
+           max(role_jobs) AS role_jobs,
            sum(job_count) OVER (PARTITION BY skill) / (SELECT count(*) FROM jobs) AS overall_share
     FROM (SELECT *, count(*) OVER (PARTITION BY title_normalized) AS role_jobs FROM jobs)
     JOIN (SELECT job_id, skill FROM job_skills WHERE skill <> '') USING (job_id)

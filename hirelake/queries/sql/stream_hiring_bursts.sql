@@ -9,7 +9,8 @@ WITH pauses AS (
 SELECT company_key, min(posted_at) AS burst_start, max(posted_at) AS burst_end,
        count(DISTINCT job_id) AS postings
 FROM (
-    SELECT *, sum(if(follows_pause, 1, 0)) OVER (PARTITION BY company_key ORDER BY posted_at) AS burst
+    SELECT *,
+           sum(if(follows_pause, 1, 0)) OVER (PARTITION BY company_key ORDER BY posted_at) AS burst
     FROM pauses
 )
 GROUP BY company_key, burst

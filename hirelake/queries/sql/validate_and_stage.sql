@@ -5,7 +5,10 @@ WITH kept AS (
 ),
 numbers AS (
     SELECT text, try_cast(trim(text, $SPACES) AS DOUBLE) AS number
-    FROM (SELECT DISTINCT unnest([salary_aed_monthly, skills_count, completeness_score]) AS text FROM kept)
+    FROM (
+        SELECT DISTINCT unnest([salary_aed_monthly, skills_count, completeness_score]) AS text
+        FROM kept
+    )
     WHERE regexp_full_match(trim(text, $SPACES), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
       AND isfinite(number)
 ),
@@ -18,7 +21,8 @@ typed AS (
         is_mnc IS TRUE AS is_mnc,
         salary_imputed_flag IS TRUE AS salary_imputed_flag,
         CASE WHEN regexp_full_match(
-            posted_at, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)?)?'
+            posted_at,
+            '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)?)?'
         ) THEN try_cast(posted_at || CASE
             WHEN length(posted_at) = 10 THEN 'T00:00:00Z'
             WHEN regexp_matches(posted_at, '(Z|[+-]\d\d:\d\d)$') THEN ''

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.frames import concurrently
+from hirelake.functions.pay import PAY
 from hirelake.plans.refresh import Warehouse
-from hirelake.sources.landing import LandingZone
-from hirelake.sources.lookups import Lookups, write_lookup
+from hirelake.sources.lookups import HAND_KEPT
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.store import Store
 from hirelake.sources.tables import TableFolder
@@ -17,6 +17,7 @@ from hirelake.sources.tables import TableFolder
 STORE_CLOCK = datetime(2026, 4, 21, tzinfo=UTC)
 
 STORED_TABLES = ("jobs", "job_skills", "load_runs")
+CLASSIFICATION = ("title_normalized", "company", "emirate", "sector", "seniority_band")
 
 
 def trial_store(tables: TableFolder, *copied: str, name: str = "local") -> Store:
@@ -27,19 +28,19 @@ def trial_store(tables: TableFolder, *copied: str, name: str = "local") -> Store
     return store
 
 
-def trial_zone(tables: TableFolder, with_rates: bool = True) -> LandingZone:
-    """A new landing zone with both feeds landed in it."""
-    zone = LandingZone(tables.spark, scratch_folder(tables.spark, "landing"))
-    zone.land(tables.feeds(), tables.rates() if with_rates else None)
-    return zone
+def trial_warehouse(tables: TableFolder, *copied: str, cold: bool = False) -> Warehouse:
+    """A new warehouse with both feeds landed, all lookups, and copies of the named tables.
 
-
-def trial_warehouse(tables: TableFolder, *copied: str) -> Warehouse:
-    """Landed feeds, lookup files, and a store with the employer cache and the named tables."""
-    spark = tables.spark
-    zone, lookups = concurrently(spark, lambda: trial_zone(tables), lambda: _lookups(tables))
-    store = trial_store(tables, "company_cache", *copied)
-    return Warehouse(zone, lookups, scratch_folder(spark, "handoff"), store)
+    A ``cold`` one has the rules but no other lookup, and its landings have no exchange rates.
+    """
+    warehouse = Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"))
+    lookups = ("match_rules",) if cold else (*HAND_KEPT, "registry_responses", "company_cache")
+    concurrently(
+        tables.spark,
+        lambda: warehouse.zone.land(tables.feeds(), None if cold else tables.rates()),
+        lambda: warehouse.take_over(tables, lookups + copied),
+    )
+    return warehouse
 
 
 def with_tag_count(jobs: DataFrame, tags: DataFrame) -> DataFrame:
@@ -48,10 +49,18 @@ def with_tag_count(jobs: DataFrame, tags: DataFrame) -> DataFrame:
     return jobs.join(counts, "job_id", "left").fillna(0, "tag_count")
 
 
-def _lookups(tables: TableFolder) -> Lookups:
-    folder = scratch_folder(tables.spark, "lookups")
-    benchmarks, profiles = f"{folder}/salary_benchmarks.csv", f"{folder}/company_profiles.csv"
-    write_lookup(tables.read("salary_benchmarks"), benchmarks)
-    write_lookup(tables.read("company_profiles"), profiles)
-    rules, registry = tables.path("match_rules"), tables.path("registry_responses")
-    return Lookups.from_files(tables.spark, rules, benchmarks, profiles, registry)
+def job_overview(store: Store) -> DataFrame:
+    """Each stored job's classification, pay, scores, sightings and number of tags."""
+    return with_tag_count(store.jobs.read(), store.tags.read()).select(
+        "job_id",
+        "title",
+        *CLASSIFICATION,
+        PAY,
+        "salary_source",
+        "enrichment_source",
+        "completeness_score",
+        "days_since_posted",
+        "fetched_at",
+        "last_seen_at",
+        "tag_count",
+    )

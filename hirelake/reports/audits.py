@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.frames import local_frame
 from hirelake.functions import pay
-from hirelake.functions.matching import has_regex, scan_fragments
+from hirelake.functions.matching import every_match, has_regex, places_in
 from hirelake.functions.pay import PAY
 from hirelake.operators.baskets import named_tags
 from hirelake.operators.classify import sector_text
@@ -20,16 +20,13 @@ def rule_hits(postings: DataFrame, rules: RuleBook) -> DataFrame:
     A rule is ``unused`` if it matches nothing, and ``hidden`` if an earlier rule always wins.
     """
     matches = {
-        name: F.array_compact(
-            F.array(*(F.when(has_regex("_title", one), at) for at, one in enumerate(rules[name])))
-        )
-        for name in ("title", "seniority")
+        "title": every_match("_title", rules["title"], has_regex),
+        "seniority": every_match("_title", rules["seniority"], has_regex),
+        "sector": places_in(sector_text(), rules["sector"]),
     }
-    fragments = ((rule.pattern, at) for at, rule in enumerate(rules["sector"]))
-    matches["sector"] = scan_fragments(sector_text(), fragments)
     counts = (
         postings.withColumn("_title", F.lower("title"))
-        .select(*(places.cast("array<int>").alias(name) for name, places in matches.items()))
+        .select(*(places.alias(name) for name, places in matches.items()))
         .unpivot([], None, "rule_set", "places")
         .select("rule_set", F.posexplode("places").alias("beaten_by", "place"))
         .groupBy("rule_set", "place")

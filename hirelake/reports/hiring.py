@@ -105,7 +105,8 @@ def mnc_vs_local(jobs: DataFrame) -> DataFrame:
 def jobs_detail(jobs: DataFrame, clock: datetime) -> DataFrame:
     """Every job with its age in calendar days as of the clock, newest first and undated last."""
     aged = jobs.withColumn("days_since_posted", dates.calendar_days("posted_at", clock))
-    return aged.select(*DETAIL_COLUMNS).orderBy(F.desc_nulls_last("posted_at"))
+    # The id lets the sort split a time that very many jobs share.
+    return aged.select(*DETAIL_COLUMNS).orderBy(F.desc_nulls_last("posted_at"), "job_id")
 
 
 def fastest_growing_employers(jobs: DataFrame, clock: datetime, top: int = 10) -> DataFrame:

@@ -1,7 +1,5 @@
 """What jobs pay. All quantiles here are exact, and come from pay histograms, not from jobs."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,16 +111,20 @@ def market_cube(jobs: DataFrame) -> DataFrame:
     """Jobs, employers and pay for every combination of the four dashboard filters.
 
     ``rolled_up`` has one bit per filter that is left open, with emirate as the highest. Jobs are
-    counted at the finest grain before anything is multiplied by the sixteen combinations.
+    counted at the finest grain and shuffled by employer, or by pay. Only then are the counts
+    multiplied by the sixteen combinations, and reduced again on the spot.
     """
-    subsets = [list(one) for size in range(5) for one in combinations(CUBE_FILTERS, size)]
     cell = ["rolled_up", *CUBE_FILTERS]
+    levels = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_FILTERS) - 1)))
+    opened = {
+        name: F.expr(f"if(bit_get(rolled_up, {bit}) = 1, NULL, {name})")
+        for bit, name in enumerate(reversed(CUBE_FILTERS))
+    }
 
     def jobs_by(detail: Column, name: str) -> DataFrame:
-        finest = jobs.groupBy(*CUBE_FILTERS, detail.alias(name)).count()
-        groups = finest.groupingSets([[name, *subset] for subset in subsets], name, *CUBE_FILTERS)
-        level = F.grouping_id().cast("int").alias("rolled_up")
-        return groups.agg(level, F.sum("count").alias("jobs"))
+        finest = jobs.groupBy(*CUBE_FILTERS, detail.alias(name)).count().repartition(name)
+        every_level = finest.withColumn("rolled_up", levels).withColumns(opened)
+        return every_level.groupBy(*cell, name).agg(F.sum("count").alias("jobs"))
 
     named = F.count_if(F.col("company_key") != "").alias("employers")
     employers = jobs_by(company_key(), "company_key").groupBy(*cell).agg(named)

@@ -76,11 +76,12 @@ def flooding_employers(postings: DataFrame, min_share: float = 0.005) -> DataFra
             F.expr(f"approx_top_k_accumulate(company_key, {TRACKED_NAMES}) AS sketch"),
             F.count("*").alias("rows"),
         )
+        # Unlike a global aggregate, one constant group gives no row if there is nothing to merge.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_NAMES}) AS sketch"),
             F.sum("rows").alias("total_rows"),
         )
-        .where("total_rows > 0")
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_NAMES})"))
     estimates = sketches.select(leaders.alias("company_key", "estimated_rows"), "total_rows")

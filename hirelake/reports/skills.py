@@ -125,7 +125,7 @@ def skill_cooccurrence(tags: DataFrame, min_count: int = 5, top: int = 200) -> D
 def role_skill_profile(
     jobs: DataFrame, tags: DataFrame, min_jobs: int = 3, top: int = 10
 ) -> DataFrame:
-    """Each standard title's most requested skills: the share of its jobs, and lift over all jobs."""
+    """Each standard title's most requested skills, with their share and lift over all jobs."""
     roles = jobs.select("job_id", "title_normalized")
     demand = materialize(
         named_tags(tags)

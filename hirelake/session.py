@@ -9,7 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # Each landing runs the same plans again, and the default of 100 holds too few of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

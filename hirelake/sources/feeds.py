@@ -25,11 +25,12 @@ def read_feed(
     """Read one feed from JSON Lines, which split, or from files that are one JSON array each.
 
     Unknown fields are ignored and absent ones are null. Salary bounds and ids may be JSON
-    numbers or text, and come out as text.
+    numbers or text, and come out as text. Malformed JSON is an error, lest records go missing.
     """
     if not paths:
         return empty_frame(spark, FEEDS[source])
-    return spark.read.schema(ddl(FEEDS[source])).json(list(paths), multiLine=arrays)
+    reader = spark.read.schema(ddl(FEEDS[source]))
+    return reader.json(list(paths), mode="FAILFAST", multiLine=arrays)
 
 
 def read_fetched(

@@ -5,17 +5,19 @@ import uuid
 from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -23,25 +25,25 @@ def exists(spark: SparkSession, path: str | None) -> bool:
     """Whether a path is given and something is there."""
     if not path:
         return False
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path names a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def data_files(spark: SparkSession, path: str) -> dict[str, int]:
     """The size in bytes of each file at or below a path, except those that Spark hides."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     sizes = {}
     for status in system.listStatus(location):
         child = status.getPath().toString()
@@ -52,16 +54,24 @@ def data_files(spark: SparkSession, path: str) -> dict[str, int]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, without any byte order mark."""
+    system, location = locate(spark, path)
+    io = spark._jvm.java.io
+    with closing(io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))) as lines:
+        return lines.readLine().removeprefix("\N{BYTE ORDER MARK}")
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Publish a new JSON document. Readers see all of it or nothing, and nothing is replaced."""
     folder, _, name = path.rpartition("/")
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     with closing(system.create(draft, False)) as stream:
         stream.write(json.dumps(document).encode())
     if system.exists(location) or not system.rename(draft, location):

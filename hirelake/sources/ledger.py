@@ -51,10 +51,10 @@ class Ledger:
 
         A failure is recorded and passed on. An entry stays ``running`` if the process dies.
         """
-        highest = self.table.read().agg(F.max("id")).first()[0]
+        newest = self.table.read().select("id").orderBy(F.desc("id")).first()
         now = datetime.now(UTC)
         entry = {
-            "id": (highest or 0) + 1,
+            "id": newest.id + 1 if newest else 1,
             "run_id": run_id,
             "run_at": now,
             "start_time": started_at or now,

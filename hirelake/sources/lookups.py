@@ -1,5 +1,6 @@
 """Hand-kept lookup files. Only the rules are needed; the transform can do without the rest."""
 
+import csv
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -39,7 +40,15 @@ BUILT_IN_RATES = {
     "LBP": 486.0,
 }
 
+HAND_KEPT = {
+    "match_rules": schemas.MATCH_RULES,
+    "salary_benchmarks": schemas.SALARY_BENCHMARKS,
+    "company_profiles": schemas.COMPANY_PROFILES,
+}
+
 _BENCHMARK_NEEDS = ("title_normalized", "seniority_band", "median_aed_monthly")
+# With this as the text for null, an empty field is still null but a quoted one stays empty.
+_NEVER_WRITTEN = "\0null"
 
 
 @dataclass(frozen=True)
@@ -52,21 +61,15 @@ class Lookups:
     registry: DataFrame
 
     @classmethod
-    def from_files(
-        cls,
-        spark: SparkSession,
-        rules: str,
-        benchmarks: str | None = None,
-        profiles: str | None = None,
-        registry: str | None = None,
-    ) -> "Lookups":
-        """Read rules (CSV or Parquet), benchmarks and profiles (CSV) and the registry (Parquet)."""
-        return cls(
-            read_rules(spark, rules),
-            read_benchmarks(spark, benchmarks),
-            read_profiles(spark, profiles),
-            read_registry(spark, registry),
-        )
+    def from_folder(cls, spark: SparkSession, folder: str, registry: DataFrame) -> "Lookups":
+        """Read the hand-kept ``<name>.csv`` files. Absent profiles count as an empty table."""
+        rules, benchmarks, profiles = (_read_lookup(spark, folder, name) for name in HAND_KEPT)
+        if rules is None:
+            raise FileNotFoundError(f"there is no match_rules.csv in {folder}")
+        if profiles is None:
+            profiles = empty_frame(spark, schemas.COMPANY_PROFILES)
+        profiles = project(profiles, schemas.COMPANY_PROFILES)
+        return cls(RuleBook.from_frame(rules), _usable(benchmarks), profiles, registry)
 
 
 def rates_from_frame(rates: DataFrame) -> Rates:
@@ -82,57 +85,31 @@ def read_rates(spark: SparkSession, path: str | None) -> Rates:
     return files.read_json(spark, path)
 
 
-def read_rules(spark: SparkSession, path: str) -> RuleBook:
-    """Read the vocabularies from a CSV file, if it is named so, or else from Parquet."""
-    if not path.endswith(".csv"):
-        return RuleBook.from_frame(_read_parquet(spark, path, schemas.MATCH_RULES))
-    return RuleBook.from_frame(_read_csv(spark, path, schemas.MATCH_RULES, order="rule_id"))
+def write_lookup(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a lookup table as the CSV that its keepers edit and the transform reads."""
+    rows.write.options(**DIALECT).csv(f"{folder}/{name}.csv")
 
 
-def read_benchmarks(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """Read the pay benchmarks; warn and give ``None`` if the file or a needed column is absent."""
-    if not files.exists(spark, path):
-        log.warning("No pay benchmarks at %s; skipping them", path)
-        return None
-    benchmarks = _read_csv(spark, path, schemas.SALARY_BENCHMARKS, order="row_no")
-    if absent := [name for name in _BENCHMARK_NEEDS if name not in benchmarks.columns]:
+def _usable(benchmarks: DataFrame | None) -> DataFrame | None:
+    if benchmarks is None:
+        log.warning("There are no pay benchmarks; skipping them")
+    elif absent := [name for name in _BENCHMARK_NEEDS if name not in benchmarks.columns]:
         log.warning("The pay benchmarks lack %s; skipping them", ", ".join(absent))
         return None
-    return project(benchmarks, schemas.SALARY_BENCHMARKS)
+    return benchmarks
 
 
-def read_profiles(spark: SparkSession, path: str | None) -> DataFrame:
-    """Read the curated employers. An absent file is an empty table."""
-    if not files.exists(spark, path):
-        return empty_frame(spark, schemas.COMPANY_PROFILES)
-    profiles = _read_csv(spark, path, schemas.COMPANY_PROFILES, order="row_no")
-    return project(profiles, schemas.COMPANY_PROFILES)
-
-
-def read_registry(spark: SparkSession, path: str | None) -> DataFrame:
-    """Read the landed answers of the company registry. An absent file is an empty table."""
-    if not files.exists(spark, path):
-        return empty_frame(spark, schemas.REGISTRY_RESPONSES)
-    return _read_parquet(spark, path, schemas.REGISTRY_RESPONSES)
-
-
-def write_lookup(rows: DataFrame, path: str) -> None:
-    """Write a lookup table as the CSV that its keepers edit and the transform reads."""
-    rows.write.options(**DIALECT).csv(path)
-
-
-def _read_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
-    return spark.read.schema(schemas.ddl(schema)).parquet(path)
-
-
-def _read_csv(spark: SparkSession, path: str, schema: schemas.Schema, order: str) -> DataFrame:
+def _read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read the columns that the header names, in any order, with their declared types.
 
-    If the file has no ``order`` column, the place of each line in the file is used.
+    A lookup's first column orders its rows. If the file lacks it, its lines are numbered.
     """
-    header = spark.read.options(**DIALECT).csv(path).columns
-    declared = {name: schema.get(name, "string") for name in header} or schema
-    rows = spark.read.options(**DIALECT).schema(schemas.ddl(declared)).csv(path)
-    if order in declared:
-        return rows
-    return rows.withColumn(order, F.monotonically_increasing_id() + 1)
+    path, schema = f"{folder}/{name}.csv", HAND_KEPT[name]
+    sizes = files.data_files(spark, path) if files.exists(spark, path) else {}
+    if not any(sizes.values()):
+        return None
+    header = next(csv.reader([files.first_line(spark, max(sizes, key=sizes.get))]))
+    declared = {column: schema.get(column, "string") for column in header}
+    reader = spark.read.options(**DIALECT, nullValue=_NEVER_WRITTEN).schema(schemas.ddl(declared))
+    rows, order = reader.csv(path), next(iter(schema))
+    return rows if order in header else rows.withColumn(order, F.monotonically_increasing_id() + 1)

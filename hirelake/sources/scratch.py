@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.sources.files import locate
+
+_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,4 +40,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    _own_steps.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` made inside it.
+
+    It is for jobs that commit their results, so that a long-running stream leaves no litter.
+    """
+    made: list[str] = []
+    outer = _own_steps.set(made)
+    try:
+        yield
+    finally:
+        _own_steps.reset(outer)
+        for folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)

@@ -8,7 +8,7 @@ from hirelake.sources.versioned import VersionedTable
 
 
 class Store:
-    """Jobs, their skill tags, staging, the quality log, the ledger and the employer cache."""
+    """Jobs, skill tags, the ledger, staging, the quality log, and what is known of employers."""
 
     def __init__(self, spark: SparkSession, root: str, name: str = "local"):
         def table(folder: str, schema: schemas.Schema, **options) -> VersionedTable:
@@ -25,6 +25,7 @@ class Store:
         self.staging = table("staging", schemas.STAGING, part_column="run_id")
         self.quality_log = table("quality_log", schemas.QUALITY_LOG, part_column="run_id")
         self.company_cache = table("company_cache", schemas.COMPANY_CACHE)
+        self.registry = table("registry_responses", schemas.REGISTRY_RESPONSES)
         self.ledger = Ledger(self.runs, name)
 
     def create(self) -> None:

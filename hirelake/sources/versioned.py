@@ -8,15 +8,15 @@ keep the version that they started with, and of two competing writers the second
 
 import hashlib
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.frames import empty_frame, project
+from hirelake.frames import collect_bounded, empty_frame, project
 from hirelake.schemas import Schema, ddl
 from hirelake.sources import files
 
@@ -83,6 +83,8 @@ class VersionedTable:
         The original is never changed. Values that it keeps in folder names are not in its
         files, so a partitioned one is copied for real.
         """
+        if self.version().files:
+            raise FileExistsError(f"{self.path} holds data already")
         sizes = files.data_files(self.spark, parquet_path)
         root = files.qualify(self.spark, parquet_path)
         if any("=" in path.removeprefix(root) for path in sizes):
@@ -112,9 +114,10 @@ class VersionedTable:
         base = self.version()
         if sum(file.size for file in base.files) <= REWRITE_WHOLE_BYTES:
             return Edit(self, base, base.files)
-        held = self._scan(base.files).select(*keys.columns, "_metadata.file_name")
-        touched = held.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        names = {row.file_name for row in touched.collect()}
+        key = F.struct(*keys.columns).alias("key")
+        held = self._scan(base.files).select(key, "_metadata.file_name")
+        touched = held.join(keys.select(key), "key", "left_semi").select("file_name").distinct()
+        names = {row.file_name for row in collect_bounded(touched, len(base.files), "files")}
         return Edit(self, base, [one for one in base.files if one.path.split("/")[-1] in names])
 
     def widen(self) -> None:
@@ -123,6 +126,12 @@ class VersionedTable:
         if edit.taken:
             edit.commit(edit.rows())
 
+    def unused_files(self) -> list[str]:
+        """The table's own files that belong to earlier versions, or to unfinished changes."""
+        folder = f"{self.path}/data"
+        own = files.data_files(self.spark, folder) if files.exists(self.spark, folder) else {}
+        return sorted(own.keys() - {file.path for file in self.version().files})
+
     def _edit(self, takes: Callable[[DataFile], bool]) -> "Edit":
         base = self.version()
         return Edit(self, base, [file for file in base.files if takes(file)])
@@ -161,19 +170,28 @@ class Edit:
 
     table: VersionedTable
     base: Version
-    taken: list[DataFile]
+    taken: Sequence[DataFile]
+    written: Sequence[DataFile] = ()
 
     def rows(self) -> DataFrame:
         """All rows of the files to be replaced."""
         return self.table._read(self.taken)
 
-    def commit(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
-        """Put ``rows`` in their place, and return these as written."""
-        written = self.table._write(rows)
+    def prepare(self, rows: DataFrame) -> "Edit":
+        """Write the rows that are to take their place. Readers see nothing of them yet."""
+        return replace(self, written=self.table._write(rows))
+
+    def publish(self, mark: int | None = None) -> None:
+        """Swap the files, which takes no Spark job."""
         taken = set(self.taken)
         kept = [file for file in self.base.files if file not in taken]
-        self.table._publish(self.base, kept + written, mark)
-        return self.table._read(written)
+        self.table._publish(self.base, [*kept, *self.written], mark)
+
+    def commit(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
+        """Prepare and publish in one go, and return the rows as written."""
+        prepared = self.prepare(rows)
+        prepared.publish(mark)
+        return self.table._read(prepared.written)
 
 
 def _in_parts(parts: Iterable[str]) -> Callable[[DataFile], bool]:

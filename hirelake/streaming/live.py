@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, temporary_steps
 from hirelake.sources.versioned import VersionedTable
 
 # State outgrows memory, so it is kept in RocksDB unless the session chooses otherwise.
@@ -75,7 +75,8 @@ class LiveTable:
 
         def take(rows: DataFrame, number: int) -> None:
             reduced = self.reduce(rows) if self.reduce else rows
-            self.apply(MicroBatch(materialize(reduced, spark), number))
+            with temporary_steps(spark):
+                self.apply(MicroBatch(materialize(reduced, spark), number))
 
         with _defaults(spark, STATE_ON_DISK):
             return start_stream(self.updates, take, f"{self.table.path}/checkpoint", every)

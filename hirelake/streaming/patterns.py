@@ -1,7 +1,7 @@
 """Live patterns across postings, which any late posting may change in hindsight.
 
-Each job keeps the few columns that it needs of every distinct sighting in a table. A micro-batch
-appends its new sightings, and works the result out again for just the keys that it touches.
+Each job keeps the few columns that it needs of every sighting in a table. A micro-batch appends
+its distinct sightings, and works the result out again for just the keys that it touches.
 A stream-stream join would pair up all copies of a vacancy, and a session window would have to
 hold all ids of a busy employer in one state row.
 """
@@ -49,7 +49,9 @@ def hiring_bursts(postings: DataFrame, folder: str, gap: timedelta = dates.WEEK)
         found = (
             with_runs(history, ["company_key"], "posted_at", gap)
             .groupBy("company_key", F.col("run_start").alias("burst_start"))
-            .agg(F.max("posted_at").alias("burst_end"), F.count_distinct("job_id").alias("postings"))
+            .agg(
+                F.max("posted_at").alias("burst_end"), F.count_distinct("job_id").alias("postings")
+            )
         )
         batch.upsert(bursts, found, ["company_key"])
 

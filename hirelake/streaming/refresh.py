@@ -9,7 +9,9 @@ from hirelake.plans.refresh import Warehouse
 from hirelake.streaming.live import start_stream
 
 
-def watch_landings(warehouse: Warehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def watch_landings(
+    warehouse: Warehouse, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Transform and load each landing once, at an interval or else until none is left.
 
     The stream is one of manifests, which are written only when both feeds are there. So a

@@ -1,0 +1 @@
+"""Tests of the library. They need the sample tables in the folder ``TEST_DATA_DIR``."""

@@ -43,6 +43,10 @@ def grouped(rows, key):
     return groups
 
 
+def grouped_by(rows, columns, tidy=lambda value: value):
+    return grouped(rows, lambda row: tuple(tidy(row[name]) for name in columns))
+
+
 def longest_common_subsequence(first, second):
     above = [0] * (len(second) + 1)
     for one in first:
@@ -137,7 +141,7 @@ def cascade(jobs, benchmarks):
     unpaid = {PAY: 0, "salary_source": "missing", "confidence_score": 0}
     jobs = [job | ({"confidence_score": 100} if is_reported(job) else unpaid) for job in jobs]
     for level, keys in enumerate(LEVELS, start=1):
-        for group, members in grouped(jobs, lambda job, keys=keys: tuple(map(job.get, keys))).items():
+        for group, members in grouped_by(jobs, keys).items():
             donors = [job[PAY] for job in members if job[PAY]]
             for job in members:
                 if donors and None not in group and not job[PAY]:
@@ -287,9 +291,6 @@ class BruteForce:
         landings = grouped(self.postings, lambda posting: posting["landed_at"])
         return self.loaded(landings[time] for time in sorted(landings))
 
-    def stream_refresh_warehouse(self):
-        return self.backfill_landings()
-
     def enrich_companies(self):
         employer = cache(self._employer)
         return [posting | employer(posting["company_key"]) for posting in self.postings]
@@ -359,10 +360,9 @@ class BruteForce:
             for flat, nested in combinations(group, 2):
                 lag = nested["posted_at"] - flat["posted_at"]
                 if flat["source"] != nested["source"] and abs(lag) <= timedelta(days=7):
-                    match = {"matched_job_id": flat["job_id"], "lag_seconds": int(lag.total_seconds())}
-                    options[nested["job_id"]].append(
-                        (abs(lag), flat["seq"], nested["seq"], nested | match)
-                    )
+                    seconds = int(lag.total_seconds())
+                    match = nested | {"matched_job_id": flat["job_id"], "lag_seconds": seconds}
+                    options[nested["job_id"]].append((abs(lag), flat["seq"], nested["seq"], match))
         return [min(found)[-1] for found in options.values()]
 
     def benchmark_fill(self):
@@ -404,7 +404,7 @@ class BruteForce:
             links += [(jobs[0]["job_id"], job["job_id"]) for job in jobs if fold(link)]
         columns = ("title_normalized", "company", "emirate")
         dated = [job for job in self.jobs if job["posted_at"]]
-        for content, jobs in grouped(dated, lambda job: tuple(fold(job[c]) for c in columns)).items():
+        for content, jobs in grouped_by(dated, columns, fold).items():
             links += [
                 (one["job_id"], other["job_id"])
                 for one, other in combinations(jobs, 2)

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import cache
@@ -9,8 +10,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from hirelake.frames import local_frame
+from hirelake.schemas import Schema
 from hirelake.sources.tables import SCHEMAS
 
 
@@ -28,19 +31,31 @@ def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
+def rows_of(result: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times that know their zone."""
-    return frame.toArrow().to_pylist()
+    return result.toArrow().to_pylist()
 
 
-def by_key(frame: DataFrame, key: str, *values: str) -> dict:
+def by_key(result: DataFrame, key: str, *values: str) -> dict:
     """One value, or a tuple of several, by a column that must be unique."""
-    rows = rows_of(frame)
+    rows = rows_of(result)
     found = {row[key]: tuple(row[name] for name in values) for row in rows}
     assert len(found) == len(rows), f"{key} repeats"
     return {name: both if len(both) > 1 else both[0] for name, both in found.items()}
 
 
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> dict:
+    """What an expression makes of each text, which it finds in the column ``text``."""
+    rows = local_frame(spark, [{"text": text} for text in texts], {"text": "string"})
+    return by_key(rows.withColumn("result", expression), "text", "result")
+
+
+def frame(spark: SparkSession, schema: Schema, columns: str, rows: Iterable, **shared) -> DataFrame:
+    """Rows that give the named columns only. The others have the ``shared`` values, or are null."""
+    records = [shared | dict(zip(columns.split(), row, strict=True)) for row in rows]
+    return local_frame(spark, records, schema)
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -58,10 +73,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         return [_sortable(row[name]) for name in columns]
 
     for got, wanted in zip(sorted(actual, key=place), sorted(expected, key=place), strict=True):
-        differing = {
-            name: (got[name], wanted[name]) for name in columns if not _same(got[name], wanted[name])
-        }
-        assert not differing, f"{differing} in {got}"
+        differing = {name: wanted[name] for name in columns if not _same(got[name], wanted[name])}
+        assert not differing, f"expected {differing} in {got}"
 
 
 def _sortable(value) -> str:
