@@ -39,6 +39,12 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
+def spread_out(scanned: DataFrame) -> DataFrame:
+    """Deal rows out among the cores before costly work, if they come from too few files."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if len(scanned.inputFiles()) * 2 > cores else scanned.repartition(cores)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect configuration or metadata, and fail rather than fetch more than ``limit`` rows."""
     fetched = rows.limit(limit + 1).collect()
@@ -56,9 +62,10 @@ def in_background(
     Leaving the block cancels those that have not begun, and waits for the others.
     """
     pool = ThreadPoolExecutor(at_once)
-    in_same_job_group = inheritable_thread_target(spark)
+    # Each thread needs a copy of its own of the caller's job group and other local properties.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     try:
-        yield [pool.submit(copy_context().run, in_same_job_group(action)) for action in actions]
+        yield [pool.submit(copy_context().run, action) for action in inheriting]
     finally:
         pool.shutdown(cancel_futures=True)
 

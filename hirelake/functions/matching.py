@@ -73,28 +73,34 @@ def every_match(text: str, rules: Sequence[Rule], test: Test = has_fragment) ->
     return F.expr(f"array_compact(CAST(array({places}) AS array<int>))")
 
 
-def places_in(text: Column, rules: Sequence[Rule]) -> Column:
+def places_in(parts: Sequence[str], rules: Sequence[Rule]) -> Column:
     """The places, from 0, of all rules whose fragment occurs in a long text."""
-    return _scan(text, rules, sorted, ArrayType(IntegerType()))
+    return _scan(parts, rules, sorted, ArrayType(IntegerType()))
 
 
-def first_label_in(text: Column, rules: Sequence[Rule]) -> Column:
+def first_label_in(parts: Sequence[str], rules: Sequence[Rule]) -> Column:
     """The label of the first rule whose fragment occurs in a long text, or null."""
     labels = [rule.label for rule in rules]
-    return _scan(text, rules, lambda found: labels[min(found)] if found else None, StringType())
+    return _scan(parts, rules, lambda found: labels[min(found)] if found else None, StringType())
 
 
-def all_labels_in(text: Column, rules: Sequence[Rule]) -> Column:
+def all_labels_in(parts: Sequence[str], rules: Sequence[Rule]) -> Column:
     """The sorted, distinct labels of all rules whose fragment occurs in a long text."""
     labels = [rule.label for rule in rules]
     result = ArrayType(StringType())
-    return _scan(text, rules, lambda found: sorted({labels[at] for at in found}), result)
+    return _scan(parts, rules, lambda found: sorted({labels[at] for at in found}), result)
 
 
 def _scan(
-    text: Column, rules: Sequence[Rule], conclude: Callable[[set[int]], Any], result: DataType
+    parts: Sequence[str],
+    rules: Sequence[Rule],
+    conclude: Callable[[set[int]], Any],
+    result: DataType,
 ) -> Column:
-    """Conclude from the places of the rules found. Matches may overlap; null counts as empty."""
+    """Conclude from the places of the rules found, whose matches may overlap.
+
+    The text is that of the columns ``parts``, null as empty, joined by spaces and lower-cased.
+    """
     places = defaultdict(tuple)
     for place, rule in enumerate(rules):
         places[rule.pattern] += (place,)
@@ -102,14 +108,15 @@ def _scan(
     arrow_type = to_arrow_type(result)
 
     @F.arrow_udf(result)
-    def scan(texts: pa.Array) -> pa.Array:
+    def scan(*columns: pa.Array) -> pa.Array:
         automaton = ahocorasick.Automaton()
         for fragment, own_places in places.items():
             automaton.add_word(fragment, own_places)
         automaton.make_automaton()
-        hits = (automaton.iter(one) if one and places else () for one in texts.to_pylist())
+        rows = zip(*(column.fill_null("").to_pylist() for column in columns), strict=True)
+        hits = (automaton.iter(" ".join(row).lower()) if places else () for row in rows)
         found = (everywhere.union(*set(map(itemgetter(1), hit))) for hit in hits)
         return pa.array(map(conclude, found), arrow_type)
 
     # Otherwise a later filter or explode is given its own copy of the call, and scans twice.
-    return scan.asNondeterministic()(text)
+    return scan.asNondeterministic()(*parts)

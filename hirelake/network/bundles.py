@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.frames import empty_frame
+from hirelake.frames import empty_frame, spread_out
 from hirelake.operators.baskets import skill_baskets
 from hirelake.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def bundles(tags: DataFrame, min_jobs: int = 5, min_share: float = 0.01) -> Data
         return empty_frame(spark, BUNDLES)
     # The miner takes the ceiling of share times jobs, so half a job less is exactly right.
     miner = FPGrowth(itemsCol="skills", minSupport=(needed - 0.5) / jobs)
-    found = miner.setNumPartitions(spark.sparkContext.defaultParallelism).fit(baskets).freqItemsets
+    found = miner.fit(spread_out(baskets)).freqItemsets
     return found.where(F.size("items") >= 2).select(
         F.sort_array("items").alias("skills"),
         F.size("items").alias("bundle_size"),

@@ -8,15 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def named_tags(tags: DataFrame) -> DataFrame:
-    """``job_id`` and ``skill`` of the tags that have both."""
-    return tags.where("job_id IS NOT NULL AND skill != ''").select("job_id", "skill")
-
-
 def skill_baskets(tags: DataFrame) -> DataFrame:
-    """Each tagged ``job_id`` with its distinct ``skills``, sorted."""
+    """Each ``job_id`` with its distinct ``skills``, sorted. Tags that lack either are ignored."""
     basket = F.sort_array(F.collect_set("skill")).alias("skills")
-    return named_tags(tags).groupBy("job_id").agg(basket)
+    return tags.where("job_id IS NOT NULL AND skill != ''").groupBy("job_id").agg(basket)
 
 
 def pair_up(baskets: DataFrame, basket: str) -> DataFrame:

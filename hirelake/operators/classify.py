@@ -35,6 +35,9 @@ EMIRATE_EVIDENCE = {
     "description_freezone": ("_description", "free_zone"),
 }
 
+# What sector rules search. The space between the two stays even without a description.
+SECTOR_TEXT = ("title", "description")
+
 # Feeds do not state the pay period. More dirhams than this are taken to be a year's pay.
 YEARLY_ABOVE = 50_000
 # Monthly pay outside this range is taken to be a mistake, and counts as not stated.
@@ -96,21 +99,19 @@ def with_seniority(postings: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def sector_text() -> Column:
-    """What sector rules search. The space stays without a description, as rules may end in it."""
-    return F.lower(F.concat("title", F.lit(" "), or_empty("description")))
-
-
 def with_sector(postings: DataFrame, rules: RuleBook) -> DataFrame:
     """Add ``sector``, by the first rule found in the title or the whole description."""
-    found = first_label_in(sector_text(), rules["sector"])
-    return postings.withColumn("sector", F.coalesce(found, F.lit(DEFAULT_SECTOR)))
+    return postings.withColumn("sector", _sector(rules))
 
 
 def with_skills(postings: DataFrame, rules: RuleBook) -> DataFrame:
     """Add the sorted ``skills`` that the whole description mentions, and ``skills_count``."""
-    found = all_labels_in(F.lower("description"), rules["skill"])
-    return postings.withColumn("skills", found).withColumn("skills_count", F.size("skills"))
+    return _count_skills(postings.withColumn("skills", _skills(rules)))
+
+
+def with_sector_and_skills(postings: DataFrame, rules: RuleBook) -> DataFrame:
+    """Both of the above in one step, which hands each description to the scanner only once."""
+    return _count_skills(postings.withColumns({"sector": _sector(rules), "skills": _skills(rules)}))
 
 
 def with_reported_pay(postings: DataFrame, rates: Rates) -> DataFrame:
@@ -158,3 +159,15 @@ def with_completeness(postings: DataFrame) -> DataFrame:
     }
     score = F.rint(sum(points.values()) * 100 / len(points))
     return postings.withColumn("completeness_score", score.cast("int"))
+
+
+def _sector(rules: RuleBook) -> Column:
+    return F.coalesce(first_label_in(SECTOR_TEXT, rules["sector"]), F.lit(DEFAULT_SECTOR))
+
+
+def _skills(rules: RuleBook) -> Column:
+    return all_labels_in(["description"], rules["skill"])
+
+
+def _count_skills(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("skills_count", F.size("skills"))

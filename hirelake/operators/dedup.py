@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import or_empty, strip
-from hirelake.operators.classify import with_emirate, with_standard_title
 from hirelake.operators.conform import feed_order
 from hirelake.operators.keyed import one_per_key
-from hirelake.rules import RuleBook
 
 CONTENT = ("title_normalized", "company", "emirate")
 
@@ -19,18 +17,12 @@ def content_hash(trim: Callable[[Column], Column] = strip) -> Column:
     return F.md5(F.concat_ws("|", *(F.lower(trim(or_empty(name))) for name in CONTENT)))
 
 
-def with_content_hash(postings: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add ``content_hash``, and the standard title and emirate that go into it."""
-    placed = with_emirate(with_standard_title(postings, rules), rules)
-    return placed.withColumn("content_hash", content_hash())
-
-
 def first_per_id(postings: DataFrame) -> DataFrame:
     """The first posting of each ``job_id`` in feed order, with its number of ``copies``."""
     return one_per_key(postings, ["job_id"], feed_order(), F.count("*").alias("copies"))
 
 
-def first_per_content(postings: DataFrame, rules: RuleBook) -> DataFrame:
+def first_per_content(postings: DataFrame) -> DataFrame:
     """The first posting of each ``content_hash``, with the number of others ``dropped``."""
-    dropped = (F.count("*") - 1).alias("dropped")
-    return one_per_key(with_content_hash(postings, rules), ["content_hash"], feed_order(), dropped)
+    hashed = postings.withColumn("content_hash", content_hash())
+    return one_per_key(hashed, ["content_hash"], feed_order(), (F.count("*") - 1).alias("dropped"))

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.frames import local_frame
+from hirelake.frames import local_frame, spread_out
 from hirelake.functions.similarity import TALLY_LAYERS, letter_tally, most_similar, similarity
 from hirelake.functions.text import sort_tokens
 from hirelake.operators.keyed import attach, one_per_key
@@ -99,7 +99,7 @@ def _similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     firsts = texts.selectExpr("id AS first_id", "_block", "_text AS first")
     seconds = texts.selectExpr("id AS second_id", "_block", "_text AS second")
     return (
-        _candidates(texts, threshold)
+        _candidates(spread_out(texts), threshold)
         .join(firsts, "first_id")
         .join(seconds, ["second_id", "_block"])
         .select("_block", "first", "second", similarity("first", "second").alias("score"))

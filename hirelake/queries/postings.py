@@ -106,10 +106,15 @@ def dedup_by_id(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_by_content(spark: SparkSession, folder: str) -> DataFrame:
     """The first posting of each title, employer and emirate, with the number of others dropped."""
     tables = TableFolder(spark, folder)
-    postings = conform(tables.feeds())
-    needed = postings.select("job_id", *RECORD, "title", "company", "city", "description")
-    kept = dedup.first_per_content(dedup.first_per_id(needed), tables.rules())
-    return kept.select("content_hash", *RECORD, "job_id", "dropped")
+    rules = tables.rules()
+    return (
+        classify.with_emirate(conform(tables.feeds()), rules)
+        .select("job_id", *RECORD, "title", "company", "emirate")
+        .transform(dedup.first_per_id)
+        .transform(classify.with_standard_title, rules)
+        .transform(dedup.first_per_content)
+        .select("content_hash", *RECORD, "job_id", "dropped")
+    )
 
 
 def completeness_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,8 +157,7 @@ def feed_to_top_skills(spark: SparkSession, folder: str) -> DataFrame:
         .drop("landed_at", "company", "employment_type", "remote", "apply_link")
         .transform(dedup.first_per_id)
         .transform(classify.with_emirate, rules)
-        .transform(classify.with_sector, rules)
-        .transform(classify.with_skills, rules)
+        .transform(classify.with_sector_and_skills, rules)
         .transform(classify.with_seniority, rules)
         .transform(classify.with_reported_pay, tables.rates())
         .transform(classify.with_posted_at)
@@ -168,6 +172,18 @@ def rule_hit_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.rule_hits(conform(tables.feeds(spread=True)), tables.rules())
 
 
+def unmatched_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The titles that no rule standardises, as candidates for new rules."""
+    tables = TableFolder(spark, folder)
+    return audits.unmatched_titles(conform(tables.feeds(spread=True)), tables.rules())
+
+
+def pay_rejection_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Why records end up without reported pay, by feed and currency."""
+    tables = TableFolder(spark, folder)
+    return audits.pay_rejections(conform(tables.feeds()), tables.rates())
+
+
 def landing_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's week-to-week turnover of postings."""
     return hiring.landing_churn(conform(TableFolder(spark, folder).feeds()))

@@ -16,7 +16,7 @@ from hirelake.operators.benchmarks import fill_from_benchmarks
 from hirelake.plans.maintenance import repair_labels
 from hirelake.plans.model_stage import Outcome, check_salary_sources, run_model_stage
 from hirelake.queries.trial import STORE_CLOCK, trial_store
-from hirelake.reports import salaries
+from hirelake.reports import audits, salaries
 from hirelake.sources.handoff import HandOff
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.tables import TableFolder
@@ -63,8 +63,13 @@ def repair_salary_labels(spark: SparkSession, folder: str) -> DataFrame:
 def imputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The error of each kind of stored estimate, where a waiting batch discloses the pay."""
     tables = TableFolder(spark, folder)
-    lines = tables.read("clean_batches").select("run_id", "line_no", *quality.REQUIRED_COLUMNS)
-    return salaries.imputation_backtest(tables.read("jobs"), quality.validate(lines))
+    return salaries.imputation_backtest(tables.read("jobs"), _waiting_pay(tables))
+
+
+def pay_overwrite_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The reported pay that loading the waiting batches would overwrite with an estimate."""
+    tables = TableFolder(spark, folder)
+    return audits.pay_overwrites(tables.read("jobs"), _waiting_pay(tables))
 
 
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +129,11 @@ def adjusted_skill_premium(spark: SparkSession, folder: str) -> DataFrame:
     return premium.skill_premiums(tables.read("jobs"), tables.read("job_skills"))
 
 
+def _waiting_pay(tables: TableFolder) -> DataFrame:
+    lines = tables.read("clean_batches").select("run_id", "line_no", *quality.REQUIRED_COLUMNS)
+    return quality.validate(lines)
+
+
 def _benchmark_estimates(tables: TableFolder, fuzzy: bool) -> DataFrame:
     unreported = tables.read("jobs").where(F.isnull(imputation.reported_pay()))
     return fill_from_benchmarks(unreported, tables.read("salary_benchmarks"), fuzzy=fuzzy)

@@ -7,11 +7,14 @@ from hirelake.frames import local_frame
 from hirelake.functions import pay
 from hirelake.functions.matching import every_match, has_regex, places_in
 from hirelake.functions.pay import PAY
-from hirelake.operators.baskets import named_tags
-from hirelake.operators.classify import sector_text
+from hirelake.functions.text import is_blank
+from hirelake.operators.baskets import skill_baskets
+from hirelake.operators.classify import SECTOR_TEXT, with_reported_pay, with_standard_title
 from hirelake.operators.employers import company_key, with_profiles
+from hirelake.operators.imputation import reported_pay
 from hirelake.rules import RuleBook
 from hirelake.schemas import COMPANY_ATTRIBUTES, MATCH_RULES
+from hirelake.sources.lookups import Rates
 
 
 def rule_hits(postings: DataFrame, rules: RuleBook) -> DataFrame:
@@ -22,7 +25,7 @@ def rule_hits(postings: DataFrame, rules: RuleBook) -> DataFrame:
     matches = {
         "title": every_match("_title", rules["title"], has_regex),
         "seniority": every_match("_title", rules["seniority"], has_regex),
-        "sector": places_in(sector_text(), rules["sector"]),
+        "sector": places_in(SECTOR_TEXT, rules["sector"]),
     }
     counts = (
         postings.withColumn("_title", F.lower("title"))
@@ -49,6 +52,47 @@ def rule_hits(postings: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
+def unmatched_titles(postings: DataFrame, rules: RuleBook) -> DataFrame:
+    """The tidied titles that no rule standardises, with their records and distinct employers.
+
+    Each is a peer group of its own, so the common ones are where a new rule helps most.
+    """
+    return (
+        with_standard_title(postings.where("title != ''"), rules)
+        .groupBy("title_normalized", company_key())
+        .agg(F.count_if(F.isnull("title_rule_id")).alias("records"))
+        .where("records > 0")
+        .groupBy("title_normalized")
+        .agg(F.sum("records").alias("records"), F.expr("count_if(company_key != '') AS employers"))
+    )
+
+
+def pay_rejections(postings: DataFrame, rates: Rates) -> DataFrame:
+    """Per feed and currency, how many records give reported pay, and why the others do not."""
+    stated = ~(is_blank("salary_min") & is_blank("salary_max"))
+    has_rate = F.col("salary_currency").isin([code for code, rate in rates.items() if rate])
+    outcome = (
+        F.when(pay.is_paid(), "accepted")
+        .when(~F.col("stated"), "not_stated")
+        .when(F.isnull(F.coalesce("salary_min", "salary_max")), "unreadable")
+        .when(~has_rate, "no_rate")
+        .otherwise("out_of_range")
+    )
+    return (
+        with_reported_pay(postings.withColumn("stated", stated), rates)
+        .groupBy("source", "salary_currency", outcome.alias("outcome"))
+        .agg(F.count("*").alias("records"))
+    )
+
+
+def pay_overwrites(jobs: DataFrame, staged: DataFrame) -> DataFrame:
+    """The staged rows that would replace a stored job's reported pay by an estimate, or by none."""
+    is_stated = F.isnotnull(reported_pay())
+    stored = jobs.where(is_stated).select("job_id", F.col(PAY).alias("reported_pay"))
+    incoming = staged.where(~is_stated).select("job_id", "run_id", PAY, "salary_source")
+    return stored.join(incoming, "job_id")
+
+
 def stale_cache_entries(cache: DataFrame, profiles: DataFrame, jobs: DataFrame) -> DataFrame:
     """Cached employers whose values hide a curated profile, and how many stored jobs they have."""
     differing = (
@@ -106,10 +150,9 @@ def tag_inconsistencies(jobs: DataFrame, tags: DataFrame) -> DataFrame:
         F.sum("tags").alias("tag_rows"),
         F.expr("if(max(is_current), sum(if(is_current, 0, tags)), 0) AS stale_tags"),
     )
-    skills = named_tags(tags).distinct().groupBy("job_id").count()
     return (
-        per_id.join(skills, "job_id", "left")
-        .withColumn("distinct_skills", F.zeroifnull("count"))
+        per_id.join(skill_baskets(tags), "job_id", "left")
+        .withColumn("distinct_skills", F.zeroifnull(F.array_size("skills")))
         .where(
             "NOT in_jobs OR distinct_skills != zeroifnull(skills_count)"
             " OR tag_rows > distinct_skills OR stale_tags > 0"

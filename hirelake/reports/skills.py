@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import dates, pay
 from hirelake.functions.numbers import percentage, whole
-from hirelake.operators.baskets import named_tags, pair_up
+from hirelake.operators.baskets import pair_up, skill_baskets
 from hirelake.operators.keyed import attach
 from hirelake.sources.scratch import materialize
 
@@ -128,9 +128,9 @@ def role_skill_profile(
     """Each standard title's most requested skills, with their share and lift over all jobs."""
     roles = jobs.select("job_id", "title_normalized")
     demand = materialize(
-        named_tags(tags)
-        .distinct()
+        skill_baskets(tags)
         .join(roles, "job_id")
+        .withColumn("skill", F.explode("skills"))
         .groupBy("title_normalized", "skill")
         .agg(F.count("*").alias("job_count"))
     )

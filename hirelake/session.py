@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # The default encoding keeps no statistics, so that no filter on time could skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Each landing runs the same plans again, and the default of 100 holds too few of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes plans much slower to build.

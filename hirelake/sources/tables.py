@@ -54,11 +54,9 @@ class TableFolder:
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         return rows.repartition(tasks) if tasks > 1 + size // _ROW_GROUP_BYTES else rows
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """Read a table as a stream that picks up the files added to it."""
         reader = self.spark.readStream.schema(schemas.ddl(SCHEMAS[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if files.is_folder(self.spark, self.path(name)):
             return reader.parquet(self.path(name))
         # A file stream takes a single file only in the form of a pattern.
@@ -68,11 +66,9 @@ class TableFolder:
         """Both raw feeds."""
         return Feeds(self.read("flat_feed", spread), self.read("nested_feed", spread))
 
-    def feed_streams(self, files_per_batch: int | None = None) -> Feeds:
+    def feed_streams(self) -> Feeds:
         """Both raw feeds as streams."""
-        return Feeds(
-            self.stream("flat_feed", files_per_batch), self.stream("nested_feed", files_per_batch)
-        )
+        return Feeds(self.stream("flat_feed"), self.stream("nested_feed"))
 
     def rules(self) -> RuleBook:
         """The vocabularies."""

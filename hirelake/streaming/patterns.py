@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates
-from hirelake.operators.dedup import with_content_hash
+from hirelake.operators.classify import with_emirate, with_standard_title
+from hirelake.operators.dedup import content_hash
 from hirelake.operators.employers import company_key
 from hirelake.operators.keyed import attach, one_per_key
 from hirelake.operators.timelines import with_neighbours, with_runs
@@ -67,7 +68,8 @@ def cross_feed_matches(
     """
     sighting = ["content_hash", "source", "job_id", "posted_at"]
     named = dated_postings(postings).where(F.col("company") != "")
-    sightings = with_content_hash(named, rules).select(*sighting, "seq")
+    placed = with_emirate(with_standard_title(named, rules), rules)
+    sightings = placed.withColumn("content_hash", content_hash()).select(*sighting, "seq")
     matches = VersionedTable(postings.sparkSession, folder, MATCHES)
 
     def first_copies(rows: DataFrame) -> DataFrame:

@@ -193,6 +193,7 @@ class BruteForce:
         skills = sorted({rule["label"] for rule in self._hits("skill", description)})
         return posting | {
             "description": description,
+            "states_pay": fold(posting["salary_min"]) or fold(posting["salary_max"]),
             "salary_min": number(posting["salary_min"]),
             "salary_max": number(posting["salary_max"]),
             "posted_at": instant(posting["posted_text"]),
@@ -317,6 +318,26 @@ class BruteForce:
                 verdict = "active" if wins else "hidden" if matches else "unused"
                 yield rule | {"rows_matched": matches, "rows_won": wins, "verdict": verdict}
 
+    def unmatched_titles(self):
+        unmatched = [one for one in self.postings if one["title"] and one["rule_id"] is None]
+        for (title,), own in grouped_by(unmatched, ["title_normalized"]).items():
+            employers = len({one["company_key"] for one in own} - {""})
+            yield {"title_normalized": title, "records": len(own), "employers": employers}
+
+    def pay_rejection_audit(self):
+        def outcome(one):
+            reasons = {
+                "accepted": _stated_pay(one, self.rates)[PAY],
+                "not_stated": not one["states_pay"],
+                "unreadable": one["salary_min"] is one["salary_max"] is None,
+                "no_rate": not self.rates.get(one["salary_currency"]),
+            }
+            return next(filter(reasons.get, reasons), "out_of_range")
+
+        judged = [one | {"outcome": outcome(one)} for one in self.postings]
+        groups = grouped_by(judged, ["source", "salary_currency", "outcome"]).values()
+        return [own[0] | {"records": len(own)} for own in groups]
+
     def feed_to_top_skills(self):
         clock = max((posting["landed_at"] for posting in self.postings), default=None)
         kept = self._first_per("job_id", self.postings)

@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
     return session
 
 

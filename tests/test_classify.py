@@ -101,7 +101,7 @@ def test_pay_becomes_monthly_dirhams(spark):
 
 
 def test_the_flat_feed_wins_among_copies(spark):
-    texts = ["job_id", "source", "company", "title", "city", "description"]
+    texts = ["job_id", "source", *dedup.CONTENT]
     schema = dict.fromkeys(texts, "string") | {"seq": "bigint"}
     rows = [
         ("n", "adzuna", 1, "Acme"),
@@ -110,6 +110,6 @@ def test_the_flat_feed_wins_among_copies(spark):
         ("b", "jsearch", 10, "acme"),
         ("c", "jsearch", 11, "Ac me"),
     ]
-    postings = frame(spark, schema, "job_id source seq company", rows, title="x")
-    kept = dedup.first_per_content(dedup.first_per_id(postings), RULES)
+    postings = frame(spark, schema, "job_id source seq company", rows)
+    kept = dedup.first_per_content(dedup.first_per_id(postings))
     assert by_key(kept, "job_id", "seq", "copies", "dropped") == {"a": (8, 2, 2), "c": (11, 1, 0)}
