@@ -1,16 +1,7 @@
-"""Joins on text similarity that miss no qualifying pair.
+"""Matching and grouping by text similarity, without missing a qualifying pair.
 
 Texts are compared with their words sorted, so case and word order do not matter, and only
-distinct texts take part. An equi-join proposes candidates, lossless bounds reject nearly all of
-them inside that join, and just the survivors are emitted and scored.
-
-Candidates must share a *piece*. Cut the longer text into more pieces than there are deletions
-allowed. Then some piece, the n-th counting from 0, is left whole and has exactly n deletions
-before it (Li et al., "Pass-Join", 2011). So it occurs in the shorter text, shifted by at most n
-places, and by an even number just if n is even.
-
-The join's work on a piece grows with the square of the texts that share it. Common pieces, such
-as ``llc``, are therefore salted, which spreads that work evenly over the cluster.
+distinct texts take part. ``hirelake.operators.pieces`` proposes the pairs that are scored.
 """
 
 from collections.abc import Sequence
@@ -18,16 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.frames import local_frame, spread_out
-from hirelake.functions.similarity import TALLY_LAYERS, letter_tally, most_similar, similarity
+from hirelake.frames import local_frame
+from hirelake.functions.similarity import most_similar, similarity
 from hirelake.functions.text import sort_tokens
+from hirelake.operators import pieces
+from hirelake.operators.components import with_components
 from hirelake.operators.keyed import attach, one_per_key
 from hirelake.sources.scratch import materialize
 
 # Up to so many candidates are sent to every task instead of being joined.
 SHORT_LIST = 1_000
-# A piece that more texts share is divided among several join keys.
-TEXTS_PER_KEY = 500
 
 _TEXT = ["_block", "_text"]
 
@@ -60,10 +51,22 @@ def best_matches(
     return _match_in_tasks(asking, listed, dict(offered.dtypes)["match"], threshold).drop(*_TEXT)
 
 
-def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """Each qualifying pair among distinct, word-sorted texts once: ``first``, ``second``, score."""
-    one_side = texts.toDF("_text").selectExpr("'' AS _block", "_text", "0 AS side", "0 AS seeks")
-    return _similar_pairs(one_side, threshold).drop("_block")
+def with_similar_groups(rows: DataFrame, text: str, threshold: float) -> DataFrame:
+    """Add ``component``, which two rows share exactly if a chain of similar texts joins them.
+
+    Many near copies would make pairs by the square. So texts are first tried against one pivot
+    per common piece, which gathers such copies into families at linear cost. The full search
+    then proposes only pairs that would join two families.
+    """
+    keyed = rows.withColumn("_text", sort_tokens(text))
+    distinct = keyed.selectExpr("'' AS _block", "_text", "0 AS side", "0 AS seeks").distinct()
+    texts = pieces.measure(distinct)
+    first_links = materialize(_scored(pieces.pivot_pairs(texts, threshold), texts, threshold))
+    gathered = with_components(texts, "_text", first_links.select("first", "second"))
+    families = gathered.withColumn("family", F.xxhash64("component"))
+    crossing = pieces.all_candidates(families, threshold)
+    links = first_links.union(_scored(crossing, texts, threshold)).select("first", "second")
+    return with_components(keyed, "_text", links).drop("_text")
 
 
 def _match_in_tasks(
@@ -80,75 +83,32 @@ def _match_in_tasks(
 def _match_by_join(
     asking: DataFrame, offered: DataFrame, order: str, threshold: float
 ) -> DataFrame:
-    offered = one_per_key(offered, _TEXT, order)
-    seekers = asking.selectExpr(*_TEXT, "0 AS side", "1 AS seeks").distinct()
-    pairs = _similar_pairs(seekers.union(offered.selectExpr(*_TEXT, "1", "0")), threshold)
-    best = (
+    """An equal text cannot be beaten, so only texts without one are searched for."""
+    offered = materialize(one_per_key(offered.where("_text != ''"), _TEXT, order))
+    seekers = asking.select(*_TEXT).distinct().join(offered, _TEXT, "left_anti")
+    sought = attach(offered, seekers.select("_block").distinct(), ["_block"], "left_semi")
+    texts = pieces.measure(
+        seekers.selectExpr(*_TEXT, "0 AS side", "1 AS seeks").unionByName(
+            sought.selectExpr(*_TEXT, "1 AS side", "0 AS seeks")
+        )
+    )
+    pairs = _scored(pieces.all_candidates(texts, threshold), texts, threshold)
+    similar = (
         attach(pairs.withColumnRenamed("second", "_text"), offered, _TEXT, "inner")
         .groupBy("_block", F.col("first").alias("_text"))
         .agg(F.expr(f"min_by(match, (-score, {order})) AS match"), F.max("score").alias("score"))
     )
-    return attach(asking, best, _TEXT)
+    equal = offered.withColumn("score", F.lit(100.0))
+    return attach(asking, equal.unionByName(similar), _TEXT)
 
 
-def _similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """The qualifying pairs among texts. Each is on a ``side``, and ``seeks`` partners on one."""
-    measured = texts.where("_text != ''").withColumn("tally", letter_tally("_text"))
-    measures = ("tally.*", "length(_text) AS size", "xxhash64(_block, side, _text) AS id")
-    texts = materialize(measured.selectExpr(*texts.columns, *measures))
+def _scored(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of ids that qualify, as the texts ``first`` and ``second`` with their score."""
     firsts = texts.selectExpr("id AS first_id", "_block", "_text AS first")
     seconds = texts.selectExpr("id AS second_id", "_block", "_text AS second")
     return (
-        _candidates(spread_out(texts), threshold)
-        .join(firsts, "first_id")
+        pairs.join(firsts, "first_id")
         .join(seconds, ["second_id", "_block"])
         .select("_block", "first", "second", similarity("first", "second").alias("score"))
         .where(F.col("score") >= threshold)
     )
-
-
-def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
-    # A pair may lose up to (100 - threshold) / 50 of the longer text, which needs more pieces.
-    width = max((odd for odd in (3, 5, 7) if odd * (100 - threshold) < 50), default=1)
-    allowed = f"{100 - threshold}D * (a.size + b.size)"
-    letters_apart = " + ".join(f"bit_count(a.{layer} ^ b.{layer})" for layer in TALLY_LAYERS)
-    conditions = [
-        "a.piece = b.piece AND a.salt = b.salt",
-        f"100 * ({letters_apart}) <= {allowed}",
-        "(a.size > b.size OR (a.size = b.size AND a.id < b.id))",
-    ]
-    # At 50 or less even single letters are too few pieces, and any shared one has to do.
-    step = 1
-    if threshold > 50:
-        before = f"((a.place - 1) div {width})"
-        after = "abs(a.size - a.place - b.size + b.place)"
-        conditions.append(f"abs(a.place - b.place) <= {before}")
-        conditions.append(f"100 * ({before} + {after}) <= {allowed}")
-        # With an odd width, the shifted piece always starts at an odd place.
-        step = 2
-
-    cut, sliding = _salted(
-        _pieces(texts, "side", width, step=width), _pieces(texts, "seeks", width, step)
-    )
-    pairs = cut.alias("a").join(sliding.alias("b"), F.expr(" AND ".join(conditions)))
-    return pairs.selectExpr(
-        "if(a.side = 0, a.id, b.id) AS first_id", "if(a.side = 0, b.id, a.id) AS second_id"
-    ).distinct()
-
-
-def _pieces(texts: DataFrame, side: str, width: int, step: int) -> DataFrame:
-    """Hashed substrings, every ``step`` characters. Padding makes the last ones full."""
-    piece = f"xxhash64(_block, {side}, rpad(substr(_text, place, {width}), {width})) AS piece"
-    placed = texts.withColumn("place", F.expr(f"explode(sequence(1, size, {step}))"))
-    return placed.selectExpr("id", "side", "size", *TALLY_LAYERS, "place", piece)
-
-
-def _salted(cut: DataFrame, sliding: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deal the cut side of each common piece out over salts, and copy the other side to all."""
-    salts = F.expr(f"ceil(count(*) / {TEXTS_PER_KEY}) AS salts")
-    common = cut.groupBy("piece").agg(salts).where("salts > 1")
-    cut, sliding = (attach(side, common, ["piece"]).fillna(1, "salts") for side in (cut, sliding))
-    return (
-        cut.withColumn("salt", F.pmod("id", "salts")),
-        sliding.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")),
-    )

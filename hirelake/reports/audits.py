@@ -152,7 +152,7 @@ def tag_inconsistencies(jobs: DataFrame, tags: DataFrame) -> DataFrame:
     )
     return (
         per_id.join(skill_baskets(tags), "job_id", "left")
-        .withColumn("distinct_skills", F.zeroifnull(F.array_size("skills")))
+        .withColumn("distinct_skills", F.zeroifnull(F.array_size("skills")).cast("bigint"))
         .where(
             "NOT in_jobs OR distinct_skills != zeroifnull(skills_count)"
             " OR tag_rows > distinct_skills OR stale_tags > 0"

@@ -8,7 +8,7 @@ from hypothesis import given, settings, strategies
 
 from hirelake.frames import local_frame
 from hirelake.functions.similarity import scores
-from hirelake.operators import similarity_join
+from hirelake.operators import pieces, similarity_join
 from tests import brute_force
 from tests.support import by_key, frame
 
@@ -40,14 +40,37 @@ def misspellings(seed: int) -> list[str]:
 
 
 @pytest.mark.parametrize("threshold", [40, 65, 85, 92.5, 97])
-def test_self_join_misses_no_pair(spark, monkeypatch, threshold):
-    monkeypatch.setattr(similarity_join, "TEXTS_PER_KEY", 4 if threshold > 80 else 200)
+def test_candidates_miss_no_pair(spark, monkeypatch, threshold):
+    monkeypatch.setattr(pieces, "TEXTS_PER_KEY", 4 if threshold > 80 else 200)
     words = misspellings(seed=int(threshold))
-    texts = frame(spark, {"text": "string"}, "text", zip(words))
-    found = similarity_join.similar_texts(texts, threshold).collect()
-    scored = ((*pair, brute_force.score(*pair, threshold)) for pair in combinations(words, 2))
-    wanted = [triple for triple in scored if triple[2]]
-    assert sorted((*sorted(row[:2]), row.score) for row in found) == wanted != []
+    schema = {"_block": "string", "_text": "string", "side": "int", "seeks": "int"}
+    texts = pieces.measure(frame(spark, schema, "_text", zip(words), _block="", side=0, seeks=0))
+    by_id = by_key(texts, "id", "_text")
+    proposed = pieces.all_candidates(texts, threshold).collect()
+    found = [sorted(map(by_id.get, ids)) for ids in proposed]
+
+    def qualifying(pairs):
+        return sorted(tuple(pair) for pair in pairs if brute_force.score(*pair, threshold))
+
+    assert qualifying(found) == qualifying(combinations(words, 2)) != []
+
+
+def test_near_copies_are_grouped_without_pairing_them_all(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "TEXTS_PER_KEY", 20)
+    search, proposed = pieces.all_candidates, []
+
+    def counting(texts, threshold):
+        proposed.append(search(texts, threshold))
+        return proposed[-1]
+
+    monkeypatch.setattr(pieces, "all_candidates", counting)
+    names = [f"Gulf Staffing Agency {branch:03d}" for branch in range(150)] + misspellings(seed=1)
+    rows = frame(spark, {"name": "string"}, "name", zip(names))
+    labels = by_key(similarity_join.with_similar_groups(rows, "name", 85), "name", "component")
+    groups = brute_force.grouped(names, labels.get)
+    links = [pair for pair in combinations(names, 2) if brute_force.score(*pair, 85)]
+    assert {one: set(groups[labels[one]]) for one in names} == brute_force.components(names, links)
+    assert proposed[0].count() < len(links) / 10
 
 
 @pytest.mark.parametrize("short_list", [0, 1_000], ids=["joined", "in_tasks"])
