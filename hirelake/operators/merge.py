@@ -28,8 +28,7 @@ def upsert(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The stored jobs after one run, which has each id once. Nothing is ever deleted.
 
     Refreshed columns take the incoming value even if it is null, or an estimate over reported
-    pay. The run's jobs come out in other partitions than the rest. As it is mostly recent jobs
-    that are seen again, this keeps the files that the next run must rewrite few.
+    pay. Unlike a full outer join, the two joins here let Spark broadcast a small run.
     """
     seen_at = F.col("ingestion_timestamp")
     incoming = staged.withColumns({"fetched_at": seen_at, "last_seen_at": seen_at})

@@ -119,7 +119,8 @@ def prepare_tags(store: Store, tags: DataFrame) -> Change:
 
     Tags without a job are left out: nothing could replace them, so each repeat would add more.
     """
-    tags = project(tags, schemas.SKILL_TAGS).where(F.isnotnull("job_id"))
+    stamped = tags.where(F.isnotnull("job_id")).withColumn("loaded_at", F.now())
+    tags = project(stamped, schemas.STORED_TAGS)
     edit = store.tags.edit(merge.tagged_jobs(tags))
     prepared, count = concurrently(
         store.spark, lambda: edit.prepare(merge.replace_tags(edit.rows(), tags)), tags.count

@@ -51,6 +51,12 @@ def publish_views(store: Store, clock: datetime | None = None) -> dict[str, bool
     return published
 
 
+def export_views(store: Store, folder: str, clock: datetime | None = None) -> None:
+    """Write each view to a new Parquet folder of its name, for tools that have no Spark session."""
+    for name, build in view_definitions(store, clock or datetime.now(UTC)).items():
+        build().write.parquet(f"{folder}/{name}")
+
+
 @contextmanager
 def publishing_views(store: Store, clock: datetime | None = None) -> Iterator[None]:
     """Publish the views after a block that loads, so that they show whatever it committed."""

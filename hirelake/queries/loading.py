@@ -79,7 +79,7 @@ def replace_skill_tags(spark: SparkSession, folder: str) -> DataFrame:
     store = trial_store(tables, "job_skills")
     for run_id in _stage_all(tables, store):
         load.prepare_tags(store, explode_tags(store.staging.read(run_id))).publish()
-    return store.tags.read()
+    return store.tags.read().select(*schemas.SKILL_TAGS)
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:

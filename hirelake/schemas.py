@@ -152,6 +152,8 @@ SKILL_TAGS = {
     "posted_at": "timestamp",
 }
 
+STORED_TAGS = SKILL_TAGS | {"loaded_at": "timestamp"}
+
 JOB_SKILLS = {"id": "bigint"} | SKILL_TAGS
 
 QUALITY_LOG = {

@@ -19,8 +19,10 @@ class Store:
         self.root = root
         self.name = name
         self.tables: dict[str, VersionedTable] = {}
-        self.jobs = table("jobs", schemas.JOBS, defaults=schemas.ADDED_JOB_COLUMNS)
-        self.tags = table("job_skills", schemas.SKILL_TAGS)
+        self.jobs = table(
+            "jobs", schemas.JOBS, defaults=schemas.ADDED_JOB_COLUMNS, age="fetched_at"
+        )
+        self.tags = table("job_skills", schemas.STORED_TAGS, age="nvl(loaded_at, posted_at)")
         self.runs = table("load_runs", schemas.LOAD_RUNS, defaults=schemas.ADDED_RUN_COLUMNS)
         self.staging = table("staging", schemas.STAGING, part_column="run_id")
         self.quality_log = table("quality_log", schemas.QUALITY_LOG, part_column="run_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import schemas
+from hirelake.frames import spread_out
 from hirelake.rules import RuleBook
 from hirelake.sources import files
 from hirelake.sources.feeds import Feeds
@@ -24,7 +25,7 @@ SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 256 * 1024
+_TRIVIAL_BYTES = 512 * 1024
 
 
 class TableFolder:
@@ -45,14 +46,10 @@ class TableFolder:
         occupy all cores is then dealt out among them; a larger one is never shuffled.
         """
         rows = self.spark.read.schema(schemas.ddl(SCHEMAS[name])).parquet(self.path(name))
-        if not spread:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
-            return rows
-        size = sum(files.data_files(self.spark, self.path(name)).values())
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks) if tasks > 1 + size // _ROW_GROUP_BYTES else rows
+        enough = self.spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
+        if spread and _TRIVIAL_BYTES < files.total_size(self.spark, self.path(name)) < enough:
+            return spread_out(rows)
+        return rows
 
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream that picks up the files added to it."""

@@ -21,7 +21,9 @@ from hirelake.schemas import Schema, ddl
 from hirelake.sources import files
 
 # Up to this size, rewriting a table costs less than finding out which files a change touches.
-REWRITE_WHOLE_BYTES = 64 * 1024 * 1024
+REWRITE_WHOLE_BYTES = 16 * 1024 * 1024
+# Rows share a file only if their ``age`` falls in the same span of this many seconds: four weeks.
+AGE_SPAN = 28 * 24 * 3600
 
 
 class DataFile(NamedTuple):
@@ -31,6 +33,11 @@ class DataFile(NamedTuple):
     size: int
     width: int | None
 
+    @property
+    def name(self) -> str:
+        """The path without its folders."""
+        return self.path.rpartition("/")[2]
+
 
 class Version(NamedTuple):
     """One state of a table. ``mark`` is the last micro-batch of a stream that it includes."""
@@ -39,12 +46,18 @@ class Version(NamedTuple):
     files: list[DataFile]
     mark: int | None
 
+    def is_small(self) -> bool:
+        """Whether the table is best rewritten whole."""
+        return sum(file.size for file in self.files) <= REWRITE_WHOLE_BYTES
+
 
 class VersionedTable:
     """A table in a folder of its own. One that was never written reads as empty.
 
     ``defaults`` gives the SQL value of each column that older files may lack. With a
     ``part_column``, the rows of one value can be read and replaced without touching the rest.
+    With ``age``, the SQL for a time, edits keep old rows and recent ones in different files. As
+    changes mostly concern recent rows, the old files are then never rewritten again.
     """
 
     def __init__(
@@ -54,12 +67,14 @@ class VersionedTable:
         schema: Schema,
         part_column: str | None = None,
         defaults: Mapping[str, str] | None = None,
+        age: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.part_column = part_column
         self.defaults = defaults or {}
+        self.age = age
         self._versions = files.DocumentSeries(spark, f"{path}/versions")
 
     def version(self) -> Version:
@@ -112,13 +127,13 @@ class VersionedTable:
     def edit(self, keys: DataFrame) -> "Edit":
         """Begin to rewrite the files that hold any of the keys. The others are left alone."""
         base = self.version()
-        if sum(file.size for file in base.files) <= REWRITE_WHOLE_BYTES:
+        if base.is_small():
             return Edit(self, base, base.files)
         key = F.struct(*keys.columns).alias("key")
-        held = self._scan(base.files).select(key, "_metadata.file_name")
-        touched = held.join(keys.select(key), "key", "left_semi").select("file_name").distinct()
-        names = {row.file_name for row in collect_bounded(touched, len(base.files), "files")}
-        return Edit(self, base, [one for one in base.files if one.path.split("/")[-1] in names])
+        held = self._scan(base.files).select(key, "_metadata.file_name", "_metadata.file_size")
+        holding = held.join(keys.select(key), "key", "left_semi").drop("key").distinct()
+        touched = set(collect_bounded(holding, len(base.files), "files"))
+        return Edit(self, base, [file for file in base.files if (file.name, file.size) in touched])
 
     def widen(self) -> None:
         """Rewrite the files that may lack some of the table's columns, filling in defaults."""
@@ -149,13 +164,14 @@ class VersionedTable:
         chosen = list(chosen)
         return self._scan(chosen) if chosen else empty_frame(self.spark, self.schema)
 
-    def _write(self, rows: DataFrame) -> list[DataFile]:
+    def _write(self, rows: DataFrame, base: Version) -> list[DataFile]:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows = project(rows, self.schema)
+        apart = {}
         if self.part_column:
-            rows.withColumn("part", F.md5(self.part_column)).write.parquet(folder, None, "part")
-        else:
-            rows.write.parquet(folder)
+            apart["part"] = F.md5(self.part_column)
+        elif self.age and not base.is_small():
+            apart["span"] = F.expr(f"unix_seconds({self.age}) div {AGE_SPAN}")
+        project(rows, self.schema).withColumns(apart).write.partitionBy(*apart).parquet(folder)
         sizes = files.data_files(self.spark, folder)
         return [DataFile(path, size, len(self.schema)) for path, size in sizes.items()]
 
@@ -179,7 +195,7 @@ class Edit:
 
     def prepare(self, rows: DataFrame) -> "Edit":
         """Write the rows that are to take their place. Readers see nothing of them yet."""
-        return replace(self, written=self.table._write(rows))
+        return replace(self, written=self.table._write(rows, self.base))
 
     def publish(self, mark: int | None = None) -> None:
         """Swap the files, which takes no Spark job."""
