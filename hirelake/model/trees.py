@@ -56,13 +56,12 @@ class Trees:
 
 
 def boost(sums: pd.DataFrame, settings: Boosting) -> Trees:
-    """Fit to one row per feature combination and ``bag``, with its ``jobs`` and their ``pay``."""
-    by_bag = sums.set_index([*FEATURES, "bag"])[["jobs", "pay"]].unstack(fill_value=0).sort_index()
+    """Fit to one row per feature combination, with ``<bag>_jobs`` and ``<bag>_pay`` per bag."""
+    cells = sums.sort_values(list(FEATURES))
     jobs, pay = (
-        by_bag[name].reindex(columns=range(BAGS), fill_value=0).to_numpy(float).T.copy()
+        np.array([cells[f"{bag}_{name}"].astype(float).fillna(0) for bag in range(BAGS)])
         for name in ("jobs", "pay")
     )
-    cells = by_bag.index.to_frame()
     levels = {name: sorted(cells[name].unique().tolist()) for name in FEATURES}
     codes = _encode(cells, levels)
 
@@ -94,25 +93,17 @@ def _grow(
     width = max(map(len, model.levels.values()))
     cells = np.arange(len(counts))
     node, split_features, cuts = np.zeros_like(cells), [], []
-    for nodes in 2 ** np.arange(settings.depth):
-        bins = node * width + codes
-        # Running totals by node, feature and cut: what a split there would send left.
-        left_n, left_sum = (
-            np.stack([np.bincount(at, values, nodes * width).reshape(nodes, -1) for at in bins], 1)
-            .cumsum(axis=2)
-            .reshape(nodes, -1)
-            for values in (counts, residuals)
-        )
-        all_n, all_sum = left_n[:, -1:], left_sum[:, -1:]
-        right_n, right_sum = all_n - left_n, all_sum - left_sum
-        gain = (left_sum * right_n - right_sum * left_n) ** 2 / (left_n * right_n * all_n).clip(1)
-        gain[np.minimum(left_n, right_n) < settings.min_leaf_rows] = 0
-
-        feature, cut = np.divmod(gain.argmax(axis=1), width)
-        best = gain.max(axis=1)
+    for level in range(settings.depth):
+        bins, shape = node * width + codes, (2**level, width)
+        left_counts, left_sums = (_sent_left(bins, one, shape) for one in (counts, residuals))
+        gains = _error_removed(left_counts, left_sums, settings.min_leaf_rows)
+
+        feature, cut = np.divmod(gains.argmax(axis=1), width)
+        best = gains.max(axis=1)
+        # A node that no split improves sends everything left.
         cut[best == 0] = width
-        for chosen, reduction in zip(feature, best.tolist(), strict=True):
-            model.gains[chosen] += reduction
+        for chosen, gain in zip(feature, best.tolist(), strict=True):
+            model.gains[chosen] += gain
         split_features += feature.tolist()
         cuts += cut.tolist()
         node = 2 * node + (codes[feature[node], cells] > cut[node])
@@ -123,3 +114,17 @@ def _grow(
     model.cuts.append(cuts)
     model.leaves.append(leaf.tolist())
     return leaf[node]
+
+
+def _sent_left(bins: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """A row per node, with the total that each feature and cut would send left."""
+    histograms = [np.bincount(own, values, shape[0] * shape[1]).reshape(shape) for own in bins]
+    return np.hstack([histogram.cumsum(axis=1) for histogram in histograms])
+
+
+def _error_removed(left_n: np.ndarray, left_sum: np.ndarray, min_rows: int) -> np.ndarray:
+    """The squared error that each split removes; 0 if it leaves a side with too few rows."""
+    all_n, all_sum = left_n[:, -1:], left_sum[:, -1:]
+    right_n, right_sum = all_n - left_n, all_sum - left_sum
+    removed = (left_sum * right_n - right_sum * left_n) ** 2 / (left_n * right_n * all_n).clip(1)
+    return np.where(np.minimum(left_n, right_n) >= min_rows, removed, 0)

@@ -93,8 +93,9 @@ class DocumentSeries:
 
     def latest_number(self) -> int:
         """The number of the current edition; 0 if there is none."""
-        paths = matching(self.spark, f"{self.folder}/[0-9]*.json")
-        return int(paths[-1].rpartition("/")[2].removesuffix(".json")) if paths else 0
+        system, pattern = locate(self.spark, f"{self.folder}/[0-9]*.json")
+        in_order = system.globStatus(pattern)
+        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
 
     def read(self, number: int | None = None) -> Any:
         """An edition, by default the current one; ``None`` if there is none."""

@@ -21,6 +21,8 @@ TEXTS = [
     "NA",
     "null",
     "#hash",
+    "\N{BYTE ORDER MARK}mark",
+    "nul\0inside",
     'say "hi", \\ back\\',
     '""',
     "two\r\nlines\rmore\nstill",
@@ -73,6 +75,9 @@ def write_odd(source: str, target: Path, seed: int = 1) -> str:
         rows = table.to_pylist()
         if name != "match_rules":
             _corrupt(name, rows, table.schema, chance)
+        # Rows that agree in their first column must stay copies of each other.
+        by_first = {row[table.schema[0].name]: row for row in rows}
+        rows = [by_first[row[table.schema[0].name]] for row in rows]
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
     return str(target)

@@ -52,7 +52,8 @@ def test_boosting_sums_equals_boosting_rows():
     labels = 1_000 * codes[:, 0] * codes[:, 2] + 500 * codes[:, 5] + chance.normal(9_000, 800, 900)
     rows = pd.DataFrame(codes, columns=FEATURES).astype(dict.fromkeys(FEATURES[:5], str))
     bagged = rows.assign(bag=chance.integers(0, BAGS, 900), jobs=1, pay=labels)
-    sums = bagged.groupby([*FEATURES, "bag"], as_index=False).sum()
+    by_bag = bagged.groupby([*FEATURES, "bag"]).sum().unstack()
+    sums = by_bag.set_axis([f"{bag}_{name}" for name, bag in by_bag], axis=1).reset_index()
 
     wanted = np.full(900, labels.mean())
     for _ in range(12):
