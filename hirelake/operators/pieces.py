@@ -18,7 +18,7 @@ from hirelake.operators.keyed import attach
 from hirelake.sources.scratch import materialize
 
 # A piece that more texts share is common, and is divided among several join keys.
-TEXTS_PER_KEY = 500
+TEXTS_PER_KEY = 2_000
 
 
 def measure(texts: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def all_candidates(texts: DataFrame, threshold: float) -> DataFrame:
     allowed = f"{100 - threshold}D * (a.size + b.size)"
     letters_apart = " + ".join(f"bit_count(a.{layer} ^ b.{layer})" for layer in TALLY_LAYERS)
     conditions = [
-        "a.piece = b.piece AND a.salt = b.salt AND a.family != b.family",
+        "a.piece = b.piece AND a.salt = b.salt",
         f"100 * ({letters_apart}) <= {allowed}",
-        "(a.size > b.size OR (a.size = b.size AND a.id < b.id))",
+        "a.family != b.family AND (a.size > b.size OR (a.size = b.size AND a.id < b.id))",
     ]
     # At 50 or less even single letters are too few pieces, and any shared one has to do.
     step = 1

@@ -76,7 +76,11 @@ def cross_feed_matches(
         return rows.groupBy(*sighting).agg(F.min("seq").alias("seq"))
 
     def update(batch: MicroBatch) -> None:
+        # A better match must involve a new sighting, so much older ones need not be read.
+        earliest = batch.rows.agg(F.unix_micros(F.min("posted_at"))).first()[0] or 0
+        horizon = F.timestamp_micros(F.lit(earliest - dates.micros(within)))
         history = _remember(batch, f"{folder}/sightings", "content_hash")
+        history = history.where(F.col("posted_at") >= horizon)
         is_flat = F.col("source") == FLAT_SOURCE
         nested, flat = history.where(~is_flat), history.where(is_flat)
         found = _candidates(nested, flat, within)
@@ -91,7 +95,7 @@ def cross_feed_matches(
 
 def _remember(batch: MicroBatch, folder: str, key: str) -> DataFrame:
     """Store the micro-batch's sightings, and return all that were ever stored under its keys."""
-    seen = VersionedTable(batch.rows.sparkSession, folder, dict(batch.rows.dtypes))
+    seen = VersionedTable(batch.rows.sparkSession, folder, dict(batch.rows.dtypes), age="posted_at")
     batch.append(seen, batch.rows)
     return attach(seen.read(), batch.rows.select(key).distinct(), [key], "left_semi")
 

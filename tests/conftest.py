@@ -1,7 +1,11 @@
 """One Spark session for all tests, and the folders of tables that they share."""
 
+from functools import partial
+
 import pytest
 
+from hirelake.cli import QUERIES
+from hirelake.frames import in_background
 from hirelake.session import build_session
 from tests import odd_tables
 from tests.support import sample_folder
@@ -48,3 +52,22 @@ def empty_folder(small_folder, tmp_path_factory):
 def folder(request):
     """Ordinary tables, and then odd ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, folder):
+    """Run the queries that the module's selected tests ``name``, a few at a time."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with in_background(spark, [partial(run, name) for name in names], at_once=4) as futures:
+        yield dict(zip(names, futures, strict=True))
+
+
+@pytest.fixture
+def result(running, name):
+    """What the query of that ``name`` returns for the ``folder``, as an Arrow table."""
+    return running[name].result()

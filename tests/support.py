@@ -9,6 +9,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -56,12 +57,15 @@ def frame(spark: SparkSession, schema: Schema, columns: str, rows: Iterable, **s
     return local_frame(spark, records, schema)
 
 
-def run_sql(folder: str, statement: str) -> list[dict]:
+def sql_table(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        result = connection.sql(statement)
-        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+        return pa.table(connection.sql(statement))
+
+
+def run_sql(folder: str, statement: str) -> list[dict]:
+    return sql_table(folder, statement).to_pylist()
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

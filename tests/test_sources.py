@@ -11,7 +11,7 @@ from hirelake.operators.conform import conform
 from hirelake.sources.database import Database, embedded_database
 from hirelake.sources.feeds import Feeds, read_fetched
 from hirelake.sources.landing import LandingZone
-from hirelake.sources.lookups import BUILT_IN_RATES, Lookups
+from hirelake.sources.lookups import BUILT_IN_RATES, Lookups, read_rates
 from hirelake.sources.tables import TableFolder
 from tests.support import assert_same_rows, by_key, frame, rows_of, utc
 
@@ -83,6 +83,15 @@ def test_hand_kept_files_need_only_the_columns_that_matter(spark, tmp_path, capl
     assert lookups.benchmarks is None and "lack median_aed_monthly" in caplog.text
 
 
+def test_absent_rates_and_benchmarks_are_warned_of(spark, tmp_path, caplog):
+    (tmp_path / "match_rules.csv").write_text("rule_set,pattern,label\n")
+    registry = empty_frame(spark, schemas.REGISTRY_RESPONSES)
+    lookups = Lookups.from_folder(spark, str(tmp_path), registry)
+    assert lookups.benchmarks is None and lookups.profiles.isEmpty()
+    assert read_rates(spark, str(tmp_path / "rates.json")) == BUILT_IN_RATES
+    assert "built-in rates" in caplog.text and "no pay benchmarks" in caplog.text
+
+
 def test_database_append_undoes_a_task_that_ran_twice(spark, monkeypatch):
     schema = {"text": "string", "time": "timestamp"}
     time = utc("2025-11-02T04:00:00.000001")
