@@ -26,7 +26,7 @@ def project(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it disappear."""
-    return project(spark.range(0).drop("id").limit(0), schema)
+    return project(spark.range(1).drop("id").where("false"), schema)
 
 
 def local_frame(

@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import ColumnOrName
 
-# Every character with the Unicode property White_Space.
-_ASCII_SPACES = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]
-_OTHER_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _OTHER_SPACES))
-
 _SPACE_RUN = r"(?U)\s+"
+_NOT_SPACE = r"(?U)\S"
+_WITHIN_OUTER_SPACE = r"(?Us)\S(?:.*\S)?"
 _CASED_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 
 
@@ -21,7 +18,7 @@ def or_empty(text: ColumnOrName) -> Column:
 
 def strip(text: ColumnOrName) -> Column:
     """The text without outer white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _WITHIN_OUTER_SPACE, 0)
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -31,7 +28,7 @@ def fold(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or only white space. Never null."""
-    return strip(or_empty(text)) == ""
+    return ~F.rlike(or_empty(text), F.lit(_NOT_SPACE))
 
 
 def title_case(text: ColumnOrName) -> Column:

@@ -70,7 +70,7 @@ class VersionedTable:
         age: str | None = None,
     ):
         self.spark = spark
-        self.path = path
+        self.path = files.qualify(spark, path)
         self.schema = schema
         self.part_column = part_column
         self.defaults = defaults or {}
@@ -81,7 +81,11 @@ class VersionedTable:
         """The current version; number 0 if the table was never written."""
         number = self._versions.latest_number()
         document = self._versions.read(number) or {"files": [], "mark": None}
-        return Version(number, [DataFile(*one) for one in document["files"]], document["mark"])
+        listed = [
+            DataFile(f"{self.path}/{path}" if path.startswith("data/") else path, size, width)
+            for path, size, width in document["files"]
+        ]
+        return Version(number, listed, document["mark"])
 
     def exists(self) -> bool:
         """Whether the table was created or written."""
@@ -176,7 +180,9 @@ class VersionedTable:
         return [DataFile(path, size, len(self.schema)) for path, size in sizes.items()]
 
     def _publish(self, base: Version, listed: list[DataFile], mark: int | None = None) -> None:
-        document = {"files": listed, "mark": base.mark if mark is None else mark}
+        # The table's own files are listed by relative path, so that its folder can be moved.
+        entries = [file._replace(path=file.path.removeprefix(f"{self.path}/")) for file in listed]
+        document = {"files": entries, "mark": base.mark if mark is None else mark}
         self._versions.write(document, after=base.number)
 
 

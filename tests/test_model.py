@@ -11,7 +11,7 @@ from hirelake.model import training
 from hirelake.model.features import FEATURES, feature_table
 from hirelake.model.scoring import CellModel, RowModel, load_model, with_predicted_pay
 from hirelake.model.trees import BAGS, Boosting, boost
-from hirelake.plans.model_stage import run_model_stage
+from hirelake.plans.model_stage import check_salary_sources, run_model_stage
 from hirelake.queries import salaries
 from hirelake.sources.handoff import HandOff
 from hirelake.sources.tables import TableFolder
@@ -200,6 +200,11 @@ def test_guards_of_the_model_stage(spark, tmp_path, reported, override, gap, gue
         assert recorded == {"cv_mae": 0, "confidence": 90, "override": override}
 
 
+def test_reported_pay_of_zero_is_warned_of(spark, caplog):
+    check_salary_sources(frame(spark, schemas.JOBS, PAY, [[0], [None]], salary_source="reported"))
+    assert "1 jobs are labelled as reported but have no pay" in caplog.text
+
+
 def test_the_model_stage_needs_clean_jobs(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="run the transform first"):
         run_model_stage(HandOff(spark, str(tmp_path)))
