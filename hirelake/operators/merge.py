@@ -37,10 +37,10 @@ def upsert(stored: DataFrame, staged: DataFrame) -> DataFrame:
     sighted = (
         incoming.join(known, "job_id", "left")
         .withColumn("fixed", F.coalesce("fixed", fixed))
-        .select("job_id", *REFRESHED_COLUMNS, "fixed.*")
+        .selectExpr("job_id", *REFRESHED_COLUMNS, "fixed.*")
     )
     unsighted = stored.join(staged.select("job_id"), "job_id", "left_anti")
-    return unsighted.select(*schemas.JOBS).unionByName(sighted)
+    return unsighted.unionByName(sighted)
 
 
 def explode_tags(jobs: DataFrame, *also: str) -> DataFrame:

@@ -10,6 +10,7 @@ import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,7 +108,7 @@ class VersionedTable:
         sizes = files.data_files(self.spark, parquet_path)
         root = files.qualify(self.spark, parquet_path)
         if any("=" in path.removeprefix(root) for path in sizes):
-            self.replace(self.spark.read.schema(self._file_schema()).parquet(parquet_path))
+            self.replace(self.spark.read.schema(self._file_schema).parquet(parquet_path))
         else:
             self._publish(self.version(), [DataFile(*file, None) for file in sizes.items()])
 
@@ -155,6 +156,7 @@ class VersionedTable:
         base = self.version()
         return Edit(self, base, [file for file in base.files if takes(file)])
 
+    @cached_property
     def _file_schema(self) -> StructType:
         schema = StructType.fromDDL(ddl(self.schema))
         for name, value in self.defaults.items():
@@ -162,7 +164,7 @@ class VersionedTable:
         return schema
 
     def _scan(self, chosen: list[DataFile]) -> DataFrame:
-        return self.spark.read.schema(self._file_schema()).parquet(*(one.path for one in chosen))
+        return self.spark.read.schema(self._file_schema).parquet(*(one.path for one in chosen))
 
     def _read(self, chosen: Iterable[DataFile]) -> DataFrame:
         chosen = list(chosen)
