@@ -5,14 +5,14 @@ The hash changes from pass to pass, so even a long chain shrinks by a constant f
 and the number of passes is logarithmic. What is left once it is small is finished by union-find.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.keyed import attach
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, release
 
 # As many links as one task is given to finish.
 LINKS_PER_TASK = 500_000
@@ -21,16 +21,21 @@ LINKS_PER_TASK = 500_000
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, which two rows share exactly if a chain of links joins their nodes.
 
-    ``links`` has two text columns. The label is one of the component's nodes, no matter which.
+    ``links`` has two columns of the nodes' type. The label is one of the component's nodes, no
+    matter which.
     """
-    labels = _label(materialize(links.toDF("a", "b")), seed=0)
+    labels = _label(links.toDF("a", "b"), seed=0)
     return _relabel(rows.withColumn("component", F.col(node)), "component", labels)
 
 
 def _label(links: DataFrame, seed: int) -> DataFrame:
-    """``node`` and ``label`` of the linked nodes; those that are their own label may be absent."""
+    """``node`` and ``label`` of the linked nodes. All other steps are freed on the way."""
+    links = materialize(links)
     if links.count() <= LINKS_PER_TASK:
-        return materialize(links.coalesce(1).mapInArrow(_union_find, "node string, label string"))
+        layout = links.toDF("node", "label").schema
+        labels = materialize(links.coalesce(1).mapInArrow(_union_find, layout))
+        release(links)
+        return labels
 
     ranked = (F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)") for end in "ab")
     merged = materialize(
@@ -40,7 +45,10 @@ def _label(links: DataFrame, seed: int) -> DataFrame:
     )
     moved = _relabel(_relabel(links, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
     left = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return materialize(_relabel(merged, "label", _label(materialize(left), seed + 1)))
+    later = _label(left, seed + 1)
+    labels = materialize(_relabel(merged, "label", later))
+    release(links, merged, later)
+    return labels
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -49,9 +57,9 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = node = parents[parent]
         return node
@@ -60,5 +68,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
             low, high = sorted((root(a), root(b)))
             parents[high] = low
-    columns = {"node": list(parents), "label": [root(node) for node in parents]}
-    yield pa.record_batch({name: pa.array(texts, pa.string()) for name, texts in columns.items()})
+    if parents:
+        columns = {"node": list(parents), "label": [root(node) for node in parents]}
+        kind = batch["a"].type
+        yield pa.record_batch({name: pa.array(nodes, kind) for name, nodes in columns.items()})

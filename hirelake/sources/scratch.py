@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.sources.files import locate
 
 _own_steps: ContextVar[list[str]] = ContextVar("own_steps")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -41,7 +43,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     _own_steps.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    step = spark.read.schema(rows.schema).parquet(folder)
+    _folders[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files of steps that ``materialize`` returned and that nothing will read again."""
+    for step in steps:
+        _remove(step.sparkSession, _folders.pop(step))
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
 
 
 @contextmanager
@@ -57,5 +72,4 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _own_steps.reset(outer)
         for folder in made:
-            system, location = locate(spark, folder)
-            system.delete(location, True)
+            _remove(spark, folder)

@@ -40,12 +40,15 @@ class TableFolder:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        """Read a table.
+        """Read a table. One without a declared schema keeps that of its files.
 
         Ask for ``spread`` before costly work on every row. A table with too few row groups to
         occupy all cores is then dealt out among them; a larger one is never shuffled.
         """
-        rows = self.spark.read.schema(schemas.ddl(SCHEMAS[name])).parquet(self.path(name))
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(schemas.ddl(SCHEMAS[name]))
+        rows = reader.parquet(self.path(name))
         enough = self.spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
         if spread and _TRIVIAL_BYTES < files.total_size(self.spark, self.path(name)) < enough:
             return spread_out(rows)
