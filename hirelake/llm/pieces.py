@@ -18,6 +18,7 @@ import math
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -36,12 +37,14 @@ MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # The more text a trie is built from, the more words and prefixes it shares.
 TRIE_BYTES = 12 << 20
 
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED = 1 << 18
 _UNKNOWN_PENALTY = 10
 _TEXTS_PER_DECODE = 256
 
-# A forward state: the id of the prefix's last piece, where that starts, and the path's score.
-_State = tuple[int, int, float]
+# A forward state: the id of the prefix's last piece, where that starts, the path's score, and the
+# longest ending of the prefix with which some piece begins.
+_State = tuple[int, int, float, str]
+_Extension = Callable[[list[_State], str], None]
 _NO_PIECE = -1
 
 
@@ -129,21 +132,20 @@ class PieceModel:
 
     def _search(self, sorted_words: Iterable[str]) -> pa.ListArray:
         """The piece ids of each word."""
-        step = self._merge_step() if self._merges else self._unigram_step()
+        extend = self._merge_extension() if self._merges else self._unigram_extension()
         ids, offsets = array("i"), array("i", [0])
-        path: list[_State] = [(_NO_PIECE, 0, 0.0)]
+        path: list[_State] = [(_NO_PIECE, 0, 0.0, "")]
         previous = ""
         for word in sorted_words:
             shared, most = 0, min(len(word), len(previous))
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
             del path[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                path.append(step(path, word, end))
+            extend(path, word[shared:])
 
             backwards, end = [], len(word)
             while end:
-                piece, end, _ = path[end]
+                piece, end, _, _ = path[end]
                 if piece != _NO_PIECE:
                     backwards.append(piece)
                 elif self._byte_ids:
@@ -155,58 +157,86 @@ class PieceModel:
             previous = word
         return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
-    def _endings(self) -> dict[str, int]:
-        """The ids of the pieces, and ``_NO_PIECE`` for any other text that a piece ends in."""
-        tails = (piece[start:] for piece in self._ids for start in range(1, len(piece)))
-        return dict.fromkeys(tails, _NO_PIECE) | self._ids
+    def _lattice(self) -> Callable[[str], tuple[str, list[tuple[int, int]]]]:
+        """From an ending with one more character: the new ending, and the pieces that end there.
 
-    def _unigram_step(self) -> Callable[[list[_State], str, int], _State]:
-        ending, scores = self._endings().get, self._scores
-        unknown = min(scores[piece] for piece in self._ids.values()) - _UNKNOWN_PENALTY
+        Those come as id and length, the longest first.
+        """
+        beginnings = {piece[:end] for piece in self._ids for end in range(len(piece))}
 
-        def step(path: list[_State], word: str, end: int) -> _State:
-            start = end - 1
-            best = _NO_PIECE, start, path[start][2] + unknown
-            while start >= 0 and (piece := ending(word[start:end])) is not None:
-                if piece != _NO_PIECE and (score := path[start][2] + scores[piece]) >= best[2]:
-                    best = piece, start, score
-                start -= 1
-            return best
+        @lru_cache(_REMEMBERED)
+        def advance(text: str) -> tuple[str, list[tuple[int, int]]]:
+            endings = [text[start:] for start in range(len(text) + 1)]
+            pieces = [(self._ids[ending], len(ending)) for ending in endings if ending in self._ids]
+            return next(ending for ending in endings if ending in beginnings), pieces
 
-        return step
+        return advance
 
-    def _merge_step(self) -> Callable[[list[_State], str, int], _State]:
-        ending, size = self._endings().get, len(self._pieces)
-        stable: dict[int, bool] = {}
+    def _unigram_extension(self) -> _Extension:
+        advance, scores = self._lattice(), self._scores
+        unknown = min(scores[piece] for piece in self._ids.values()) - _UNKNOWN_PENALTY
 
-        def step(path: list[_State], word: str, end: int) -> _State:
-            start = end - 1
-            while start >= 0 and (piece := ending(word[start:end])) is not None:
-                if piece != _NO_PIECE:
-                    before = path[start][0]
-                    if (allowed := stable.get(pair := before * size + piece)) is None:
-                        if len(stable) == _REMEMBERED_PAIRS:
-                            stable.clear()
-                        allowed = stable[pair] = self._survives_merging(before, piece)
-                    if allowed:
-                        return piece, start, 0.0
-                start -= 1
-            return _NO_PIECE, end - 1, 0.0
-
-        return step
-
-    def _survives_merging(self, *adjacent: int) -> bool:
-        """Whether merging the characters of adjacent pieces, best pair first, gives them back."""
-        pieces = [self._pieces[piece] for piece in adjacent if piece != _NO_PIECE]
-        symbols = list("".join(pieces))
-        while len(symbols) > 1:
-            merged = [self._ids.get(left + right) for left, right in pairwise(symbols)]
-            scores = [-math.inf if piece is None else self._scores[piece] for piece in merged]
-            at = scores.index(max(scores))
-            if merged[at] is None:
-                break
-            symbols[at : at + 2] = [self._pieces[merged[at]]]
-        return symbols == pieces
+        def extend(path: list[_State], characters: str) -> None:
+            ending = path[-1][3]
+            for end, character in enumerate(characters, len(path)):
+                ending, pieces = advance(ending + character)
+                best = _NO_PIECE, end - 1, path[-1][2] + unknown, ending
+                for piece, length in reversed(pieces):
+                    if (score := path[-length][2] + scores[piece]) >= best[2]:
+                        best = piece, end - length, score, ending
+                path.append(best)
+
+        return extend
+
+    def _merge_extension(self) -> _Extension:
+        advance, history = self._lattice(), cache(self._merge_history)
+
+        @lru_cache(_REMEMBERED)
+        def stay_apart(left: int, right: int) -> bool:
+            """Replay the merges of two pieces side by side, and see that none joins them."""
+            if left == _NO_PIECE or not history(right):
+                return bool(history(right))
+            on_left, on_right = iter(history(left)), iter(history(right))
+            (left_score, _, last), (right_score, first, _) = next(on_left), next(on_right)
+            while (across := self._score(last + first)) <= left_score or across < right_score:
+                if left_score == right_score == -math.inf:
+                    return True
+                if left_score >= right_score:
+                    left_score, _, last = next(on_left)
+                else:
+                    right_score, first, _ = next(on_right)
+            return False
+
+        def extend(path: list[_State], characters: str) -> None:
+            ending = path[-1][3]
+            for end, character in enumerate(characters, len(path)):
+                ending, pieces = advance(ending + character)
+                for piece, length in pieces:
+                    if stay_apart(path[-length][0], piece):
+                        break
+                else:
+                    piece, length = _NO_PIECE, 1
+                path.append((piece, end - length, 0.0, ending))
+
+        return extend
+
+    def _merge_history(self, piece: int) -> list[tuple[float, str, str]]:
+        """How a piece forms from its characters, best and then leftmost pair first; else empty.
+
+        Each step has the score of the next merge, and the first and last symbol until then.
+        """
+        symbols, steps = list(self._pieces[piece]), []
+        while True:
+            scores = [self._score(left + right) for left, right in pairwise(symbols)]
+            best = max(scores, default=-math.inf)
+            steps.append((best, symbols[0], symbols[-1]))
+            if best == -math.inf:
+                return steps if len(symbols) == 1 else []
+            at = scores.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+    def _score(self, text: str) -> float:
+        return self._scores[self._ids[text]] if text in self._ids else -math.inf
 
 
 def _marked_words(texts: Iterable[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
