@@ -50,7 +50,8 @@ def feature_importance(jobs: DataFrame) -> DataFrame:
         return empty_frame(jobs.sparkSession, IMPORTANCE_REPORT)
     variety = training_rows(jobs).select(*FEATURES).distinct()
     counts = variety.agg(*(F.count_distinct(name).alias(name) for name in FEATURES)).first()
-    ranked = sorted(fit.model.importances().items(), key=lambda entry: (-entry[1], entry[0]))
+    shares = fit.model.importances(jobs.sparkSession)
+    ranked = sorted(shares.items(), key=lambda entry: (-entry[1], entry[0]))
     rows = [
         dict(zip(IMPORTANCE_REPORT, (name, counts[name], share, rank), strict=True))
         for rank, (name, share) in enumerate(ranked, start=1)

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Each landing runs the same plans again, and the default of 100 holds too few of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stage allocates one such block, and boosting runs thousands of tiny stages.
+    "spark.broadcast.blockSize": "512k",
     # Recording a Python call site for every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """The salary model: its trees, its accuracy on jobs it has not seen, and the stage around it."""
 
+from functools import partial
 from statistics import fmean, median
 
 import numpy as np
@@ -7,10 +8,11 @@ import pandas as pd
 import pytest
 
 from hirelake import schemas
+from hirelake.frames import concurrently
 from hirelake.model import training
 from hirelake.model.features import FEATURES, feature_table
-from hirelake.model.scoring import CellModel, RowModel, load_model, with_predicted_pay
-from hirelake.model.trees import BAGS, Boosting, boost
+from hirelake.model.scoring import load_model, with_predicted_pay
+from hirelake.model.training import Boosting
 from hirelake.plans.model_stage import check_salary_sources, run_model_stage
 from hirelake.queries import salaries
 from hirelake.sources.handoff import HandOff
@@ -30,48 +32,44 @@ def features(jobs):
     return table.assign(band_mean=table.groupby("seniority_band").label.transform("mean"))
 
 
-def row_by_row_tree(codes, residuals, depth, min_rows):
-    """Each row's leaf value in a tree that tries every split on the rows themselves."""
+@pytest.fixture(scope="module")
+def reports(spark, medium_folder):
+    """Cross-validation and backtest, side by side. The other queries then reuse these fits."""
+    queries = salaries.model_cv_confidence, salaries.model_vs_peer_backtest
+    return concurrently(spark, *(partial(query, spark, medium_folder) for query in queries))
 
-    def error(left):
-        return sum(residuals[side].var() * side.sum() for side in (left, ~left))
 
-    splits = [column <= cut for column in codes.T for cut in np.unique(column)]
-    splits = [left for left in splits if min_rows <= left.sum() <= len(left) - min_rows]
-    values = np.full(len(residuals), residuals.mean())
-    if depth and splits:
-        left = min(splits, key=error)
-        for side in (left, ~left):
-            values[side] = row_by_row_tree(codes[side], residuals[side], depth - 1, min_rows)
-    return values
+def planted_jobs(spark, pay):
+    """Jobs in which three features vary, with pay by band and number of skills."""
+    rows = [
+        (str(at), f"band {at % 2}", at // 2 % 2, f"sector {at % 7}", pay(at % 2, at // 2 % 2))
+        for at in range(280)
+    ]
+    columns = f"job_id seniority_band skills_count sector {PAY}"
+    return frame(spark, schemas.JOBS, columns, rows, salary_source="reported")
 
 
-def test_boosting_sums_equals_boosting_rows():
-    chance = np.random.default_rng(1)
-    codes = chance.integers(0, [3, 2, 4, 1, 2, 5, 2], (900, len(FEATURES)))
-    labels = 1_000 * codes[:, 0] * codes[:, 2] + 500 * codes[:, 5] + chance.normal(9_000, 800, 900)
-    rows = pd.DataFrame(codes, columns=FEATURES).astype(dict.fromkeys(FEATURES[:5], str))
-    bagged = rows.assign(bag=chance.integers(0, BAGS, 900), jobs=1, pay=labels)
-    by_bag = bagged.groupby([*FEATURES, "bag"]).sum().unstack()
-    sums = by_bag.set_axis([f"{bag}_{name}" for name, bag in by_bag], axis=1).reset_index()
+def predictions(jobs, model):
+    return by_key(with_predicted_pay(jobs, model), "job_id", "predicted_pay")
 
-    wanted = np.full(900, labels.mean())
-    for _ in range(12):
-        wanted += 0.05 * row_by_row_tree(codes, labels - wanted, depth=4, min_rows=5)
-    assert boost(sums, Boosting(trees=12, row_share=1)).predict(rows) == pytest.approx(wanted)
 
+def test_a_later_tree_closes_the_share_of_the_gap_that_the_learning_rate_says(spark):
+    jobs = planted_jobs(spark, lambda band, skills: 10_000 + 20_000 * band + 4_000 * skills)
+    model = training.train(jobs, settings=Boosting(trees=2, depth=1, row_share=1)).model
+    assert set(predictions(jobs, model).values()) == {11_900, 12_100, 31_900, 32_100}
+    first, second = 10_000**2, 2_000**2 - 1_900**2
+    assert model.importances(spark)["skills_count"] == pytest.approx(second / (first + second))
 
-def test_the_fitted_model_beats_band_means(spark, medium_folder, features):
-    scores = by_key(salaries.fit_salary_model(spark, medium_folder), "job_id", "predicted_pay")
-    scored = features.assign(predicted=pd.Series(scores))
-    assert scored.predicted.between(2_000, 200_000).all() and (scored.predicted % 1 == 0).all()
-    assert scored.groupby(list(FEATURES)).predicted.nunique().max() == 1
-    errors = scored[["predicted", "band_mean"]].sub(scored.label, axis=0).pow(2).mean()
-    assert errors.predicted < errors.band_mean
 
+def test_importances_tell_a_planted_cause_from_noise(spark):
+    noise = np.random.default_rng(0).normal
+    jobs = planted_jobs(spark, lambda band, _: 10_000 + 8_000 * band + noise(0, 500))
+    shares = training.train(jobs, settings=Boosting(trees=12)).model.importances(spark)
+    assert shares["seniority_band"] > 0.98 and 0 < shares["sector"] < 0.02 and not shares["emirate"]
 
-def test_cross_validation_beats_band_means(spark, medium_folder, features):
-    folds = salaries.model_cv_confidence(spark, medium_folder).toArrow().to_pandas()
+
+def test_cross_validation_beats_band_means(reports, features):
+    folds = reports[0].toArrow().to_pandas()
     assert folds.fold.tolist() == [1, 2, 3, 4, 5]
     assert folds.fold_rows.sum() == features.is_training.sum() == folds.training_rows[0]
     assert folds.fold_rows.max() - folds.fold_rows.min() <= 5
@@ -79,32 +77,26 @@ def test_cross_validation_beats_band_means(spark, medium_folder, features):
     assert folds.cv_mae[0] < (features.label - features.band_mean).abs().mean()
 
 
+def test_the_fitted_model_beats_band_means(spark, medium_folder, features):
+    scores = by_key(salaries.fit_salary_model(spark, medium_folder), "job_id", "predicted_pay")
+    scored = features.assign(predicted=pd.Series(scores))
+    assert scored.predicted.between(2_000, 200_000).all() and (scored.predicted % 1 == 0).all()
+    assert scored.groupby(list(FEATURES)).predicted.nunique().max() == 1
+    errors = scored[["predicted", "band_mean"]].sub(scored.label, axis=0).pow(2).mean()
+    assert errors.predicted < errors.band_mean
+
+
 @pytest.mark.parametrize(("error", "confidence"), [(0, 90), (8_000, 86.4), (100_000, 50)])
 def test_confidence_falls_with_the_error(error, confidence):
     assert training.confidence_from_error(error) == confidence
 
 
-def test_training_does_not_depend_on_partitioning(jobs):
-    settings = Boosting(trees=20)
-    assert training.train(jobs, True, settings).model == (
-        training.train(jobs.repartition(7), False, settings).model
-    )
-
-
-def test_mllib_takes_over_from_too_many_combinations(spark, jobs, features, tmp_path, monkeypatch):
-    settings, errors = Boosting(trees=12, learning_rate=0.3), {}
-    for kind, limit in ((CellModel, training.MAX_CELLS), (RowModel, 0)):
-        monkeypatch.setattr(training, "MAX_CELLS", limit)
-        model = training.train(jobs, settings=settings).model
-        assert isinstance(model, kind) and sum(model.importances().values()) == pytest.approx(1)
-        model.save(spark, str(tmp_path))
-        scores, again = (
-            by_key(with_predicted_pay(jobs, one), "job_id", "predicted_pay")
-            for one in (model, load_model(spark, str(tmp_path)))
-        )
-        assert scores == again
-        errors[kind] = (pd.Series(scores) - features.label).abs().mean()
-    assert errors[CellModel] == pytest.approx(errors[RowModel], rel=0.1)
+def test_partitioning_and_reloading_change_no_prediction(spark, jobs, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "_models_of", lambda *_: {})
+    settings = Boosting(trees=12)
+    model = training.train(jobs, settings=settings).model
+    training.train(jobs.repartition(7), settings=settings).model.save(spark, str(tmp_path))
+    assert predictions(jobs, model) == predictions(jobs, load_model(spark, str(tmp_path)))
 
 
 def test_seniority_drives_pay_most(spark, medium_folder, features):
@@ -115,7 +107,7 @@ def test_seniority_drives_pay_most(spark, medium_folder, features):
     assert {row["feature"]: row["distinct_values"] for row in ranked} == variety
 
 
-def test_the_backtest_knows_only_the_past(spark, medium_folder):
+def test_the_backtest_knows_only_the_past(reports, medium_folder):
     evidence = filter(is_evidence, table_rows(medium_folder, "jobs"))
     cutoff = utc("2026-03-22")
     split = grouped(evidence, lambda job: bool(job["posted_at"] and job["posted_at"] >= cutoff))
@@ -127,7 +119,7 @@ def test_the_backtest_knows_only_the_past(spark, medium_folder):
                 return level, round(median(peer[PAY] for peer in groups[group]))
         return None, None
 
-    rows = rows_of(salaries.model_vs_peer_backtest(spark, medium_folder))
+    rows = rows_of(reports[1])
     found = {row["job_id"]: (row["peer_level"], row["peer_pay"]) for row in rows}
     assert found == {job["job_id"]: narrowest(job) for job in split[True]}
     overall = median(job[PAY] for job in split[False])
@@ -191,7 +183,7 @@ def handed_over(spark, tmp_path, reported):
 )
 def test_guards_of_the_model_stage(spark, tmp_path, reported, override, gap, guess):
     handoff = handed_over(spark, tmp_path, reported)
-    outcome = run_model_stage(handoff, override)
+    outcome = run_model_stage(handoff, override, Boosting(trees=3))
     pay = by_key(handoff.clean_jobs(), "job_id", PAY)
     assert (pay["gap"], pay["guess"]) == (gap, guess)
     assert outcome.applied == (9_000 in (gap, guess)) == (tmp_path / "salary_model").exists()
