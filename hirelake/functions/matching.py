@@ -1,24 +1,14 @@
 """Rules and small mappings as column expressions.
 
-Short texts such as titles and names are tested rule by rule in the JVM. Descriptions run to
-tens of thousands of characters, and searching them once per rule would dominate the whole
-transform, so they are scanned once for all rules by an Aho-Corasick automaton.
-
 Hundreds of rules make hundreds of branches. They are put together as SQL text, which takes one
 call into the JVM instead of a dozen per rule.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from operator import itemgetter
-from typing import Any
 
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
 
 from hirelake.functions import ColumnOrName
 from hirelake.rules import Rule
@@ -58,7 +48,7 @@ def has_regex(text: str, rule: Rule) -> str:
 def first_match(
     text: str, rules: Sequence[Rule], test: Test = has_fragment, field: str = "label"
 ) -> Column:
-    """A field of the first rule that matches a short text, or null. Later rules are not tried.
+    """A field of the first rule that matches a text, or null. Later rules are not tried.
 
     ``text`` names a column that is lower-cased already; an expression would be evaluated again
     for every rule.
@@ -68,55 +58,15 @@ def first_match(
 
 
 def every_match(text: str, rules: Sequence[Rule], test: Test = has_fragment) -> Column:
-    """The places, from 0, of all rules that match a short text."""
+    """The places, from 0, of all rules that match a text."""
     places = ", ".join(f"if({test(text, rule)}, {at}, NULL)" for at, rule in enumerate(rules))
     return F.expr(f"array_compact(CAST(array({places}) AS array<int>))")
 
 
-def places_in(parts: Sequence[str], rules: Sequence[Rule]) -> Column:
-    """The places, from 0, of all rules whose fragment occurs in a long text."""
-    return _scan(parts, rules, sorted, ArrayType(IntegerType()))
-
-
-def first_label_in(parts: Sequence[str], rules: Sequence[Rule]) -> Column:
-    """The label of the first rule whose fragment occurs in a long text, or null."""
-    labels = [rule.label for rule in rules]
-    return _scan(parts, rules, lambda found: labels[min(found)] if found else None, StringType())
-
-
-def all_labels_in(parts: Sequence[str], rules: Sequence[Rule]) -> Column:
-    """The sorted, distinct labels of all rules whose fragment occurs in a long text."""
-    labels = [rule.label for rule in rules]
-    result = ArrayType(StringType())
-    return _scan(parts, rules, lambda found: sorted({labels[at] for at in found}), result)
-
-
-def _scan(
-    parts: Sequence[str],
-    rules: Sequence[Rule],
-    conclude: Callable[[set[int]], Any],
-    result: DataType,
-) -> Column:
-    """Conclude from the places of the rules found, whose matches may overlap.
-
-    The text is that of the columns ``parts``, null as empty, joined by spaces and lower-cased.
-    """
-    places = defaultdict(tuple)
-    for place, rule in enumerate(rules):
-        places[rule.pattern] += (place,)
-    everywhere = set(places.pop("", ()))
-    arrow_type = to_arrow_type(result)
-
-    @F.arrow_udf(result)
-    def scan(*columns: pa.Array) -> pa.Array:
-        automaton = ahocorasick.Automaton()
-        for fragment, own_places in places.items():
-            automaton.add_word(fragment, own_places)
-        automaton.make_automaton()
-        rows = zip(*(column.fill_null("").to_pylist() for column in columns), strict=True)
-        hits = (automaton.iter(" ".join(row).lower()) if places else () for row in rows)
-        found = (everywhere.union(*set(map(itemgetter(1), hit))) for hit in hits)
-        return pa.array(map(conclude, found), arrow_type)
-
-    # Otherwise a later filter or explode is given its own copy of the call, and scans twice.
-    return scan.asNondeterministic()(*parts)
+def every_label(text: str, rules: Sequence[Rule]) -> Column:
+    """The sorted, distinct labels of all rules whose fragment occurs in a text."""
+    tests = defaultdict(list)
+    for rule in rules:
+        tests[rule.label].append(has_fragment(text, rule))
+    labels = (f"if({' OR '.join(tests[one])}, {literal(one)}, NULL)" for one in sorted(tests))
+    return F.expr(f"array_compact(CAST(array({', '.join(labels)}) AS array<string>))")

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import pay
 from hirelake.functions.dates import elapsed_days, parse_instant
-from hirelake.functions.matching import (
-    all_labels_in,
-    first_label_in,
-    first_match,
-    has_regex,
-    look_up,
-)
+from hirelake.functions.matching import every_label, first_match, has_regex, look_up
 from hirelake.functions.numbers import parse_number
 from hirelake.functions.text import or_empty, title_case
 from hirelake.rules import RuleBook
@@ -35,9 +29,6 @@ EMIRATE_EVIDENCE = {
     "description_freezone": ("_description", "free_zone"),
 }
 
-# What sector rules search. The space between the two stays even without a description.
-SECTOR_TEXT = ("title", "description")
-
 # Feeds do not state the pay period. More dirhams than this are taken to be a year's pay.
 YEARLY_ABOVE = 50_000
 # Monthly pay outside this range is taken to be a mistake, and counts as not stated.
@@ -99,19 +90,31 @@ def with_seniority(postings: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
+def sector_text() -> Column:
+    """What sector rules search. The space after the title stays even without a description."""
+    return F.lower(F.concat_ws(" ", or_empty("title"), or_empty("description")))
+
+
 def with_sector(postings: DataFrame, rules: RuleBook) -> DataFrame:
     """Add ``sector``, by the first rule found in the title or the whole description."""
-    return postings.withColumn("sector", _sector(rules))
+    sector = F.coalesce(first_match("_text", rules["sector"]), F.lit(DEFAULT_SECTOR))
+    return postings.withColumn("_text", sector_text()).withColumn("sector", sector).drop("_text")
 
 
 def with_skills(postings: DataFrame, rules: RuleBook) -> DataFrame:
     """Add the sorted ``skills`` that the whole description mentions, and ``skills_count``."""
-    return _count_skills(postings.withColumn("skills", _skills(rules)))
+    return (
+        postings.withColumn("_text", F.lower(or_empty("description")))
+        .withColumn("skills", every_label("_text", rules["skill"]))
+        .withColumn("skills_count", F.size("skills"))
+        .drop("_text")
+    )
 
 
-def with_sector_and_skills(postings: DataFrame, rules: RuleBook) -> DataFrame:
-    """Both of the above in one step, which hands each description to the scanner only once."""
-    return _count_skills(postings.withColumns({"sector": _sector(rules), "skills": _skills(rules)}))
+def digest_description(postings: DataFrame, rules: RuleBook) -> DataFrame:
+    """Add emirate, sector and skills, and drop the description, which is most of the bytes."""
+    placed = with_emirate(postings, rules)
+    return with_skills(with_sector(placed, rules), rules).drop("description")
 
 
 def with_reported_pay(postings: DataFrame, rates: Rates) -> DataFrame:
@@ -159,15 +162,3 @@ def with_completeness(postings: DataFrame) -> DataFrame:
     }
     score = F.rint(sum(points.values()) * 100 / len(points))
     return postings.withColumn("completeness_score", score.cast("int"))
-
-
-def _sector(rules: RuleBook) -> Column:
-    return F.coalesce(first_label_in(SECTOR_TEXT, rules["sector"]), F.lit(DEFAULT_SECTOR))
-
-
-def _skills(rules: RuleBook) -> Column:
-    return all_labels_in(["description"], rules["skill"])
-
-
-def _count_skills(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("skills_count", F.size("skills"))

@@ -151,19 +151,18 @@ def transform_cold_start(spark: SparkSession, folder: str) -> DataFrame:
 def feed_to_top_skills(spark: SparkSession, folder: str) -> DataFrame:
     """Straight from the feeds: which skills are most in demand, where, and are they rising?"""
     tables = TableFolder(spark, folder)
-    feeds, rules = tables.feeds(), tables.rules()
+    rules = tables.rules()
     tags = (
-        conform(feeds)
+        conform(tables.feeds(spread=True))
         .drop("landed_at", "company", "employment_type", "remote", "apply_link")
+        .transform(classify.digest_description, rules)
         .transform(dedup.first_per_id)
-        .transform(classify.with_emirate, rules)
-        .transform(classify.with_sector_and_skills, rules)
         .transform(classify.with_seniority, rules)
         .transform(classify.with_reported_pay, tables.rates())
         .transform(classify.with_posted_at)
         .withColumn("skill", F.explode("skills"))
     )
-    return skills.top_skills(tags, latest_landing(feeds))
+    return skills.top_skills(tags, latest_landing(tables.feeds()))
 
 
 def rule_hit_audit(spark: SparkSession, folder: str) -> DataFrame:

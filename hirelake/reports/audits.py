@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from hirelake.frames import local_frame
 from hirelake.functions import pay
-from hirelake.functions.matching import every_match, has_regex, places_in
+from hirelake.functions.matching import every_match, has_regex
 from hirelake.functions.pay import PAY
 from hirelake.functions.text import is_blank
 from hirelake.operators.baskets import skill_baskets
-from hirelake.operators.classify import SECTOR_TEXT, with_reported_pay, with_standard_title
+from hirelake.operators.classify import sector_text, with_reported_pay, with_standard_title
 from hirelake.operators.employers import company_key, with_profiles
 from hirelake.operators.imputation import reported_pay
 from hirelake.rules import RuleBook
@@ -25,10 +25,10 @@ def rule_hits(postings: DataFrame, rules: RuleBook) -> DataFrame:
     matches = {
         "title": every_match("_title", rules["title"], has_regex),
         "seniority": every_match("_title", rules["seniority"], has_regex),
-        "sector": places_in(SECTOR_TEXT, rules["sector"]),
+        "sector": every_match("_text", rules["sector"]),
     }
     counts = (
-        postings.withColumn("_title", F.lower("title"))
+        postings.withColumns({"_title": F.lower("title"), "_text": sector_text()})
         .select(*(places.alias(name) for name, places in matches.items()))
         .unpivot([], None, "rule_set", "places")
         .select("rule_set", F.posexplode("places").alias("beaten_by", "place"))
