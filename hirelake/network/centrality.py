@@ -4,34 +4,18 @@ A walker at a skill without neighbours always jumps. That only scales all ranks
 iteration ignores it and the ranks are normalised once at the end.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.frames import local_frame
 from hirelake.network.graph import SkillGraph
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, release
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
 
 
 def centrality(graph: SkillGraph, damping: float = DAMPING) -> DataFrame:
-    """The nodes with their ``centrality``, which sums to 1."""
-    matrix = graph.as_matrix()
-    if matrix is None:
-        return graph.nodes.join(_iterate(graph, damping), "skill")
-    skills, weights = matrix
-    steps = weights / np.maximum(weights.sum(axis=0), 1)
-    ranks = np.linalg.solve(np.eye(len(skills)) - damping * steps, np.ones(len(skills)))
-    shares = zip(skills, ranks / ranks.sum(), strict=True)
-    rows = [{"skill": skill, "centrality": share} for skill, share in shares]
-    schema = {"skill": "string", "centrality": "double"}
-    return graph.nodes.join(local_frame(graph.nodes.sparkSession, rows, schema), "skill")
-
-
-def _iterate(graph: SkillGraph, damping: float) -> DataFrame:
-    """Power iteration as joins, with the ranks written out after every step."""
+    """The nodes with their ``centrality``, which sums to 1, by power iteration."""
     start = F.when(F.col("strength") > 0, 1.0).otherwise(1 - damping)
     ranks = materialize(graph.nodes.select("skill", "strength", start.alias("rank")))
     while True:
@@ -41,11 +25,13 @@ def _iterate(graph: SkillGraph, damping: float) -> DataFrame:
             .agg(F.expr("sum(rank * weight / strength) AS inflow"))
         )
         rank = F.zeroifnull("inflow") * damping + (1 - damping)
-        ranks = materialize(
+        earlier, ranks = ranks, materialize(
             ranks.join(inflow, "skill", "left")
             .withColumns({"change": F.abs(rank - F.col("rank")), "rank": rank})
             .drop("inflow")
         )
+        release(earlier)
         change, total = ranks.agg(F.sum("change"), F.sum("rank")).first()
-        if change <= TOLERANCE * total:
-            return ranks.select("skill", (F.col("rank") / total).alias("centrality"))
+        if total is None or change <= TOLERANCE * total:
+            shares = ranks.select("skill", (F.col("rank") / total).alias("centrality"))
+            return graph.nodes.join(shares, "skill")

@@ -8,28 +8,19 @@ most, in turns, until nothing gains. Moving a unit of strength ``s`` raises modu
 where ``T`` is the strength of all skills, and home is counted without the unit.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.frames import local_frame
 from hirelake.network.graph import SkillGraph
 from hirelake.operators.keyed import attach, one_per_key
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, release
 
 MIN_GAIN = 1e-9
 
 
 def communities(graph: SkillGraph) -> DataFrame:
     """Each skill with its strength, its ``community``, named by its lowest skill, and its size."""
-    matrix = graph.as_matrix()
-    if matrix is None:
-        homes = _divide_table(graph)
-    else:
-        skills, weights = matrix
-        found = zip(skills, _divide_matrix(weights), strict=True)
-        rows = [{"skill": skill, "home": home} for skill, home in found]
-        homes = local_frame(graph.nodes.sparkSession, rows, {"skill": "string", "home": "bigint"})
+    homes = _divide(graph)
     names = homes.groupBy("home").agg(
         F.min("skill").alias("community"), F.count("*").alias("community_size")
     )
@@ -38,43 +29,12 @@ def communities(graph: SkillGraph) -> DataFrame:
 
 
 def _gain(new_ties, old_ties, strength, target_strength, home_strength, total):
-    """The formula above, for numbers, arrays or columns; ``home_strength`` includes the unit."""
+    """The formula above; ``home_strength`` includes the unit."""
     crowding = strength / total * (target_strength - home_strength + strength)
     return 2 / total * (new_ties - old_ties - crowding)
 
 
-def _divide_matrix(weights: np.ndarray) -> np.ndarray:
-    homes = np.arange(len(weights))
-    while weights.any():
-        homes = np.unique(_settle(weights, homes), return_inverse=True)[1]
-        membership = np.eye(homes.max() + 1)[homes]
-        alone = np.arange(homes.max() + 1)
-        merged = _settle(membership.T @ weights @ membership, alone)
-        if len(np.unique(merged)) == len(alone):
-            break
-        homes = merged[homes]
-    return homes
-
-
-def _settle(weights: np.ndarray, homes: np.ndarray) -> np.ndarray:
-    """Move one unit at a time until none gains. An unused label stands for a new community."""
-    homes, strengths, count = homes.copy(), weights.sum(axis=1), len(weights)
-    moved = True
-    while moved:
-        moved = False
-        for unit, strength in enumerate(strengths):
-            home = homes[unit]
-            ties = np.bincount(homes, weights[unit], count)
-            sizes = np.bincount(homes, strengths, count)
-            at_home = ties[home] - weights[unit, unit]
-            gains = _gain(ties, at_home, strength, sizes, sizes[home], sizes.sum())
-            gains[home] = 0
-            if gains.max() > MIN_GAIN:
-                homes[unit], moved = gains.argmax(), True
-    return homes
-
-
-def _divide_table(graph: SkillGraph) -> DataFrame:
+def _divide(graph: SkillGraph) -> DataFrame:
     members = materialize(graph.nodes.select("skill", "strength", F.md5("skill").alias("home")))
     total = members.agg(F.sum("strength")).first()[0]
     while total:
@@ -83,10 +43,13 @@ def _divide_table(graph: SkillGraph) -> DataFrame:
             moves = materialize(_best_moves(graph.edges, units, total))
             if not moves.isEmpty():
                 break
+            release(moves)
         else:
             break
         moved = units.join(_compatible(moves, total), "unit", "left")
-        members = materialize(moved.selectExpr("skill", "strength", "nvl(target, home) AS home"))
+        settled = materialize(moved.selectExpr("skill", "strength", "nvl(target, home) AS home"))
+        release(members, moves)
+        members = settled
     return members.select("skill", "home")
 
 

@@ -1,21 +1,17 @@
 """The skill network. The weight between two skills is the number of jobs that have both.
 
 Building it is the only step that grows with the tags. The network itself is as large as the
-skill vocabulary, so it normally fits a small matrix; a larger one is worked on as a table.
+skill vocabulary.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.baskets import pair_up, skill_baskets
 from hirelake.sources.scratch import materialize
 
-# The most skills that are held as a matrix, which then takes 8 MB.
-MATRIX_SKILLS = 1_000
-
 
 @dataclass(frozen=True)
 class SkillGraph:
@@ -38,14 +34,3 @@ class SkillGraph:
             F.expr("sum(if(skill != neighbour, weight, 0)) AS strength"),
         )
         return cls(nodes, both_ways.where("skill != neighbour"))
-
-    def as_matrix(self) -> tuple[list[str], np.ndarray] | None:
-        """The sorted skills and their weights, or ``None`` if there are too many skills."""
-        found = self.nodes.select("skill").take(MATRIX_SKILLS + 1)
-        if len(found) > MATRIX_SKILLS:
-            return None
-        place = {skill: at for at, (skill,) in enumerate(sorted(found))}
-        weights = np.zeros((len(place), len(place)))
-        for skill, neighbour, weight in self.edges.where("skill < neighbour").collect():
-            weights[place[skill], place[neighbour]] = weight
-        return list(place), weights + weights.T

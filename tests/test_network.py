@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from hirelake import schemas
-from hirelake.network import graph
 from hirelake.network.centrality import centrality
 from hirelake.network.communities import communities
 from hirelake.network.graph import SkillGraph
@@ -70,8 +69,7 @@ def test_communities(spark, folder):
     assert_is_local_optimum(market.skill_communities(spark, folder), tags)
 
 
-def test_a_network_too_large_for_a_matrix_is_worked_on_as_a_table(spark, monkeypatch):
-    monkeypatch.setattr(graph, "MATRIX_SKILLS", 0)
+def test_a_network_in_several_parts(spark):
     jobs = ["abc", "abcd", "bcd", "de", "efg", "efgh", "fh", "ij", "z"]
     rows = [(job, skill) for job in jobs for skill in job]
     tags = frame(spark, schemas.SKILL_TAGS, "job_id skill", rows)
