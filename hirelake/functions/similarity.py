@@ -5,8 +5,7 @@ both lengths. Equivalently, it is the percentage of characters that need not be
 the texts equal. It is not the Levenshtein ratio, which charges less for a substitution.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -30,28 +29,6 @@ def similarity(first: ColumnOrName, second: ColumnOrName) -> Column:
     return score.asNondeterministic()(first, second)
 
 
-def most_similar(
-    group: ColumnOrName, text: ColumnOrName, options: Sequence[tuple[str, str]], threshold: float
-) -> Column:
-    """The ``place`` and ``score`` of the best among a short list of ``(group, text)`` options.
-
-    Only those of the row's group that reach the threshold count, and of equal ones the first.
-    """
-
-    @F.arrow_udf("struct<place: int, score: double>")
-    def choose(groups: pa.Array, texts: pa.Array) -> pa.Array:
-        rows = list(zip(groups.to_pylist(), texts.to_pylist(), strict=True))
-        pairs = _sharing_enough_letters(rows, options, threshold)
-        found = scores([rows[row][1] for row, _ in pairs], [options[at][1] for _, at in pairs])
-        best = [None] * len(rows)
-        for (row, place), score in zip(pairs, found.tolist(), strict=True):
-            if score >= threshold and (best[row] is None or score > best[row][1]):
-                best[row] = (place, score)
-        return pa.array(best, pa.struct({"place": pa.int32(), "score": pa.float64()}))
-
-    return choose.asNondeterministic()(group, text)
-
-
 def letter_tally(text: ColumnOrName) -> Column:
     """Bit sets of the characters, modulo 64, that occur at least once, twice and three times.
 
@@ -73,6 +50,13 @@ def letter_tally(text: ColumnOrName) -> Column:
     return F.aggregate(bits, F.expr("struct(0L AS once, 0L AS twice, 0L AS thrice)"), count)
 
 
+def may_reach(threshold: float) -> str:
+    """SQL: whether the ``size`` and tally layers of two texts ``a`` and ``b`` allow this score."""
+    letters_apart = " + ".join(f"bit_count(a.{layer} ^ b.{layer})" for layer in TALLY_LAYERS)
+    apart = f"greatest(abs(a.size - b.size), {letters_apart})"
+    return f"100 * {apart} <= {100 - threshold}D * (a.size + b.size)"
+
+
 def scores(firsts: list[str], seconds: list[str]) -> np.ndarray:
     """The score of each pair, by the bit-vector recurrence of Hyyrö (2004).
 
@@ -111,25 +95,3 @@ def _common_length(first: str, second: str) -> int:
         matches = unmatched & places[character]
         unmatched = (unmatched + matches) | (unmatched - matches)
     return (~unmatched).bit_count()
-
-
-def _sharing_enough_letters(
-    rows: Sequence[tuple[str, str]], options: Sequence[tuple[str, str]], threshold: float
-) -> list[tuple[int, int]]:
-    """The places of rows and options, of one group, that would qualify if order did not count."""
-    bits: dict[tuple[str, int], int] = {}
-
-    def letters(text: str) -> int:
-        numbered = ((one, nth) for one, count in Counter(text).items() for nth in range(count))
-        return sum(bits.setdefault(one, 1 << len(bits)) for one in numbered)
-
-    offered = defaultdict(list)
-    for place, (group, text) in enumerate(options):
-        offered[group].append((place, letters(text), len(text)))
-    pairs = []
-    for row, (group, text) in enumerate(rows):
-        own_letters, own_size = letters(text), len(text)
-        for place, other_letters, size in offered[group] if text else ():
-            if 200 * (own_letters & other_letters).bit_count() >= threshold * (own_size + size):
-                pairs.append((row, place))
-    return pairs

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.frames import spread_out
-from hirelake.functions.similarity import TALLY_LAYERS, letter_tally
+from hirelake.functions.similarity import letter_tally, may_reach
 from hirelake.operators.keyed import attach
 from hirelake.sources.scratch import materialize
 
@@ -26,9 +26,13 @@ def measure(texts: DataFrame) -> DataFrame:
 
     Each ``_text`` is on a ``side``, and ``seeks`` partners on one, within its ``_block``.
     """
-    tallied = texts.where("_text != ''").withColumn("tally", letter_tally("_text"))
-    measures = ("tally.*", "length(_text) AS size", "xxhash64(_block, side, _text) AS id")
-    return materialize(tallied.selectExpr(*texts.columns, *measures))
+    return materialize(tallied(texts).withColumn("id", F.xxhash64("_block", "side", "_text")))
+
+
+def tallied(texts: DataFrame) -> DataFrame:
+    """The rows whose ``_text`` is not empty, with its ``size`` and the layers of its tally."""
+    counted = texts.where("_text != ''").withColumn("tally", letter_tally("_text"))
+    return counted.selectExpr(*texts.columns, "tally.*", "length(_text) AS size")
 
 
 def all_candidates(texts: DataFrame, threshold: float) -> DataFrame:
@@ -40,10 +44,9 @@ def all_candidates(texts: DataFrame, threshold: float) -> DataFrame:
         texts = texts.withColumn("family", F.col("id"))
     width = _width(threshold)
     allowed = f"{100 - threshold}D * (a.size + b.size)"
-    letters_apart = " + ".join(f"bit_count(a.{layer} ^ b.{layer})" for layer in TALLY_LAYERS)
     conditions = [
         "a.piece = b.piece AND a.salt = b.salt",
-        f"100 * ({letters_apart}) <= {allowed}",
+        may_reach(threshold),
         "a.family != b.family AND (a.size > b.size OR (a.size = b.size AND a.id < b.id))",
     ]
     # At 50 or less even single letters are too few pieces, and any shared one has to do.

@@ -6,18 +6,17 @@ distinct texts take part. ``hirelake.operators.pieces`` proposes the pairs that
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.frames import local_frame
-from hirelake.functions.similarity import most_similar, similarity
+from hirelake.functions.similarity import may_reach, similarity
 from hirelake.functions.text import sort_tokens
 from hirelake.operators import pieces
 from hirelake.operators.components import with_components
 from hirelake.operators.keyed import attach, one_per_key
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, release
 
-# Up to so many candidates are sent to every task instead of being joined.
+# Up to so many candidates are broadcast instead of being joined by their pieces.
 SHORT_LIST = 1_000
 
 _TEXT = ["_block", "_text"]
@@ -44,11 +43,10 @@ def best_matches(
         sort_tokens(candidate_text).alias("_text"),
         F.struct("*").alias("match"),
     )
-    listed = offered.take(SHORT_LIST + 1)
-    if len(listed) > SHORT_LIST:
-        return _match_by_join(asking, offered, f"match.{tie_break}", threshold).drop(*_TEXT)
-    listed.sort(key=lambda option: option.match[tie_break])
-    return _match_in_tasks(asking, listed, dict(offered.dtypes)["match"], threshold).drop(*_TEXT)
+    is_short = offered.limit(SHORT_LIST + 1).count() <= SHORT_LIST
+    search = _match_short_list if is_short else _match_by_pieces
+    found = search(asking.select(*_TEXT).distinct(), offered, f"match.{tie_break}", threshold)
+    return attach(asking, found, _TEXT).drop(*_TEXT)
 
 
 def with_similar_groups(rows: DataFrame, text: str, threshold: float) -> DataFrame:
@@ -66,26 +64,29 @@ def with_similar_groups(rows: DataFrame, text: str, threshold: float) -> DataFra
     families = gathered.withColumn("family", F.xxhash64("component"))
     crossing = pieces.all_candidates(families, threshold)
     links = first_links.union(_scored(crossing, texts, threshold)).select("first", "second")
-    return with_components(keyed, "_text", links).drop("_text")
+    grouped = with_components(keyed, "_text", links)
+    release(texts, first_links)
+    return grouped.drop("_text")
 
 
-def _match_in_tasks(
-    asking: DataFrame, listed: list[Row], match_type: str, threshold: float
+def _match_short_list(
+    asked: DataFrame, offered: DataFrame, order: str, threshold: float
 ) -> DataFrame:
-    best = most_similar(*_TEXT, [option[:2] for option in listed], threshold)
-    options = [{"_place": at, "match": one.match.asDict(True)} for at, one in enumerate(listed)]
-    by_place = local_frame(asking.sparkSession, options, {"_place": "int", "match": match_type})
-    chosen = asking.withColumn("_best", best)
-    matched = chosen.join(F.broadcast(by_place), F.expr("_best.place <=> _place"), "left")
-    return matched.withColumn("score", F.col("_best.score")).drop("_best", "_place")
+    """Lengths and letters rule out nearly all pairs inside the join, so few are scored."""
+    plausible = F.expr(f"a._block = b._block AND {may_reach(threshold)}")
+    listed = F.broadcast(pieces.tallied(offered).alias("b"))
+    pairs = pieces.tallied(asked).alias("a").join(listed, plausible)
+    score = similarity("a._text", "b._text").alias("score")
+    scored = pairs.select("a._block", "a._text", "match", score)
+    return _best(scored.where(F.col("score") >= threshold), order)
 
 
-def _match_by_join(
-    asking: DataFrame, offered: DataFrame, order: str, threshold: float
+def _match_by_pieces(
+    asked: DataFrame, offered: DataFrame, order: str, threshold: float
 ) -> DataFrame:
     """An equal text cannot be beaten, so only texts without one are searched for."""
     offered = materialize(one_per_key(offered.where("_text != ''"), _TEXT, order))
-    seekers = asking.select(*_TEXT).distinct().join(offered, _TEXT, "left_anti")
+    seekers = asked.join(offered, _TEXT, "left_anti")
     sought = attach(offered, seekers.select("_block").distinct(), ["_block"], "left_semi")
     texts = pieces.measure(
         seekers.selectExpr(*_TEXT, "0 AS side", "1 AS seeks").unionByName(
@@ -93,13 +94,15 @@ def _match_by_join(
         )
     )
     pairs = _scored(pieces.all_candidates(texts, threshold), texts, threshold)
-    similar = (
-        attach(pairs.withColumnRenamed("second", "_text"), offered, _TEXT, "inner")
-        .groupBy("_block", F.col("first").alias("_text"))
-        .agg(F.expr(f"min_by(match, (-score, {order})) AS match"), F.max("score").alias("score"))
+    matched = attach(pairs.withColumnRenamed("second", "_text"), offered, _TEXT, "inner")
+    similar = _best(matched.withColumn("_text", F.col("first")), order)
+    return offered.withColumn("score", F.lit(100.0)).unionByName(similar)
+
+
+def _best(scored: DataFrame, order: str) -> DataFrame:
+    return scored.groupBy(*_TEXT).agg(
+        F.expr(f"min_by(match, (-score, {order})) AS match"), F.max("score").alias("score")
     )
-    equal = offered.withColumn("score", F.lit(100.0))
-    return attach(asking, equal.unionByName(similar), _TEXT)
 
 
 def _scored(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
