@@ -12,6 +12,7 @@ from hirelake.functions.numbers import finite, parse_number
 from hirelake.functions.text import is_blank, or_empty
 from hirelake.operators.dedup import CONTENT, content_hash
 from hirelake.operators.keyed import one_per_key
+from hirelake.schemas import MissingColumnsError
 
 REQUIRED_COLUMNS = (
     "job_id",
@@ -40,23 +41,18 @@ CHECKS = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """A batch lacks columns without which it cannot be loaded."""
-
-
 def validate(lines: DataFrame, unique_ids: bool = False) -> DataFrame:
     """The rows to stage: the last line of each id, typed, with ``dq_status`` and ``dq_notes``.
 
     Lines with a blank id are dropped. Unreadable numbers become 0, unreadable times null and
-    null flags false. Without a ``line_no``, lines count in the order of their files. Lines from
-    a source that guarantees ``unique_ids`` need no shuffle.
+    null flags false. The last line is that with the highest ``line_no``. Lines from a source that
+    guarantees ``unique_ids`` need no number and no shuffle.
     """
-    if absent := [name for name in REQUIRED_COLUMNS if name not in lines.columns]:
+    required = REQUIRED_COLUMNS if unique_ids else (*REQUIRED_COLUMNS, "line_no")
+    if absent := [name for name in required if name not in lines.columns]:
         raise MissingColumnsError(f"the batch lacks the required columns {', '.join(absent)}")
     kept = lines.where(~is_blank("job_id"))
     if not unique_ids:
-        if "line_no" not in lines.columns:
-            kept = kept.withColumn("line_no", F.monotonically_increasing_id())
         kept = one_per_key(kept, ["run_id", "job_id"], "line_no", last=True)
     stamps = {
         "dq_status": F.when(pay.is_outlier(), "warning").otherwise("valid"),

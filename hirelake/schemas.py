@@ -152,10 +152,11 @@ SKILL_TAGS = {
     "posted_at": "timestamp",
 }
 
-STORED_TAGS = SKILL_TAGS | {"loaded_at": "timestamp"}
-
 JOB_SKILLS = {"id": "bigint"} | SKILL_TAGS
 
+# Tags that were taken over keep their id. Those that a load brings have none.
+STORED_TAGS = JOB_SKILLS | {"loaded_at": "timestamp"}
+
 QUALITY_LOG = {
     "run_id": "string",
     "check_name": "string",
@@ -201,3 +202,7 @@ ADDED_RUN_COLUMNS = {
     "rows_updated": "0L",
     "error_message": "null",
 }
+
+
+class MissingColumnsError(ValueError):
+    """An input lacks columns without which it cannot be used."""

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.frames import empty_frame
+from hirelake.frames import collect_bounded, empty_frame
 from hirelake.schemas import FEEDS, ddl
 from hirelake.sources import files
+from hirelake.sources.numbering import in_file_order
 
 
 class Feeds(NamedTuple):
@@ -36,22 +38,32 @@ def read_feed(
 def read_fetched(
     spark: SparkSession, source: str, path: str | None, landed_at: datetime
 ) -> DataFrame:
-    """Read what a fetch left in a file or folder, in either JSON layout, ready to be landed.
+    """Read what a fetch left in a file or folder, ready to be landed.
 
-    Records that lack them get ``landed_at``, and their place in the files as ``seq``. Without a
-    path the feed is empty.
+    Each file may have either JSON layout. Records that lack them get ``landed_at``, and as ``seq``
+    their place in the files, taken in order of name. Without a path the feed is empty.
     """
     paths = [file for file, size in files.data_files(spark, path).items() if size] if path else []
-    records = read_feed(spark, source, paths, arrays=bool(paths) and _holds_arrays(spark, paths))
-    return records.withColumns(
-        {
-            "seq": F.coalesce("seq", F.monotonically_increasing_id()),
-            "landed_at": F.coalesce("landed_at", F.lit(landed_at)),
-        }
-    )
+    layouts = _by_layout(spark, paths) if paths else {}
+    if not layouts:
+        return empty_frame(spark, FEEDS[source])
+    scans = (read_feed(spark, source, own, arrays) for arrays, own in layouts.items())
+    defaults = {
+        "seq": F.coalesce("seq", "place"),
+        "landed_at": F.coalesce("landed_at", F.lit(landed_at)),
+    }
+    return in_file_order("place", *scans, start=0).withColumns(defaults).drop("place")
 
 
-def _holds_arrays(spark: SparkSession, paths: list[str]) -> bool:
-    brackets = spark.read.text(paths).select(F.regexp_substr("value", F.lit(r"[\[{]")))
-    opening = brackets.dropna().first()
-    return opening is not None and opening[0] == "["
+def _by_layout(spark: SparkSession, paths: list[str]) -> dict[bool, list[str]]:
+    """The files that are not blank, by whether they begin as an array."""
+    lines = spark.read.text(paths).select(
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.regexp_substr("value", F.lit(r"\S")).alias("opening"),
+    )
+    openings = lines.dropna().groupBy("file_path").agg(F.min_by("opening", "place") == "[")
+    layouts: dict[bool, list[str]] = {}
+    for address, is_array in collect_bounded(openings, len(paths), "files"):
+        layouts.setdefault(is_array, []).append(unquote(address))
+    return layouts

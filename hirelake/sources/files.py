@@ -8,6 +8,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_LONGEST_HEADER = 32_768
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its terms."""
@@ -66,11 +68,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, without any byte order mark."""
+    """The first line of a UTF-8 file, with its line end but without any byte order mark."""
     system, location = locate(spark, path)
-    io = spark._jvm.java.io
-    with closing(io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))) as lines:
-        return lines.readLine().removeprefix("\N{BYTE ORDER MARK}")
+    with closing(system.open(location)) as stream:
+        lines = bytes(stream.readNBytes(_LONGEST_HEADER)).splitlines(keepends=True)
+    return lines[0].decode("utf-8-sig") if lines else ""
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -1,18 +1,19 @@
-"""Hand-kept lookup files. Only the rules are needed; the transform can do without the rest."""
+"""Hand-kept lookup files. The transform can do without any of them."""
 
-import csv
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.frames import collect_bounded, empty_frame, project
 from hirelake.rules import RuleBook
 from hirelake.sources import files
-from hirelake.sources.csv_files import DIALECT
+from hirelake.sources.csv_files import DIALECT, scan_by_header
+from hirelake.sources.numbering import in_file_order
+from hirelake.starter_rules import starter_rules
 
 log = logging.getLogger(__name__)
 
@@ -62,14 +63,15 @@ class Lookups:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, registry: DataFrame) -> "Lookups":
-        """Read the hand-kept ``<name>.csv`` files. Absent profiles count as an empty table."""
+        """Read the hand-kept ``<name>.csv`` files. Without rules, the starter rules apply."""
         rules, benchmarks, profiles = (_read_lookup(spark, folder, name) for name in HAND_KEPT)
         if rules is None:
-            raise FileNotFoundError(f"there is no match_rules.csv in {folder}")
+            log.warning("There is no match_rules.csv in %s; using the starter rules", folder)
+        book = starter_rules() if rules is None else RuleBook.from_frame(rules)
         if profiles is None:
             profiles = empty_frame(spark, schemas.COMPANY_PROFILES)
         profiles = project(profiles, schemas.COMPANY_PROFILES)
-        return cls(RuleBook.from_frame(rules), _usable(benchmarks), profiles, registry)
+        return cls(book, _usable(benchmarks), profiles, registry)
 
 
 def rates_from_frame(rates: DataFrame) -> Rates:
@@ -105,11 +107,11 @@ def _read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame | Non
     A lookup's first column orders its rows. If the file lacks it, its lines are numbered.
     """
     path, schema = f"{folder}/{name}.csv", HAND_KEPT[name]
-    sizes = files.data_files(spark, path) if files.exists(spark, path) else {}
-    if not any(sizes.values()):
+    lenient = {"nullValue": _NEVER_WRITTEN, "mode": "PERMISSIVE"}
+    scans = scan_by_header(spark, path, schema, **lenient) if files.exists(spark, path) else []
+    if not scans:
         return None
-    header = next(csv.reader([files.first_line(spark, max(sizes, key=sizes.get))]))
-    declared = {column: schema.get(column, "string") for column in header}
-    reader = spark.read.options(**DIALECT, nullValue=_NEVER_WRITTEN).schema(schemas.ddl(declared))
-    rows, order = reader.csv(path), next(iter(schema))
-    return rows if order in header else rows.withColumn(order, F.monotonically_increasing_id() + 1)
+    order = next(iter(schema))
+    if all(order in scan.columns for scan in scans):
+        return reduce(lambda one, other: one.unionByName(other, True), scans)
+    return in_file_order(order, *scans)

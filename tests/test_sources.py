@@ -13,7 +13,7 @@ from hirelake.sources.feeds import Feeds, read_fetched
 from hirelake.sources.landing import LandingZone
 from hirelake.sources.lookups import BUILT_IN_RATES, Lookups, read_rates
 from hirelake.sources.tables import TableFolder
-from tests.support import assert_same_rows, by_key, frame, rows_of, utc
+from tests.support import assert_same_rows, by_key, configured, frame, rows_of, utc
 
 MONDAY = utc("2026-04-27")
 
@@ -37,6 +37,7 @@ def test_a_delivery_without_a_manifest_does_not_count(spark, tmp_path):
     assert land("complete").records == {"jsearch": 1, "adzuna": 0}
     Path(land("broken off").folder, "manifest.json").unlink()
     assert by_key(conform(zone.read(zone.landings())), "seq", "job_id") == {1: "complete"}
+    assert ["delivery=2" in path for path in zone.unused_files()] == [True]
 
 
 @pytest.mark.parametrize("layout", ["array", "lines"])
@@ -55,6 +56,16 @@ def test_fetched_json_in_either_layout(spark, tmp_path, layout):
     }
 
 
+def test_mixed_layouts_are_read_whole_and_in_order_of_name(spark, tmp_path):
+    records = [{"job_id": str(at)} for at in range(110)]
+    (tmp_path / "page 1.json").write_text(json.dumps(records[:10], indent=2))
+    (tmp_path / "page 2.json").write_text("\n".join(map(json.dumps, records[10:20])))
+    (tmp_path / "page 3.json").write_text("\n".join(map(json.dumps, records[20:])))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        fetched = read_fetched(spark, "jsearch", str(tmp_path), MONDAY)
+    assert by_key(fetched, "seq", "job_id") == {at: str(at) for at in range(110)}
+
+
 @pytest.mark.parametrize("content", ["", "[]", "[\n]\n"])
 def test_an_empty_feed_is_no_error(spark, tmp_path, content):
     (tmp_path / "feed.json").write_text(content)
@@ -69,8 +80,8 @@ def test_a_feed_that_is_cut_off_is_an_error(spark, tmp_path):
 
 def test_hand_kept_files_need_only_the_columns_that_matter(spark, tmp_path, caplog):
     registry = empty_frame(spark, schemas.REGISTRY_RESPONSES)
-    with pytest.raises(FileNotFoundError):
-        Lookups.from_folder(spark, str(tmp_path), registry)
+    assert Lookups.from_folder(spark, str(tmp_path), registry).rules["skill"]
+    assert "using the starter rules" in caplog.text
 
     rules = 'label,rule_set,pattern\r\nTechnology,sector,"it "\r\nHR,sector,hr\r\n'
     (tmp_path / "match_rules.csv").write_bytes(rules.encode("utf-8-sig"))
@@ -78,6 +89,7 @@ def test_hand_kept_files_need_only_the_columns_that_matter(spark, tmp_path, capl
     (tmp_path / "salary_benchmarks.csv").write_text("title_normalized,seniority_band\nChef,Junior")
     lookups = Lookups.from_folder(spark, str(tmp_path), registry)
     assert [rule[2:] for rule in lookups.rules["sector"]] == [("it ", "Technology"), ("hr", "HR")]
+    assert not lookups.rules["skill"]
     profiles = by_key(lookups.profiles, "row_no", "company_name", "is_mnc")
     assert profiles == {1: ("Acme", True), 2: ("Bolt", None)}
     assert lookups.benchmarks is None and "lack median_aed_monthly" in caplog.text
