@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.frames import project
 from hirelake.functions.text import is_blank
 from hirelake.operators.keyed import attach
 
@@ -24,23 +25,25 @@ REFRESHED_COLUMNS = (
 FIXED_COLUMNS = tuple(name for name in schemas.JOBS if name not in ("job_id", *REFRESHED_COLUMNS))
 
 
+def with_sighting(staged: DataFrame) -> DataFrame:
+    """Add ``fetched_at`` and ``last_seen_at``, as they are for a job that is new."""
+    seen_at = F.col("ingestion_timestamp")
+    return staged.withColumns({"fetched_at": seen_at, "last_seen_at": seen_at})
+
+
 def upsert(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The stored jobs after one run, which has each id once. Nothing is ever deleted.
 
     Refreshed columns take the incoming value even if it is null, or an estimate over reported
-    pay. Unlike a full outer join, the two joins here let Spark broadcast a small run.
+    pay. Unlike a full outer join this lets Spark broadcast a small run. Stored rows are read once,
+    and only their ids a second time.
     """
-    seen_at = F.col("ingestion_timestamp")
-    incoming = staged.withColumns({"fetched_at": seen_at, "last_seen_at": seen_at})
-    fixed = F.struct(*FIXED_COLUMNS)
-    known = stored.select("job_id", fixed.alias("fixed"))
-    sighted = (
-        incoming.join(known, "job_id", "left")
-        .withColumn("fixed", F.coalesce("fixed", fixed))
-        .selectExpr("job_id", *REFRESHED_COLUMNS, "fixed.*")
-    )
-    unsighted = stored.join(staged.select("job_id"), "job_id", "left_anti")
-    return unsighted.unionByName(sighted)
+    incoming = project(with_sighting(staged), schemas.JOBS)
+    sightings = incoming.select("job_id", F.struct(*REFRESHED_COLUMNS).alias("new"))
+    refreshed = (f"nvl2(new, new.{name}, {name}) AS {name}" for name in REFRESHED_COLUMNS)
+    known = stored.join(sightings, "job_id", "left")
+    unknown = incoming.join(stored.select("job_id"), "job_id", "left_anti")
+    return unknown.unionByName(known.selectExpr("job_id", *FIXED_COLUMNS, *refreshed))
 
 
 def explode_tags(jobs: DataFrame, *also: str) -> DataFrame:

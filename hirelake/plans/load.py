@@ -19,7 +19,7 @@ from hirelake.frames import collect_bounded, concurrently, project
 from hirelake.functions.text import is_blank
 from hirelake.operators import merge, quality
 from hirelake.operators.summary import Summary, summarize
-from hirelake.plans.views import publishing_views
+from hirelake.plans.views import publishing_views, updating_views
 from hirelake.sources.handoff import HandOff
 from hirelake.sources.ledger import LOAD, Statuses
 from hirelake.sources.store import Store
@@ -100,18 +100,16 @@ def log_issues(
 def prepare_jobs(store: Store, staged: DataFrame) -> Change:
     """Upsert one staged run into the files that hold its jobs.
 
-    A known job counts as updated whether or not anything about it changes.
+    A known job counts as updated whether or not anything about it changes. The counts follow from
+    the row counts in the files' footers, so they take no further pass over any column.
     """
-    ids = staged.select("job_id")
-    edit = store.jobs.edit(ids)
+    edit = store.jobs.edit(staged.select("job_id"))
     stored = edit.rows()
-    tally = ids.join(stored.selectExpr("job_id", "1 AS known"), "job_id", "left").selectExpr(
-        "count(*) - count(known) AS rows_inserted", "count(known) AS rows_updated"
-    )
-    prepared, counts = concurrently(
-        store.spark, lambda: edit.prepare(merge.upsert(stored, staged)), tally.first
-    )
-    return Change(prepared, counts.asDict())
+    prepared = edit.prepare(merge.upsert(stored, staged))
+    counted = (rows.count for rows in (stored, prepared.new_rows(), staged))
+    before, after, sighted = concurrently(store.spark, *counted)
+    inserted = after - before
+    return Change(prepared, {"rows_inserted": inserted, "rows_updated": sighted - inserted})
 
 
 def prepare_tags(store: Store, tags: DataFrame) -> Change:
@@ -120,7 +118,7 @@ def prepare_tags(store: Store, tags: DataFrame) -> Change:
     Tags without a job are left out: nothing could replace them, so each repeat would add more.
     """
     stamped = tags.where(F.isnotnull("job_id")).withColumn("loaded_at", F.now())
-    tags = project(stamped, schemas.STORED_TAGS)
+    tags = project(stamped.drop("id"), schemas.STORED_TAGS)
     edit = store.tags.edit(merge.tagged_jobs(tags))
     prepared, count = concurrently(
         store.spark, lambda: edit.prepare(merge.replace_tags(edit.rows(), tags)), tags.count
@@ -146,7 +144,7 @@ def load_batch(
     are out of step only for a moment.
     """
     store.create()
-    with store.ledger.recording(batch.run_id, started_at, statuses) as entry:
+    with updating_views(store), store.ledger.recording(batch.run_id, started_at, statuses) as entry:
         lines = batch.lines.withColumn("run_id", F.lit(batch.run_id))
         staged = stage(store, lines, [batch.run_id], batch.unique_ids)
         progress(batch.run_id, STAGED)

@@ -1,18 +1,32 @@
-"""The fourteen dashboard views, published under names that SQL can query."""
+"""The fourteen dashboard views, published under names that SQL can query, or exported as tables.
 
+The views of a store are shared by all sessions of a Spark application, and every job that changes
+the store points them at its new files. A session's short names only refer to the shared views, so
+they follow too. Exports outlast the application.
+"""
+
+import hashlib
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import cache
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.frames import in_background
 from hirelake.reports import health, hiring, salaries, skills
+from hirelake.sources import files
 from hirelake.sources.store import Store
+from hirelake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+EXPORTS_AT_ONCE = 4
+
+# The clock of each store whose views are published. With none, they take the time of each change.
+_clocks: dict[str, datetime | None] = {}
+
 
 def view_definitions(store: Store, clock: datetime) -> dict[str, Callable[[], DataFrame]]:
     """How to build each view over the store as it stands. ``clock`` is their "now"."""
@@ -36,31 +50,83 @@ def view_definitions(store: Store, clock: datetime) -> dict[str, Callable[[], Da
 
 
 def publish_views(store: Store, clock: datetime | None = None) -> dict[str, bool]:
-    """Create or replace every view in the store's session, and say which ones succeeded.
+    """Create or replace every view, name it in the store's session, and say which succeeded.
 
     Views compute nothing until they are queried. One that fails does not stop the others.
     """
-    published = {}
-    for name, build in view_definitions(store, clock or datetime.now(UTC)).items():
-        try:
-            build().createOrReplaceTempView(name)
-            published[name] = True
-        except Exception:
-            log.exception("Could not publish %s", name)
-            published[name] = False
+    prefix = _prefix(store)
+    _clocks[prefix] = clock
+    published = _share(store)
+    for name in filter(published.get, published):
+        shared = f"global_temp.{prefix}_{name}"
+        store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {shared}")
     return published
 
 
-def export_views(store: Store, folder: str, clock: datetime | None = None) -> None:
-    """Write each view to a new Parquet folder of its name, for tools that have no Spark session."""
-    for name, build in view_definitions(store, clock or datetime.now(UTC)).items():
-        build().write.parquet(f"{folder}/{name}")
+@contextmanager
+def updating_views(store: Store) -> Iterator[None]:
+    """After a block that changes the store, let any published views show what it committed."""
+    try:
+        yield
+    finally:
+        if _prefix(store) in _clocks:
+            _share(store)
 
 
 @contextmanager
 def publishing_views(store: Store, clock: datetime | None = None) -> Iterator[None]:
-    """Publish the views after a block that loads, so that they show whatever it committed."""
+    """Publish the views after a block that loads. Without a clock they keep the one they have."""
     try:
         yield
     finally:
-        publish_views(store, clock)
+        publish_views(store, clock or _clocks.get(_prefix(store)))
+
+
+def export_views(store: Store, folder: str, clock: datetime | None = None) -> dict[str, bool]:
+    """Write each view as a table of its name, in place of any earlier one; say which succeeded.
+
+    One that fails leaves its earlier export readable, and does not stop the others.
+    """
+
+    def export(name: str, rows: DataFrame) -> None:
+        VersionedTable(store.spark, f"{folder}/{name}", dict(rows.dtypes)).replace(rows)
+
+    return _for_each_view(store, clock, export, EXPORTS_AT_ONCE)
+
+
+def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The latest export of each view in a folder, by name. It needs no store."""
+    exported = {}
+    for path in files.matching(spark, f"{folder}/vw_*"):
+        if current := VersionedTable(spark, path, {}).version().files:
+            name = path.rpartition("/")[2]
+            exported[name] = spark.read.parquet(*(file.path for file in current))
+    return exported
+
+
+def _prefix(store: Store) -> str:
+    return f"store_{hashlib.sha256(store.jobs.path.encode()).hexdigest()[:16]}"
+
+
+def _share(store: Store) -> dict[str, bool]:
+    def share(name: str, rows: DataFrame) -> None:
+        rows.createOrReplaceGlobalTempView(f"{_prefix(store)}_{name}")
+
+    return _for_each_view(store, _clocks[_prefix(store)], share, at_once=1)
+
+
+def _for_each_view(
+    store: Store, clock: datetime | None, use: Callable[[str, DataFrame], None], at_once: int
+) -> dict[str, bool]:
+    def attempt(name: str, build: Callable[[], DataFrame]) -> bool:
+        try:
+            use(name, build())
+        except Exception:
+            log.exception("The view %s failed", name)
+            return False
+        return True
+
+    definitions = view_definitions(store, clock or datetime.now(UTC))
+    attempts = [partial(attempt, *definition) for definition in definitions.items()]
+    with in_background(store.spark, attempts, at_once) as outcomes:
+        return {name: done.result() for name, done in zip(definitions, outcomes, strict=True)}

@@ -1,5 +1,7 @@
 """The store: all lasting tables of one warehouse, in one folder."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from hirelake import schemas
@@ -19,10 +21,11 @@ class Store:
         self.root = root
         self.name = name
         self.tables: dict[str, VersionedTable] = {}
-        self.jobs = table(
+        by_job = partial(table, order=["job_id"])
+        self.jobs = by_job(
             "jobs", schemas.JOBS, defaults=schemas.ADDED_JOB_COLUMNS, age="fetched_at"
         )
-        self.tags = table("job_skills", schemas.STORED_TAGS, age="nvl(loaded_at, posted_at)")
+        self.tags = by_job("job_skills", schemas.STORED_TAGS, age="nvl(loaded_at, posted_at)")
         self.runs = table("load_runs", schemas.LOAD_RUNS, defaults=schemas.ADDED_RUN_COLUMNS)
         self.staging = table("staging", schemas.STAGING, part_column="run_id")
         self.quality_log = table("quality_log", schemas.QUALITY_LOG, part_column="run_id")

@@ -3,17 +3,19 @@
 Spark cannot overwrite files that it is reading, and a job that dies while overwriting leaves
 half a table. So a change writes new files beside the old ones, and then publishes a small
 document that lists the files of the new version. No file is ever changed or removed: readers
-keep the version that they started with, and of two competing writers the second one fails.
+keep the version that they started with. Of two competing writers the second one fails, provided that
+the file system renames atomically and without overwriting.
 """
 
 import hashlib
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +23,9 @@ from hirelake.frames import collect_bounded, empty_frame, project
 from hirelake.schemas import Schema, ddl
 from hirelake.sources import files
 
-# Up to this size, rewriting a table costs less than finding out which files a change touches.
-REWRITE_WHOLE_BYTES = 16 * 1024 * 1024
+# An edit also merges the small files of any span that has gathered this many of them.
+SMALL_FILES = 4
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 # Rows share a file only if their ``age`` falls in the same span of this many seconds: four weeks.
 AGE_SPAN = 28 * 24 * 3600
 
@@ -39,6 +42,11 @@ class DataFile(NamedTuple):
         """The path without its folders."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def span(self) -> str:
+        """The span of age that its rows share; empty if they share none."""
+        return self.path.split("/")[-2].partition("span=")[2]
+
 
 class Version(NamedTuple):
     """One state of a table. ``mark`` is the last micro-batch of a stream that it includes."""
@@ -47,10 +55,6 @@ class Version(NamedTuple):
     files: list[DataFile]
     mark: int | None
 
-    def is_small(self) -> bool:
-        """Whether the table is best rewritten whole."""
-        return sum(file.size for file in self.files) <= REWRITE_WHOLE_BYTES
-
 
 class VersionedTable:
     """A table in a folder of its own. One that was never written reads as empty.
@@ -58,7 +62,8 @@ class VersionedTable:
     ``defaults`` gives the SQL value of each column that older files may lack. With a
     ``part_column``, the rows of one value can be read and replaced without touching the rest.
     With ``age``, the SQL for a time, edits keep old rows and recent ones in different files. As
-    changes mostly concern recent rows, the old files are then never rewritten again.
+    changes mostly concern recent rows, the old files are then never rewritten again. Within such a
+    file the rows are sorted by ``order``.
     """
 
     def __init__(
@@ -69,6 +74,7 @@ class VersionedTable:
         part_column: str | None = None,
         defaults: Mapping[str, str] | None = None,
         age: str | None = None,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = files.qualify(spark, path)
@@ -76,6 +82,7 @@ class VersionedTable:
         self.part_column = part_column
         self.defaults = defaults or {}
         self.age = age
+        self.order = order
         self._versions = files.DocumentSeries(spark, f"{path}/versions")
 
     def version(self) -> Version:
@@ -129,16 +136,24 @@ class VersionedTable:
         """Replace the given parts, also those for which no rows come; return the new rows."""
         return self._edit(_in_parts(parts)).commit(rows)
 
-    def edit(self, keys: DataFrame) -> "Edit":
-        """Begin to rewrite the files that hold any of the keys. The others are left alone."""
+    def edit(self, keys: DataFrame, among: Column | str = "true") -> "Edit":
+        """Begin to rewrite the files that hold any of the keys, and any heap of small ones.
+
+        A condition ``among`` on the rows that matter lets the search skip other files unread.
+        """
         base = self.version()
-        if base.is_small():
-            return Edit(self, base, base.files)
+        if not base.files:
+            return Edit(self, base, [])
         key = F.struct(*keys.columns).alias("key")
-        held = self._scan(base.files).select(key, "_metadata.file_name", "_metadata.file_size")
+        searched = self._scan(base.files).where(among)
+        held = searched.select(key, "_metadata.file_name", "_metadata.file_size")
         holding = held.join(keys.select(key), "key", "left_semi").drop("key").distinct()
         touched = set(collect_bounded(holding, len(base.files), "files"))
-        return Edit(self, base, [file for file in base.files if (file.name, file.size) in touched])
+        taken = {file for file in base.files if (file.name, file.size) in touched}
+        small = [file for file in base.files if file.size < SMALL_FILE_BYTES and file not in taken]
+        heaps = Counter(file.span for file in small)
+        taken.update(file for file in small if heaps[file.span] >= SMALL_FILES)
+        return Edit(self, base, sorted(taken))
 
     def widen(self) -> None:
         """Rewrite the files that may lack some of the table's columns, filling in defaults."""
@@ -170,14 +185,17 @@ class VersionedTable:
         chosen = list(chosen)
         return self._scan(chosen) if chosen else empty_frame(self.spark, self.schema)
 
-    def _write(self, rows: DataFrame, base: Version) -> list[DataFile]:
+    def _write(self, rows: DataFrame) -> list[DataFile]:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        apart = {}
+        rows, apart = project(rows, self.schema), []
         if self.part_column:
-            apart["part"] = F.md5(self.part_column)
-        elif self.age and not base.is_small():
-            apart["span"] = F.expr(f"unix_seconds({self.age}) div {AGE_SPAN}")
-        project(rows, self.schema).withColumns(apart).write.partitionBy(*apart).parquet(folder)
+            rows, apart = rows.withColumn("part", F.md5(self.part_column)), ["part"]
+        elif self.age:
+            spanned = rows.withColumn("span", F.expr(f"unix_seconds({self.age}) div {AGE_SPAN}"))
+            # Spark gathers each span into files of even size, and splits one that is large.
+            balanced = spanned.hint("rebalance", "span")
+            rows, apart = balanced.sortWithinPartitions("span", *self.order), ["span"]
+        rows.write.partitionBy(*apart).parquet(folder)
         sizes = files.data_files(self.spark, folder)
         return [DataFile(path, size, len(self.schema)) for path, size in sizes.items()]
 
@@ -203,7 +221,11 @@ class Edit:
 
     def prepare(self, rows: DataFrame) -> "Edit":
         """Write the rows that are to take their place. Readers see nothing of them yet."""
-        return replace(self, written=self.table._write(rows, self.base))
+        return replace(self, written=self.table._write(rows))
+
+    def new_rows(self) -> DataFrame:
+        """The rows that ``prepare`` has written."""
+        return self.table._read(self.written)
 
     def publish(self, mark: int | None = None) -> None:
         """Swap the files, which takes no Spark job."""
@@ -215,7 +237,7 @@ class Edit:
         """Prepare and publish in one go, and return the rows as written."""
         prepared = self.prepare(rows)
         prepared.publish(mark)
-        return self.table._read(prepared.written)
+        return prepared.new_rows()
 
 
 def _in_parts(parts: Iterable[str]) -> Callable[[DataFile], bool]:
