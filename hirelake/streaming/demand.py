@@ -1,23 +1,26 @@
 """Live counts of distinct postings, by the time that they were posted.
 
-The stream's state remembers which postings each group has seen. A micro-batch adds only its
-first sightings to the stored counts, so its cost does not grow with history.
+Each job remembers which postings it has seen. A micro-batch adds only its first sightings to the
+stored counts, so its cost does not grow with history.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates
 from hirelake.operators import classify
 from hirelake.operators.conform import has_id
+from hirelake.operators.keyed import attach
 from hirelake.rules import RuleBook
 from hirelake.schemas import Schema
+from hirelake.sources.scratch import materialize
 from hirelake.sources.versioned import VersionedTable
 from hirelake.streaming.live import LiveTable, MicroBatch, first_sightings
 
 LATE_AFTER = 30 * dates.DAY
+WINDOW = 4 * dates.WEEK
+
+_WEEKLY_SKILLS = {"job_id": "string", "week": "timestamp", "skills": "array<string>"}
 
 
 def dated_postings(postings: DataFrame) -> DataFrame:
@@ -44,40 +47,56 @@ def weekly_postings(postings: DataFrame, rules: RuleBook, folder: str) -> LiveTa
             F.expr("count_if(effect = 1) AS jobs_posted"), F.sum("effect").alias("late_jobs")
         )
 
-    return _running_totals(sightings, count, group, ["jobs_posted", "late_jobs"], folder)
+    schema = group | {"jobs_posted": "bigint", "late_jobs": "bigint"}
+    table = VersionedTable(postings.sparkSession, folder, schema)
+
+    def update(batch: MicroBatch) -> None:
+        _add(batch, table, batch.rows, group)
+
+    return LiveTable(table, first_sightings(sightings), update, reduce=count)
 
 
 def skill_demand(postings: DataFrame, rules: RuleBook, folder: str) -> LiveTable:
-    """Distinct postings that mention each skill, in four-week windows that start every Monday."""
+    """Distinct postings that mention each skill, in four-week windows that start every Monday.
+
+    One row is remembered per posting and week, with its skills. A micro-batch reads those of its
+    own postings and windows, and counts only the mentions that they lack.
+    """
+    spark = postings.sparkSession
     group = {"window_start": "timestamp", "window_end": "timestamp", "skill": "string"}
-    # Windows are laid out from 1970-01-01, a Thursday.
-    windows = F.window("posted_at", "28 days", "7 days", startTime="4 days")
-    sightings = (
-        classify.with_skills(dated_postings(postings), rules)
-        .select("job_id", "posted_at", F.explode("skills").alias("skill"))
-        .select("job_id", "skill", windows.alias("span"))
-        .selectExpr("span.start AS window_start", "span.end AS window_end", "skill", "job_id")
-    )
+    table = VersionedTable(spark, folder, group | {"demand_count": "bigint"})
+    seen = VersionedTable(spark, f"{folder}/seen", _WEEKLY_SKILLS, age="week")
+    mentions = classify.with_skills(dated_postings(postings), rules)
+    sightings = mentions.select("job_id", dates.week_start("posted_at").alias("week"), "skills")
 
-    def count(new: DataFrame) -> DataFrame:
-        return new.groupBy(*group).agg(F.count("*").alias("demand_count"))
+    def update(batch: MicroBatch) -> None:
+        earliest = batch.rows.agg(F.unix_micros(F.min("week"))).first()[0] or 0
+        in_reach = F.col("week") > F.timestamp_micros(F.lit(earliest - dates.micros(WINDOW)))
+        ids = batch.rows.select("job_id").distinct()
+        known = attach(seen.read().where(in_reach), ids, ["job_id"], "left_semi")
+        new = _by_window(batch.rows).subtract(_by_window(known))
+        counts = materialize(new.groupBy(*group).agg(F.count("*").alias("demand_count")))
+        # The counts go first: a replay must not find this micro-batch among the known.
+        _add(batch, table, counts, group)
+        batch.merge(seen, ids, lambda old: _by_week(old.unionByName(batch.rows)), in_reach)
+
+    return LiveTable(table, sightings, update, reduce=_by_week)
 
-    return _running_totals(sightings, count, group, ["demand_count"], folder)
 
+def _by_week(sightings: DataFrame) -> DataFrame:
+    skills = F.array_distinct(F.flatten(F.collect_set("skills")))
+    return sightings.groupBy("job_id", "week").agg(skills.alias("skills"))
 
-def _running_totals(
-    sightings: DataFrame,
-    count: Callable[[DataFrame], DataFrame],
-    group: Schema,
-    totals: list[str],
-    folder: str,
-) -> LiveTable:
-    schema = {**group, **dict.fromkeys(totals, "bigint")}
-    table = VersionedTable(sightings.sparkSession, folder, schema)
 
-    def add(batch: MicroBatch) -> None:
-        sums = [F.sum(name).alias(name) for name in totals]
-        keys = batch.rows.select(*group)
-        batch.merge(table, keys, lambda old: old.unionByName(batch.rows).groupBy(*group).agg(*sums))
+def _by_window(sightings: DataFrame) -> DataFrame:
+    # Windows are laid out from 1970-01-01, a Thursday.
+    windows = F.window("week", f"{WINDOW.days} days", "7 days", startTime="4 days")
+    return sightings.select("job_id", "skills", windows.alias("span")).selectExpr(
+        "span.start AS window_start", "span.end AS window_end", "explode(skills) AS skill", "job_id"
+    )
+
 
-    return LiveTable(table, first_sightings(sightings), add, reduce=count)
+def _add(batch: MicroBatch, table: VersionedTable, counts: DataFrame, group: Schema) -> None:
+    sums = [F.sum(name).alias(name) for name in table.schema if name not in group]
+    keys = counts.select(*group)
+    batch.merge(table, keys, lambda old: old.unionByName(counts).groupBy(*group).agg(*sums))

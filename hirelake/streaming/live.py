@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,11 +43,15 @@ class MicroBatch:
             table.append(rows, self.number)
 
     def merge(
-        self, table: VersionedTable, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+        self,
+        table: VersionedTable,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        among: Column | str = "true",
     ) -> None:
-        """Pass the files that hold any of the keys through ``change``."""
+        """Pass the files that hold any of the keys, ``among`` some rows, through ``change``."""
         if self.is_new_to(table):
-            edit = table.edit(keys)
+            edit = table.edit(keys, among)
             edit.commit(change(edit.rows()), self.number)
 
     def upsert(self, table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> None:

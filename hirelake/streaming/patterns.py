@@ -8,7 +8,7 @@ hold all ids of a busy employer in one state row.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates
@@ -19,6 +19,7 @@ from hirelake.operators.keyed import attach, one_per_key
 from hirelake.operators.timelines import with_neighbours, with_runs
 from hirelake.rules import RuleBook
 from hirelake.schemas import FLAT_SOURCE
+from hirelake.sources.scratch import materialize
 from hirelake.sources.versioned import VersionedTable
 from hirelake.streaming.demand import dated_postings
 from hirelake.streaming.live import LiveTable, MicroBatch
@@ -40,21 +41,41 @@ MATCHES = {
 
 
 def hiring_bursts(postings: DataFrame, folder: str, gap: timedelta = dates.WEEK) -> LiveTable:
-    """Each employer's runs of postings with no pause longer than ``gap``."""
+    """Each employer's runs of postings with no pause longer than ``gap``.
+
+    A burst that ended over ``gap`` before an employer's earliest new posting cannot change, so
+    neither it nor its sightings are read again.
+    """
     sightings = dated_postings(postings).select(company_key(), "job_id", "posted_at")
     sightings = sightings.where(F.col("company_key") != "")
-    bursts = VersionedTable(postings.sparkSession, folder, BURSTS)
+    bursts = VersionedTable(postings.sparkSession, folder, BURSTS, age="burst_end")
 
     def update(batch: MicroBatch) -> None:
-        history = _remember(batch, f"{folder}/sightings", "company_key")
+        key = ["company_key"]
+        news = batch.rows.groupBy(*key).agg(F.min("posted_at").alias("earliest"))
+        recent = F.col("burst_end") >= _horizon(news, "earliest", gap)
+        reached = (
+            attach(bursts.read().where(recent), news, key, "inner")
+            .where(dates.micros_between("burst_end", "earliest") <= dates.micros(gap))
+            .select(*key, "burst_start")
+        )
+        starts = materialize(news.union(reached).groupBy(key).agg(F.min("earliest").alias("since")))
+        history = _remember(batch, f"{folder}/sightings")
+        history = history.where(F.col("posted_at") >= _horizon(starts, "since"))
+        affected = attach(history, starts, key, "inner").where("posted_at >= since").drop("since")
         found = (
-            with_runs(history, ["company_key"], "posted_at", gap)
+            with_runs(affected, key, "posted_at", gap)
             .groupBy("company_key", F.col("run_start").alias("burst_start"))
             .agg(
                 F.max("posted_at").alias("burst_end"), F.count_distinct("job_id").alias("postings")
             )
         )
-        batch.upsert(bursts, found, ["company_key"])
+
+        def rebuild(old: DataFrame) -> DataFrame:
+            settled = attach(old, starts, key).where("since IS NULL OR burst_start < since")
+            return settled.drop("since").unionByName(found)
+
+        batch.merge(bursts, starts.select(*key), rebuild, recent)
 
     return LiveTable(bursts, sightings, update, reduce=lambda rows: rows.distinct())
 
@@ -77,10 +98,10 @@ def cross_feed_matches(
 
     def update(batch: MicroBatch) -> None:
         # A better match must involve a new sighting, so much older ones need not be read.
-        earliest = batch.rows.agg(F.unix_micros(F.min("posted_at"))).first()[0] or 0
-        horizon = F.timestamp_micros(F.lit(earliest - dates.micros(within)))
-        history = _remember(batch, f"{folder}/sightings", "content_hash")
-        history = history.where(F.col("posted_at") >= horizon)
+        history = _remember(batch, f"{folder}/sightings")
+        history = history.where(F.col("posted_at") >= _horizon(batch.rows, "posted_at", within))
+        touched = batch.rows.select("content_hash").distinct()
+        history = attach(history, touched, ["content_hash"], "left_semi")
         is_flat = F.col("source") == FLAT_SOURCE
         nested, flat = history.where(~is_flat), history.where(is_flat)
         found = _candidates(nested, flat, within)
@@ -93,11 +114,17 @@ def cross_feed_matches(
     return LiveTable(matches, sightings, update, reduce=first_copies)
 
 
-def _remember(batch: MicroBatch, folder: str, key: str) -> DataFrame:
-    """Store the micro-batch's sightings, and return all that were ever stored under its keys."""
+def _remember(batch: MicroBatch, folder: str) -> DataFrame:
+    """Store the micro-batch's sightings, and return all that were ever stored."""
     seen = VersionedTable(batch.rows.sparkSession, folder, dict(batch.rows.dtypes), age="posted_at")
     batch.append(seen, batch.rows)
-    return attach(seen.read(), batch.rows.select(key).distinct(), [key], "left_semi")
+    return seen.read()
+
+
+def _horizon(rows: DataFrame, time: str, margin: timedelta = timedelta()) -> Column:
+    """The earliest time less a margin, as a constant by which a scan can skip older files."""
+    earliest = rows.agg(F.unix_micros(F.min(time))).first()[0] or 0
+    return F.timestamp_micros(F.lit(earliest - dates.micros(margin)))
 
 
 def _candidates(nested: DataFrame, flat: DataFrame, within: timedelta) -> DataFrame:
