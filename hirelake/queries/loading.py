@@ -1,5 +1,6 @@
 """Loading the waiting batches and landings into a copy of the store, and handing the store on."""
 
+from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
 
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.frames import local_frame
-from hirelake.functions.pay import PAY
-from hirelake.operators import quality
+from hirelake.functions.pay import PAY, REPORTED
+from hirelake.operators import classify, quality, restating
+from hirelake.operators.conform import conform
+from hirelake.operators.dedup import first_per_id
 from hirelake.operators.merge import explode_tags
-from hirelake.plans import load, maintenance, views
+from hirelake.plans import delivery, load, maintenance, views
+from hirelake.plans.refresh import Warehouse
 from hirelake.queries.trial import (
     CLASSIFICATION,
     STORE_CLOCK,
@@ -26,6 +30,7 @@ from hirelake.sources.database import Database, embedded_database
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.store import Store
 from hirelake.sources.tables import TableFolder
+from hirelake.starter_rules import starter_rules
 
 TARGET_SIZE = {
     "sync_no": "int",
@@ -156,6 +161,47 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bootstrap_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """A first refresh with nothing but the feeds: each posting, and what the store made of it."""
+    feeds, rules = TableFolder(spark, folder).feeds(), starter_rules()
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.refresh(warehouse.zone.land(feeds, None), model=False)
+
+    posting = ("job_id", "source", "seq", "company")
+    placed = classify.with_emirate(conform(feeds), rules).select(*posting, "title", "emirate")
+    postings = classify.with_standard_title(first_per_id(placed), rules)
+    stored = _with_skills(warehouse.store.jobs.read(), warehouse.store.tags.read()).select(
+        "job_id",
+        "sector",
+        "seniority_band",
+        "skills",
+        F.when(F.col("salary_source") == REPORTED, F.col(PAY)).otherwise(0.0).alias("reported_pay"),
+    )
+    is_stored = F.isnotnull("skills").alias("is_stored")
+    return postings.join(stored, "job_id", "left").select(
+        *posting, "title_normalized", "emirate", is_stored, *stored.columns[1:]
+    )
+
+
+def restate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every job under today's title rules and profiles, with what that changed."""
+    tables = TableFolder(spark, folder)
+    store = trial_store(tables, "jobs", "job_skills", "company_cache")
+    maintenance.restate(store, tables.rules(), tables.read("company_profiles"))
+
+    restated, role = (*restating.ROLE, *schemas.ENRICHMENT), F.struct(*restating.ROLE)
+    old_jobs = tables.read("jobs").select("job_id", F.struct(*restated).alias("old"))
+    old_tags = tables.read("job_skills").select("id", role.alias("old"))
+    changed_tags = store.tags.read().join(old_tags, "id").where(role != F.col("old"))
+    changes = (F.expr(f"if({name} <=> old.{name}, NULL, '{name}')") for name in sorted(restated))
+    return with_tag_count(store.jobs.read().join(old_jobs, "job_id"), changed_tags).select(
+        "job_id",
+        *restated,
+        F.array_compact(F.array(*changes)).alias("changed"),
+        F.col("tag_count").alias("tags_changed"),
+    )
+
+
 def backfill_landings(spark: SparkSession, folder: str) -> DataFrame:
     """The stored jobs after each landing has been transformed and loaded in its turn."""
     warehouse = trial_warehouse(TableFolder(spark, folder), *STORED_TABLES)
@@ -196,11 +242,34 @@ def publish_views(spark: SparkSession, folder: str, clock: datetime = STORE_CLOC
     return reduce(DataFrame.union, (size(*outcome) for outcome in outcomes.items()))
 
 
+def refresh_dashboard(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
+    """Export the views to one place before and after a load, and total what a reader finds."""
+    tables, place = TableFolder(spark, folder), place or scratch_folder(spark, "dashboard")
+    store = trial_store(tables, *STORED_TABLES)
+
+    def refresh(number: int) -> Iterator[DataFrame]:
+        views.export_views(store, place, STORE_CLOCK)
+        for name, rows in views.read_export(spark, place).items():
+            whole = [one for one, kind in rows.dtypes if kind in ("int", "bigint") and one != "id"]
+            sums = [f"nvl(sum(`{one}`), 0)" for one in whole]
+            yield rows.selectExpr(
+                f"{number} AS refresh_no",
+                f"'{name}' AS view_name",
+                "count(*) AS row_count",
+                f"{' + '.join(sums) or '0L'} AS control_total",
+            )
+
+    views.publish_views(store, STORE_CLOCK)
+    before = list(refresh(1))
+    load.load_runs(store, tables.read("clean_batches"))
+    return reduce(DataFrame.union, [*before, *refresh(2)])
+
+
 def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export jobs and tags as CSV, and return the jobs read back with their tag counts."""
     tables, export = TableFolder(spark, folder), scratch_folder(spark, "csv")
     export_csv(tables.read("jobs", spread=True), tables.read("job_skills", spread=True), export)
-    return with_tag_count(*import_csv(spark, export))
+    return with_tag_count(*import_csv(spark, export)).drop("line_no")
 
 
 def database_roundtrip(
@@ -217,6 +286,34 @@ def database_roundtrip(
     return with_tag_count(jobs, database.read("job_skills", schemas.SKILL_TAGS))
 
 
+def upsert_database(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
+    """Deliver the store and the waiting runs to a SQL database, and read its jobs back.
+
+    The store and the last run are each delivered twice, which must double nothing. Without a
+    ``database``, a new embedded one is used, which only a local session can reach.
+    """
+    database, tables = database or embedded_database(spark), TableFolder(spark, folder)
+    store = trial_store(tables, "jobs", "job_skills")
+    for _ in range(2):
+        delivery.deliver_store(store, database)
+    run_ids = _stage_all(tables, store)
+    for run_id in run_ids + run_ids[-1:]:
+        delivery.deliver_run(store.staging.read(run_id), database)
+    jobs = database.read("jobs", schemas.JOBS)
+    return _with_skills(jobs, database.read("job_skills", schemas.SKILL_TAGS))
+
+
+def _with_skills(jobs: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add each job's ``tag_count``, and the sorted ``skills`` of those tags."""
+    listed = tags.groupBy("job_id").agg(
+        F.count("*").alias("tag_count"), F.sort_array(F.collect_list("skill")).alias("skills")
+    )
+    joined = jobs.join(listed, "job_id", "left").fillna(0, "tag_count")
+    return joined.withColumn("skills", F.coalesce("skills", F.array()))
+
+
 def _stage_all(tables: TableFolder, store: Store) -> list[str]:
     """Stage every waiting run in one pass, and return their ids in loading order."""
     lines = tables.read("clean_batches")

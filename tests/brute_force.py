@@ -178,6 +178,9 @@ class BruteForce:
     def _label(self, rule_set, text, default=None):
         return next((rule["label"] for rule in self._hits(rule_set, text)), default)
 
+    def _standard(self, title):
+        return self._label("title", title, " ".join(title.split()).title() or "Unknown")
+
     def _classified(self, posting):
         title, city, description = posting["title"], posting["city"], posting["description"] or ""
         places = {
@@ -188,7 +191,7 @@ class BruteForce:
             "fallback_default": "Dubai",
         }
         evidence = next(filter(places.get, places))
-        standard = self._label("title", title, " ".join(title.split()).title() or "Unknown")
+        standard = self._standard(title)
         content = "|".join(map(fold, (standard, posting["company"], places[evidence])))
         skills = sorted({rule["label"] for rule in self._hits("skill", description)})
         return posting | {
@@ -307,6 +310,23 @@ class BruteForce:
             if differing := sorted(name for name in ATTRIBUTES if entry[name] != profile[name]):
                 yield profile | entry | {"differing": differing, "stored_jobs": counts[key]}
 
+    def restate_warehouse(self):
+        tags = grouped(self.table("job_skills"), lambda tag: tag["job_id"])
+        for job in self.table("jobs"):
+            title = (job["title"] or "").strip()
+            role = {
+                "title_normalized": self._standard(title),
+                "seniority_band": self._label("seniority", title, "Mid-Level"),
+            }
+            new = job | role
+            if profile := self._profile(fold(job["company"]))[0]:
+                new |= {name: profile[name] for name in ATTRIBUTES}
+                new["enrichment_source"] = "profiles_csv"
+            yield new | {
+                "changed": sorted(name for name in job if new[name] != job[name]),
+                "tags_changed": sum(tag | role != tag for tag in tags.get(job["job_id"], ())),
+            }
+
     def rule_hit_audit(self):
         for rule_set in ("title", "seniority", "sector"):
             form = "{title} {description}" if rule_set == "sector" else "{title}"

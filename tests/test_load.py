@@ -7,12 +7,16 @@ import pytest
 
 from hirelake import schemas
 from hirelake.functions.pay import PAY
-from hirelake.operators import quality
-from hirelake.plans import load, maintenance, views
+from hirelake.operators import classify, quality
+from hirelake.operators.dedup import CONTENT
+from hirelake.plans import delivery, load, maintenance, views
 from hirelake.queries import loading, sql
 from hirelake.reports import hiring
 from hirelake.sources import versioned
+from hirelake.sources.database import embedded_database
 from hirelake.sources.store import Store
+from hirelake.starter_rules import starter_rules
+from tests.brute_force import fold
 from tests.support import assert_same_rows, by_key, frame, rows_of, run_sql, table_rows, utc
 
 MONDAY, TUESDAY = utc("2026-04-20"), utc("2026-04-21")
@@ -29,8 +33,7 @@ def batch(spark, run_id, time, rows):
     return load.Batch(run_id, lines)
 
 
-def test_a_second_sighting_refreshes_only_some_columns(spark, store, monkeypatch):
-    monkeypatch.setattr(versioned, "REWRITE_WHOLE_BYTES", 0)
+def test_a_second_sighting_refreshes_only_some_columns(spark, store):
     rating = Decimal("4.1")
     first = [(1, "A", "Chef", "5000", rating, ["Lean"]), (2, "B", "Tutor", "6000", rating, ["R"])]
     second = [
@@ -144,3 +147,71 @@ def test_views_follow_loads_and_survive_a_broken_one(spark, store, monkeypatch):
     load.load_runs(store, lines.fillna("one", "run_id"))
     assert spark.sql("SELECT total_jobs FROM vw_warehouse_health").first().total_jobs == 1
     assert by_key(spark.table("vw_run_history"), "run_id", "status") == {"one": "success"}
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, store, tmp_path, monkeypatch):
+    place = str(tmp_path / "dashboard")
+    assert all(views.export_views(store, place, TUESDAY).values())
+    load.load_batch(store, batch(spark, "one", MONDAY, [(1, "A", "Chef", "5000", None, ["R"])]))
+    monkeypatch.setattr(hiring, "jobs_detail", lambda jobs, _: jobs.where("raise_error('x') = 1"))
+    outcomes = views.export_views(store, place, TUESDAY)
+    assert [name for name, done in outcomes.items() if not done] == ["vw_jobs_detail"]
+    found = views.read_export(spark.newSession(), place)
+    assert len(found) == 14 and found["vw_jobs_detail"].count() == 0
+    assert found["vw_warehouse_health"].first().total_jobs == 1
+
+
+def test_small_loads_neither_pile_up_files_nor_touch_old_ones(spark, store):
+    old = frame(spark, schemas.JOBS, "job_id", [["old"]], fetched_at=utc("2025-01-01"))
+    settled = store.jobs.append(old).inputFiles()
+    for at in range(10):
+        new = frame(spark, schemas.STAGING, "job_id", [[f"new {at}"]], ingestion_timestamp=MONDAY)
+        assert load.prepare_jobs(store, new).publish() == {"rows_inserted": 1, "rows_updated": 0}
+        assert len(store.jobs.version().files) <= 1 + versioned.SMALL_FILES
+    assert set(settled) < set(store.jobs.read().inputFiles()) and store.jobs.read().count() == 11
+
+
+def test_untouched_tags_keep_their_ids_when_their_file_is_rewritten(spark, store):
+    store.tags.append(frame(spark, schemas.JOB_SKILLS, "id job_id", [(7, "A"), (8, "B")]))
+    load.prepare_tags(store, frame(spark, schemas.JOB_SKILLS, "id job_id", [(7, "B")])).publish()
+    assert by_key(store.tags.read(), "job_id", "id") == {"A": 7, "B": None}
+
+
+def test_a_delivery_counts_its_rows_and_is_all_or_nothing(spark):
+    def deliver(*rows):
+        staged = quality.validate(batch(spark, "run", MONDAY, rows).lines, unique_ids=True)
+        return tuple(delivery.deliver_run(staged, database).values())
+
+    database = embedded_database(spark)
+    assert deliver((1, "a", "Chef", "1", None, ["R"]), (2, "A", "Maid", "2", None, [])) == (2, 0, 1)
+    assert deliver((1, "a", "Cook", "3", None, []), (2, "a ", "Clerk", "4", None, [])) == (1, 1, 0)
+    database.execute(f"ALTER TABLE job_skills ADD CHECK ({database.quoted(PAY)} < 9)")
+    with pytest.raises(Exception, match="check constraint"):
+        deliver((1, "a", "Chef", "9", None, ["Go"]))
+    jobs = by_key(database.read("jobs", schemas.JOBS), "job_id", "title", PAY)
+    assert jobs == {"a": ("Chef", 3), "A": ("Maid", 2), "a ": ("Clerk", 4)}
+    assert by_key(database.read("job_skills", schemas.SKILL_TAGS), "job_id", "skill") == {"a": "R"}
+
+
+def test_starter_rules_reach_every_label(spark):
+    rules = starter_rules()
+    labels = {name: {rule.label for rule in rules[name]} for name in ("sector", "seniority")}
+    emirates = {rule.label for rule in rules["emirate"]}
+    assert (len(emirates), len(labels["sector"]), len(labels["seniority"])) == (7, 10, 5)
+    texts = dict.fromkeys(("city", "title", "description"), "string")
+    shared = {"title": "Senior Accountant, Data", "description": "PYTHON or sql in a hotel"}
+    postings = frame(spark, texts, "city", [[name.upper()] for name in emirates], **shared)
+    found = classify.with_seniority(classify.digest_description(postings, rules), rules)
+    assert by_key(found, "emirate", "city", "sector", "seniority_band", "skills") == {
+        name: (name.upper(), "Technology", "Senior", ["Python", "SQL"]) for name in emirates
+    }
+
+
+def test_a_first_refresh_stores_one_posting_of_each_vacancy(spark, odd_folder):
+    rows, vacancies = rows_of(loading.bootstrap_warehouse(spark, odd_folder)), set()
+    assert len(rows) == len(run_sql(odd_folder, sql.statement("dedup_by_id")))
+    for row in sorted(rows, key=lambda row: (row["source"] != "jsearch", row["seq"])):
+        vacancy = "|".join(fold(row[name]) for name in CONTENT)
+        assert row["is_stored"] == (vacancy not in vacancies and fold(row["job_id"]) != "")
+        assert row["is_stored"] == (row["sector"] is not None) == (row["reported_pay"] is not None)
+        vacancies.add(vacancy)
