@@ -18,6 +18,7 @@ import math
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -38,7 +39,7 @@ TRIE_BYTES = 12 << 20
 
 _REMEMBERED_PAIRS = 500_000
 _UNKNOWN_PENALTY = 10
-_TEXTS_PER_DECODE = 256
+_AT_ONCE = 512
 
 # A forward state: the id of the prefix's last piece, where that starts, and the path's score.
 _State = tuple[int, int, float]
@@ -95,10 +96,17 @@ class PieceModel:
         return over_texts(encode_and_verify, result, text, chunk_bytes=TRIE_BYTES)
 
     def count(self, text: ColumnOrName) -> Column:
-        """The number of pieces in a text."""
-        return over_texts(
-            lambda texts: self._encode(texts).value_lengths(), "int", text, chunk_bytes=TRIE_BYTES
-        )
+        """The number of pieces in a text.
+
+        Only the length of each distinct word is wanted here, which the library's compiled encoder
+        gives in a fraction of the time of the search.
+        """
+        model = sentencepiece_model_pb2.ModelProto.FromString(self._serialized)
+        model.normalizer_spec.ClearField("precompiled_charsmap")
+        model.normalizer_spec.add_dummy_prefix = False
+        model.normalizer_spec.remove_extra_whitespaces = False
+        count = partial(self._count, for_marked_words=model.SerializeToString())
+        return over_texts(count, "int", text, chunk_bytes=TRIE_BYTES)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of piece ids. Nulls, control ids and ids that the model lacks give no text."""
@@ -109,9 +117,21 @@ class PieceModel:
 
         return decode_pieces(F.coalesce(column(ids).cast("array<bigint>"), F.array()))
 
-    def _encode(self, texts: Sequence[str]) -> pa.ListArray:
+    def _words(self, texts: Sequence[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         normalizer = SentencePieceProcessor(model_proto=self._serialized)
-        words, first_words = _marked_words(normalizer.normalize(text).encode() for text in texts)
+        return _marked_words(normalizer.normalize(text).encode() for text in texts)
+
+    def _count(self, texts: Sequence[str], for_marked_words: bytes) -> np.ndarray:
+        encoder = SentencePieceProcessor(model_proto=for_marked_words)
+        (words, first_words), sizes = self._words(texts), array("i")
+        for first in range(0, len(words.dictionary), _AT_ONCE):
+            some = words.dictionary.slice(first, _AT_ONCE).to_pylist()
+            sizes.extend(map(len, encoder.encode(some, num_threads=1)))
+        before = np.append(0, np.cumsum(np.asarray(sizes)[words.indices.to_numpy()]))
+        return np.diff(before[first_words])
+
+    def _encode(self, texts: Sequence[str]) -> pa.ListArray:
+        words, first_words = self._words(texts)
         depth_first = pc.sort_indices(words.dictionary).to_numpy()
         segmented = self._search(words.dictionary.take(depth_first).to_pylist())
         by_word = segmented.take(np.argsort(depth_first)).take(words.indices)
@@ -119,8 +139,8 @@ class PieceModel:
 
     def _decode(self, lists: pa.ListArray) -> Iterable[str]:
         surfaces, none = pa.array([*self._surfaces, b""]), len(self._surfaces)
-        for first in range(0, len(lists), _TEXTS_PER_DECODE):
-            part = lists.slice(first, _TEXTS_PER_DECODE)
+        for first in range(0, len(lists), _AT_ONCE):
+            part = lists.slice(first, _AT_ONCE)
             ids, offsets = part.flatten().fill_null(none).to_numpy(), part.offsets.to_numpy()
             spelt = surfaces.take(np.where((ids >= 0) & (ids < none), ids, none))
             joined = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], spelt), b"")

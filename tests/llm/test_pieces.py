@@ -49,6 +49,12 @@ def test_unigram_ids_equal_those_of_the_library(spark, tmp_path, byte_fallback):
     assert found == [library.encode(text or "") for text in texts]
 
 
+def test_counts_equal_the_number_of_ids(spark):
+    library = SentencePieceProcessor(model_file=BPE_FILE)
+    counts = apply(spark, PieceModel().count("text"), TEXTS)
+    assert counts == [len(library.encode(text or "")) for text in TEXTS]
+
+
 def test_decoding_reverses_encoding(spark):
     model = PieceModel()
     back = apply(spark, model.decode(model.encode("text")["ids"]), TEXTS)
