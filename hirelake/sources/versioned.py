@@ -3,8 +3,8 @@
 Spark cannot overwrite files that it is reading, and a job that dies while overwriting leaves
 half a table. So a change writes new files beside the old ones, and then publishes a small
 document that lists the files of the new version. No file is ever changed or removed: readers
-keep the version that they started with. Of two competing writers the second one fails, provided that
-the file system renames atomically and without overwriting.
+keep the version that they started with. Of two competing writers the second one fails, provided
+that the file system renames atomically and without overwriting.
 """
 
 import hashlib
@@ -146,10 +146,11 @@ class VersionedTable:
             return Edit(self, base, [])
         key = F.struct(*keys.columns).alias("key")
         searched = self._scan(base.files).where(among)
-        held = searched.select(key, "_metadata.file_name", "_metadata.file_size")
+        span = F.regexp_extract("_metadata.file_path", "span=([^/]*)/[^/]*$", 1)
+        held = searched.select(key, span, "_metadata.file_name", "_metadata.file_size")
         holding = held.join(keys.select(key), "key", "left_semi").drop("key").distinct()
         touched = set(collect_bounded(holding, len(base.files), "files"))
-        taken = {file for file in base.files if (file.name, file.size) in touched}
+        taken = {file for file in base.files if (file.span, file.name, file.size) in touched}
         small = [file for file in base.files if file.size < SMALL_FILE_BYTES and file not in taken]
         heaps = Counter(file.span for file in small)
         taken.update(file for file in small if heaps[file.span] >= SMALL_FILES)
@@ -201,7 +202,8 @@ class VersionedTable:
 
     def _publish(self, base: Version, listed: list[DataFile], mark: int | None = None) -> None:
         # The table's own files are listed by relative path, so that its folder can be moved.
-        entries = [file._replace(path=file.path.removeprefix(f"{self.path}/")) for file in listed]
+        own = f"{self.path}/data/"
+        entries = [file._replace(path=file.path.replace(own, "data/", 1)) for file in listed]
         document = {"files": entries, "mark": base.mark if mark is None else mark}
         self._versions.write(document, after=base.number)
 

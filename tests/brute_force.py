@@ -319,7 +319,7 @@ class BruteForce:
                 "seniority_band": self._label("seniority", title, "Mid-Level"),
             }
             new = job | role
-            if profile := self._profile(fold(job["company"]))[0]:
+            if profile := self._profile(fold(job["company"])):
                 new |= {name: profile[name] for name in ATTRIBUTES}
                 new["enrichment_source"] = "profiles_csv"
             yield new | {

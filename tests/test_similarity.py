@@ -60,8 +60,9 @@ def test_near_copies_are_grouped_without_pairing_them_all(spark, monkeypatch):
     search, proposed = pieces.all_candidates, []
 
     def counting(texts, threshold):
-        proposed.append(search(texts, threshold))
-        return proposed[-1]
+        pairs = search(texts, threshold)
+        proposed.append(pairs.count())
+        return pairs
 
     monkeypatch.setattr(pieces, "all_candidates", counting)
     names = [f"Gulf Staffing Agency {branch:03d}" for branch in range(150)] + misspellings(seed=1)
@@ -70,10 +71,10 @@ def test_near_copies_are_grouped_without_pairing_them_all(spark, monkeypatch):
     groups = brute_force.grouped(names, labels.get)
     links = [pair for pair in combinations(names, 2) if brute_force.score(*pair, 85)]
     assert {one: set(groups[labels[one]]) for one in names} == brute_force.components(names, links)
-    assert proposed[0].count() < len(links) / 10
+    assert proposed[0] < len(links) / 10
 
 
-@pytest.mark.parametrize("short_list", [0, 1_000], ids=["joined", "in_tasks"])
+@pytest.mark.parametrize("short_list", [0, 1_000], ids=["joined", "broadcast"])
 def test_best_match_within_groups(spark, monkeypatch, short_list):
     monkeypatch.setattr(similarity_join, "SHORT_LIST", short_list)
     words = [None, " ", "Two words", "WORDS  two", *misspellings(seed=1)]
