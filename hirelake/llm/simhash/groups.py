@@ -63,14 +63,14 @@ def drop_near_duplicates(
         F.xxhash64(F.col(text).cast("string")).alias("text_hash"),
     )
     groups = near_duplicate_groups(docs, identity, text, shingle_words, max_distance)
-    staying = groups.where("doc_id = component_id").selectExpr("doc_id AS identity").distinct()
+    staying = groups.where("doc_id = component_id").select(F.to_json("doc_id").alias("identity"))
 
     # Spark cuts repeats to one in each task before the shuffle, which the join then shares.
     repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
-        docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+        docs.select(F.to_json(identity).alias("identity"), F.struct("*").alias("row"))
         .withColumn("place", F.row_number().over(repeats))
         .where("place = 1")
-        .join(staying, "identity", "semi")
+        .join(staying.distinct(), "identity", "semi")
         .select("row.*")
     )

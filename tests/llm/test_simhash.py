@@ -13,7 +13,7 @@ from hirelake.llm.queries import simhash_groups
 from hirelake.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from hirelake.llm.simhash.gray_index import gray_rank, spanning_links
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, apply, documents, with_clashing_columns
-from tests.support import by_key, frame, rows_of, table_rows
+from tests.support import by_key, configured, frame, rows_of, table_rows
 
 
 def plain_simhash(text):
@@ -85,6 +85,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert len(found) == len(staying) and set(found) == set(staying)
 
 
+def test_rows_are_shuffled_once_when_nothing_can_be_broadcast(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")]))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("Scan")].count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
