@@ -3,10 +3,12 @@
 Cut the longer text of a pair into more pieces than there are deletions allowed. Then some piece,
 the n-th counting from 0, is left whole and has exactly n deletions before it (Li et al.,
 "Pass-Join", 2011). So it occurs in the shorter text, shifted by at most n places, and by an even
-number just if n is even. Further lossless bounds reject nearly all pairs inside the join.
+number just if n is even. The join key is the piece together with its number and the length of the
+longer text, so texts meet only where lengths and places allow a match. Their letters then reject
+nearly all of those pairs inside the join.
 
-The join's work on a piece grows with the square of the texts that share it. Common pieces, such
-as ``llc``, are therefore salted, which spreads that work evenly over the cluster.
+The join's work on a key grows with the square of the texts that share it. Common keys, such as
+those of ``llc``, are therefore salted, which spreads that work evenly over the cluster.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +22,10 @@ from hirelake.sources.scratch import materialize
 # A piece that more texts share is common, and is divided among several join keys.
 TEXTS_PER_KEY = 2_000
 
+# A key holds this many leading bits of a length, and numbers pieces just as coarsely. So short
+# texts get exact keys, and long ones a number of keys in proportion to their length.
+LENGTH_BITS = 5
+
 
 def measure(texts: DataFrame) -> DataFrame:
     """Give distinct, non-empty texts an ``id`` and what the bounds need.
@@ -42,31 +48,45 @@ def all_candidates(texts: DataFrame, threshold: float) -> DataFrame:
     """
     if "family" not in texts.columns:
         texts = texts.withColumn("family", F.col("id"))
-    width = _width(threshold)
-    allowed = f"{100 - threshold}D * (a.size + b.size)"
     conditions = [
         "a.piece = b.piece AND a.salt = b.salt",
         may_reach(threshold),
         "a.family != b.family AND (a.size > b.size OR (a.size = b.size AND a.id < b.id))",
     ]
-    # At 50 or less even single letters are too few pieces, and any shared one has to do.
-    step = 1
     if threshold > 50:
-        before = f"((a.place - 1) div {width})"
+        # The keys of long texts bound their places only roughly.
+        before = f"((a.place - 1) div {_width(threshold)})"
         after = "abs(a.size - a.place - b.size + b.place)"
         conditions.append(f"abs(a.place - b.place) <= {before}")
-        conditions.append(f"100 * ({before} + {after}) <= {allowed}")
-        # With an odd width, the shifted piece always starts at an odd place.
-        step = 2
+        conditions.append(f"100 * ({before} + {after}) <= {100 - threshold}D * (a.size + b.size)")
 
-    texts = spread_out(texts)
-    longer, shorter = _salted(_cut(texts, "side", width, width), _cut(texts, "seeks", width, step))
+    longer, shorter = _salted(*join_sides(spread_out(texts), threshold))
     pairs = longer.alias("a").join(shorter.alias("b"), F.expr(" AND ".join(conditions)))
     return pairs.selectExpr(
         "if(a.side = 0, a.id, b.id) AS first_id", "if(a.side = 0, b.id, a.id) AS second_id"
     ).distinct()
 
 
+def join_sides(texts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Each text with every key, as ``piece``, that it has as the longer and as the shorter one."""
+    width = _width(threshold)
+    longer = _cut(texts, "side", width, width)
+    if threshold <= 50:
+        # Even single letters are too few pieces, so any shared one has to do, wherever it lies.
+        return longer, _cut(texts, "seeks", width, 1)
+
+    longer = longer.withColumns(
+        {
+            "band": F.expr(_band("size")),
+            "zone": F.expr(f"(place - 1) div {width} div {_grain('size')}"),
+        }
+    )
+    # With an odd width, the shifted piece always starts at an odd place.
+    shorter = _with_zones(_cut(_with_partner_bands(texts, threshold), "seeks", width, 2), width)
+    key = F.xxhash64("piece", "band", "zone")
+    return longer.withColumn("piece", key), shorter.withColumn("piece", key)
+
+
 def pivot_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """Each text that has a common piece, paired with one fixed other text that has it."""
     width = _width(threshold)
@@ -88,6 +108,56 @@ def _cut(texts: DataFrame, side: str, width: int, step: int) -> DataFrame:
     return placed.withColumn("piece", piece)
 
 
+def _grain(length: str) -> str:
+    """SQL: how many lengths share the band of this one, and how many pieces share a zone in it."""
+    return f"shiftleft(1, greatest(0, length(bin({length})) - {LENGTH_BITS}))"
+
+
+def _band(length: str) -> str:
+    """SQL: the lowest length that has the same leading bits."""
+    return f"{length} - {length} % {_grain(length)}"
+
+
+def _with_partner_bands(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each text with every ``band`` of a longer partner, and the most that either may lose."""
+
+    def kept(partner: str) -> str:
+        # A score that just reaches the threshold must not be lost to rounding.
+        return f"ceil({threshold}D * (size + {partner}) / 200 - 1e-6)"
+
+    lengths = f"sequence(size, int(size * (200 / {threshold}D - 1) + 1e-6))"
+    bands = F.expr(f"array_distinct(transform({lengths}, partner -> {_band('partner')}))")
+    longest = "(band + grain - 1)"
+    return (
+        texts.withColumn("band", F.explode(bands))
+        .withColumn("grain", F.expr(_grain("band")))
+        .withColumn("own_loss", F.expr(f"size - {kept('greatest(band, size)')}"))
+        .withColumn("partner_loss", F.expr(f"{longest} - {kept(longest)}"))
+    )
+
+
+def _with_zones(substrings: DataFrame, width: int) -> DataFrame:
+    """Each substring with every ``zone`` of the partner in which it could be the whole piece.
+
+    If the partner loses x characters before piece number x + y, and the text itself y, then
+    (width - 1) * x + (width + 1) * y characters precede the substring. Both losses are bounded.
+    """
+    first = F.greatest(
+        F.expr(f"(place - 1) / {width + 1}"),
+        F.expr(f"try_divide(place - 1 - 2 * own_loss, {width - 1})"),
+    )
+    last = F.least(
+        F.expr(f"(place - 1 + 2 * partner_loss) / {width + 1}"),
+        F.expr(f"try_divide(place - 1, {width - 1})"),
+    )
+    return (
+        substrings.where(f"place - 1 <= {width - 1} * partner_loss + {width + 1} * own_loss")
+        .withColumns({"first": F.ceil(first), "last": F.floor(last)})
+        .where("first <= last")
+        .withColumn("zone", F.expr("explode(sequence(first div grain, last div grain))"))
+    )
+
+
 def _salted(longer: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal one side of each common piece out over salts, and copy the other side to all."""
     salts = F.expr(f"ceil(count(*) / {TEXTS_PER_KEY}) AS salts")

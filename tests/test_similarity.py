@@ -1,7 +1,7 @@
 """The similarity joins find exactly the pairs that comparing everything would."""
 
 import random
-from itertools import combinations
+from itertools import combinations, count, islice
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -39,12 +39,16 @@ def misspellings(seed: int) -> list[str]:
     return sorted(words)
 
 
+def measured(spark, words):
+    schema = {"_block": "string", "_text": "string", "side": "int", "seeks": "int"}
+    return pieces.measure(frame(spark, schema, "_text", zip(words), _block="", side=0, seeks=0))
+
+
 @pytest.mark.parametrize("threshold", [40, 65, 85, 92.5, 97])
 def test_candidates_miss_no_pair(spark, monkeypatch, threshold):
     monkeypatch.setattr(pieces, "TEXTS_PER_KEY", 4 if threshold > 80 else 200)
     words = misspellings(seed=int(threshold))
-    schema = {"_block": "string", "_text": "string", "side": "int", "seeks": "int"}
-    texts = pieces.measure(frame(spark, schema, "_text", zip(words), _block="", side=0, seeks=0))
+    texts = measured(spark, words)
     by_id = by_key(texts, "id", "_text")
     proposed = pieces.all_candidates(texts, threshold).collect()
     found = [sorted(map(by_id.get, ids)) for ids in proposed]
@@ -55,6 +59,37 @@ def test_candidates_miss_no_pair(spark, monkeypatch, threshold):
     assert qualifying(found) == qualifying(combinations(words, 2)) != []
 
 
+@pytest.mark.parametrize("threshold", [65, 85, 92.5])
+def test_pairs_that_only_just_qualify_are_proposed(spark, threshold):
+    """No character is repeated, so only the pieces that are really left whole can match."""
+    chance, rows = random.Random(3), []
+    for pair in range(1_500):
+        common = chance.randint(1, 150)
+        letters = map(chr, count(0x4E00))
+        texts = [shared := [*islice(letters, common)], shared.copy()]
+        leaning = chance.choice([0, 0.3, 0.5])
+        for extra in range(int(200 * common / threshold) - 2 * common):
+            text = texts[chance.random() < leaning]
+            at = chance.randint(0, len(text)) if pair % 2 else 3 * extra + 1
+            text.insert(at, next(letters))
+        rows += [(str(pair), "".join(text), side, 1 - side) for side, text in enumerate(texts)]
+    schema = {"_block": "string", "_text": "string", "side": "int", "seeks": "int"}
+    texts = pieces.measure(frame(spark, schema, " ".join(schema), rows))
+    assert pieces.all_candidates(texts, threshold).count() == len(rows) / 2
+
+
+def test_a_piece_at_an_impossible_length_or_place_shares_no_key(spark):
+    words = ["llcabdefghij", "mnopqrstllcu", "llc" + "0123456789" * 2]
+    longer, shorter = pieces.join_sides(measured(spark, words), 85)
+    assert longer.alias("a").join(shorter.alias("b"), "piece").where("a.id != b.id").isEmpty()
+
+
+def test_keys_grow_in_proportion_to_the_length(spark):
+    _, shorter = pieces.join_sides(measured(spark, ["x" * 1_000, "x" * 16_000]), 85)
+    keys = by_key(shorter.groupBy("size").count(), "size", "count")
+    assert keys[16_000] < 20 * keys[1_000]
+
+
 def test_near_copies_are_grouped_without_pairing_them_all(spark, monkeypatch):
     monkeypatch.setattr(pieces, "TEXTS_PER_KEY", 20)
     search, proposed = pieces.all_candidates, []
