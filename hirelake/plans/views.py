@@ -97,13 +97,18 @@ def export_views(store: Store, folder: str, clock: datetime | None = None) -> di
 def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The latest export of each view in a folder, by name. It needs no store."""
     exported = {}
-    for path in files.matching(spark, f"{folder}/vw_*"):
-        if current := VersionedTable(spark, path, {}).version().files:
-            name = path.rpartition("/")[2]
+    for table in exported_tables(spark, folder):
+        if current := table.version().files:
+            name = table.path.rpartition("/")[2]
             exported[name] = spark.read.parquet(*(file.path for file in current))
     return exported
 
 
+def exported_tables(spark: SparkSession, folder: str) -> list[VersionedTable]:
+    """The tables of an export, to look up their versions and files. They have no columns."""
+    return [VersionedTable(spark, path, {}) for path in files.matching(spark, f"{folder}/vw_*")]
+
+
 def _prefix(store: Store) -> str:
     return f"store_{hashlib.sha256(store.jobs.path.encode()).hexdigest()[:16]}"
 
