@@ -4,6 +4,10 @@ Spark counts hashed character n-grams per language over all labelled texts. From
 a text gets a likelihood in each language, and expectation-maximisation estimates the share of each.
 The text is then fitted again with only its leading one, two, ... languages, and the set with the
 best likelihood after a penalty for each further language is chosen.
+
+Some language always fits best, however foreign a text is. So each word is also held against a
+language that is unknown, in which all n-grams are equally likely. Words that fit that one better,
+such as those of a script that was never seen, count towards no language's share.
 """
 
 from collections import defaultdict
@@ -25,7 +29,7 @@ from hirelake.llm.characters import MARK, UPPER, Characters
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 
-# The model is sent to every task. With these bounds it has at most 128 MiB, 1 MiB a language.
+# The model is sent to every task. It has 1 MiB for each language, and 1 MiB more.
 HASH_BITS = 18
 MAX_LANGUAGES = 128
 
@@ -34,6 +38,10 @@ MAX_LANGUAGES = 128
 _NGRAM_SMOOTHING = 0.01
 _BORROWED_WORDS = 0.02
 
+# How much likelier an unseen n-gram is in the unknown language. This is too little to outweigh
+# familiar letters, so new words and names in a known script stay known.
+_UNSEEN_ODDS = 10
+
 _ROUNDS = 8
 _REFIT_ROUNDS = 3
 _RESULT = "struct<lang string, score double, mixture array<struct<lang string, share double>>>"
@@ -41,7 +49,10 @@ _RESULT = "struct<lang string, score double, mixture array<struct<lang string, s
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each n-gram hash and language, the log of how much likelier it is than on average."""
+    """For each n-gram hash and language, the log of how much likelier it is than on average.
+
+    A last column does the same for the unknown language.
+    """
 
     languages: tuple[str, ...]
     log_ratios: np.ndarray
@@ -72,7 +83,9 @@ class LanguageModel:
         average = frequencies.sum(axis=1, keepdims=True) / max(len(languages), 1)
         ratios = np.divide(frequencies, average, out=np.ones_like(frequencies), where=average > 0)
         smoothed = ratios + _NGRAM_SMOOTHING * (1 - ratios)
-        return cls(tuple(languages.to_pylist()), np.log(smoothed).astype(np.float32))
+        unknown = 1 / (average * len(average) + 1 / _UNSEEN_ODDS)
+        log_ratios = np.log(np.hstack([smoothed, unknown])).astype(np.float32)
+        return cls(tuple(languages.to_pylist()), log_ratios)
 
     def identify(self, text: ColumnOrName, max_languages: int = 3, penalty: float = 2.0) -> Column:
         """A struct of a text's main ``lang``, a ``score`` from 0 to 1, and its ``mixture``.
@@ -80,7 +93,8 @@ class LanguageModel:
         The mixture lists up to ``max_languages`` with their shares of the words, largest first.
         Each beyond the first must raise the log-likelihood by ``penalty`` times the log of the
         number of words. The score is the main language's share or, if it stands alone, the
-        probability that it is the right one. Ties go to the language that sorts first.
+        probability that it is the right one. Ties go to the language that sorts first. Unknown
+        words lower shares and score in proportion, so a text in a foreign script scores near 0.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if the
         model has learnt nothing. Texts of any length are read whole. Every row stands alone, so
@@ -94,13 +108,17 @@ class LanguageModel:
         characters = Characters(texts)
         letters, word_starts, owners = _words(characters)
         shares, scores = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        known = np.zeros(len(texts))
         if self.languages and len(owners):
             evidence = sum(self.log_ratios.take(hashes, axis=0) for hashes in _ngrams(letters))
             by_word = np.add.reduceat(np.ascontiguousarray(evidence.T), word_starts, axis=1)
-            own = _softmax(by_word / LONGEST_NGRAM)
+            by_word /= LONGEST_NGRAM
+            own = _softmax(by_word[:-1])
             likelihoods = own + _BORROWED_WORDS * (1 / len(own) - own)
             rows, sizes = np.unique(owners, return_counts=True)
             shares[rows], scores[rows] = _select(likelihoods, sizes, max_languages, penalty)
+            is_known, _ = _softmax(np.stack([by_word[:-1].max(axis=0), by_word[-1]]))
+            known[rows] = np.bincount(owners, is_known)[rows] / sizes
 
         rows, languages = np.nonzero(shares)
         order = np.lexsort((-shares[rows, languages], rows))
@@ -110,10 +128,10 @@ class LanguageModel:
         judged, largest = np.unique(rows, return_index=True)
         main[judged] = languages[largest]
         parts = pa.StructArray.from_arrays(
-            [names.take(languages), shares[rows, languages]], ["lang", "share"]
+            [names.take(languages), shares[rows, languages] * known[rows]], ["lang", "share"]
         )
         mixture = grouped(parts, rows, len(texts))
-        return {"lang": names.take(main), "score": scores.clip(0, 1), "mixture": mixture}
+        return {"lang": names.take(main), "score": (scores * known).clip(0, 1), "mixture": mixture}
 
 
 def _words(characters: Characters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -23,9 +23,9 @@ MIN_QUALITY_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that are mainly in one of the languages that ``lang`` names.
 
-    Texts that are null or have no letter go, and so do even mixtures. A document with a null
-    ``lang`` teaches nothing, but is judged like the others; if none has one, all texts with a
-    letter stay. Repeated rows share their fate.
+    Texts that are null or have no letter go, and so do even mixtures and texts in a script that
+    none of the languages uses. A document with a null ``lang`` teaches nothing, but is judged like
+    the others; if none has one, all texts with a letter stay. Repeated rows share their fate.
     """
     model = LanguageModel.fit(docs)
     if not model.languages:

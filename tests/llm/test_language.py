@@ -6,9 +6,15 @@ import pytest
 
 from hirelake.llm.language import LanguageModel
 from hirelake.llm.queries import language_mixture
+from hirelake.llm.stages import keep_known_languages
 from tests.llm.support import ODD_TEXTS, apply, documents, with_clashing_columns
 from tests.support import by_key, table_rows
 
+# These sentences are made up for the test.
+CYRILLIC = "Такого письма эта модель никогда раньше не видела"
+CHINESE = "这是一段模型从未见过的文字，它不应该被接受。"
+NEW_WORDS = "Quarterly figures from the northern warehouse were published yesterday"
+
 
 @pytest.fixture(scope="module")
 def model(spark, medium_folder):
@@ -53,6 +59,24 @@ def test_mixtures_are_recovered(spark, model, unseen_words):
     assert [len(found["mixture"]) for found in strict] == [1, 1, 1]
 
 
+def test_words_of_an_unknown_script_count_for_no_language(spark, model, unseen_words):
+    mixed = " ".join(unseen_words["es"][:240] + CYRILLIC.split() * 10)
+    texts = [CYRILLIC, f"{CYRILLIC} " * 50, CHINESE * 50, mixed, NEW_WORDS]
+    *foreign, partly, new = apply(spark, model.identify("text"), texts)
+    assert all(found["lang"] in model.languages and found["score"] < 0.05 for found in foreign)
+    assert partly["mixture"] == [{"lang": "es", "share": pytest.approx(0.75, abs=0.02)}]
+    assert partly["score"] == pytest.approx(0.75, abs=0.02)
+    assert sum(part["share"] for part in new["mixture"]) > 0.95
+
+
+def test_a_script_is_kept_only_if_a_language_uses_it(spark, medium_folder):
+    sample = spark.read.parquet(f"{medium_folder}/documents.parquet")
+    rows = [(-1, CYRILLIC, "ru"), (-2, CYRILLIC, None), (-3, CHINESE * 50, None)]
+    docs = sample.union(documents(spark, rows, "doc_id text lang"))
+    kept = keep_known_languages(spark, docs, medium_folder).where("doc_id < 0")
+    assert {row.doc_id for row in kept.collect()} == {-1, -2}
+
+
 def test_odd_texts(spark, model):
     texts = [*ODD_TEXTS, "\N{COMBINING ACUTE ACCENT}"]
     for text, found in zip(texts, apply(spark, model.identify("text"), texts), strict=True):
