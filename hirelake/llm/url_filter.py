@@ -20,6 +20,8 @@ from hirelake.operators.keyed import attach
 from hirelake.sources.scratch import materialize, release
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_USER_PORT_OR_DOT = r"(?s)^.*@|\.?(?::[0-9]*+)?\z"
+_COMMENT = r"(?s:<!--.*?(?:-->|\z))"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
@@ -51,17 +53,23 @@ def url_path(url: ColumnOrName) -> Column:
     return F.regexp_extract(whole_text(url), _HOST_AND_PATH, 2)
 
 
+def bare_host(host: ColumnOrName) -> Column:
+    """A host as the link graph names it: without a user, a port or a final dot to hide behind."""
+    return F.regexp_replace(host, _USER_PORT_OR_DOT, "")
+
+
 def host_links(
     pages: DataFrame, url: ColumnOrName = "url", html: ColumnOrName = "html"
 ) -> DataFrame:
-    """The ``source`` and ``target`` hosts of the pages' absolute links, once per page."""
-    targets = F.regexp_extract_all(whole_text(html), F.lit(_LINKED_HOST))
+    """The bare ``source`` and ``target`` hosts of the pages' absolute links, outside comments."""
+    targets = F.regexp_extract_all(whole_text(html), F.lit(f"{_COMMENT}|{_LINKED_HOST}"))
     return (
         pages.select(
-            url_host(url).alias("source"), F.explode(F.array_distinct(targets)).alias("target")
+            bare_host(url_host(url)).alias("source"),
+            F.explode(F.array_distinct(targets)).alias("target"),
         )
-        .withColumn("target", _lower_ascii(F.col("target")))
-        .where("source != ''")
+        .withColumn("target", bare_host(_lower_ascii(F.col("target"))))
+        .where("source != '' AND target != ''")
     )
 
 
@@ -128,7 +136,7 @@ def judge_pages(
 
     A host is a trusted seed if rules allow most of its pages. It is a blocked seed if they block
     most, or if one of the ``blocked_words`` stands alone in its name. A page that no rule fits and
-    whose host no seed reaches is allowed.
+    whose host no seed reaches is allowed. All spellings of one ``bare_host`` share its standing.
 
     A URL that is null or lacks ``://`` has an empty host and path, and null HTML has no links.
     Pages of any length are searched whole. Every row is answered, repeated or not, an empty table
@@ -137,9 +145,9 @@ def judge_pages(
     located = pages.select(
         column(page_id).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path")
     )
-    ruled = materialize(_apply_rules(located, rules))
+    ruled = materialize(_apply_rules(located, rules).withColumn("site", bare_host("host")))
     hosts = judge_hosts(host_links(pages, url, html), _seeds(ruled, blocked_words), how)
-    return attach(ruled, hosts, ["host"]).selectExpr(
+    return attach(ruled, hosts.withColumnRenamed("host", "site"), ["site"]).selectExpr(
         "page_id",
         "host",
         "path",
@@ -187,7 +195,7 @@ def _seeds(ruled: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
         words = "|".join(re.escape(word.lower()) for word in blocked_words)
         blocked |= F.col("host").rlike(f"(?<![a-z])(?:{words})(?![a-z])")
     verdict = F.when(blocked, "block").when(mostly("allow"), "allow")
-    return ruled.groupBy("host").agg(verdict.alias("verdict"))
+    return ruled.selectExpr("site AS host", "ruling").groupBy("host").agg(verdict.alias("verdict"))
 
 
 def _lower_ascii(text: Column) -> Column:

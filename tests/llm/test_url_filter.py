@@ -64,6 +64,25 @@ def test_standing_spreads_along_and_against_links(spark):
     assert sorted((row["host"], row["verdict"]) for row in judged) == sorted(expected)
 
 
+def test_no_spelling_of_a_host_escapes_distrust(spark):
+    sites = {
+        "bad.test": ("", "block"),
+        "bad.test:8080": ("", "block"),
+        "by-port.test:81": (linking("bad.test:443"), "block"),
+        "by-user.test": (linking("good.test@bad.test"), "block"),
+        "by-dot.test": (linking("bad.test.:80"), "block"),
+        "only-named.test": (linking("bad.test@good.test"), "allow"),
+        "unlinked.test": (f"<!--\n{linking('bad.test')} --><!-- {linking('bad.test')}", "allow"),
+        "linked.test": (f"<!-- note -->{linking('bad.test')}<!-- note -->", "block"),
+    }
+    rows = [(None, f"http://{host}/", html) for host, (html, _) in sites.items()]
+    rules = frame(spark, RULES, "host path verdict", [("bad.test", "/en/", "block")])
+    ruled = [(None, "http://bad.test/en/", None)] * 3
+    judged = rows_of(judge_pages(pages(spark, rows + ruled), rules))
+    expected = {(host, verdict) for host, (_, verdict) in sites.items()}
+    assert {(row["host"], row["verdict"]) for row in judged} == expected
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     random, size, how = Random(3), 30, Propagation(damping=0.4, tolerance=1e-4)
     pairs = [(random.randrange(size), random.randrange(size) * (at % 3 > 0)) for at in range(99)]
