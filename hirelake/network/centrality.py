@@ -13,25 +13,32 @@ from hirelake.sources.scratch import materialize, release
 DAMPING = 0.85
 TOLERANCE = 1e-10
 
+# The ranks are stored, and compared with the last stored ones, after this many steps.
+STEPS_PER_PASS = 6
+
 
 def centrality(graph: SkillGraph, damping: float = DAMPING) -> DataFrame:
     """The nodes with their ``centrality``, which sums to 1, by power iteration."""
-    start = F.when(F.col("strength") > 0, 1.0).otherwise(1 - damping)
-    ranks = materialize(graph.nodes.select("skill", "strength", start.alias("rank")))
+    ranks = _linked_ranks(graph, damping)
+    ranked = graph.nodes.join(ranks, "skill", "left").fillna({"rank": 1 - damping})
+    total = ranked.agg(F.sum("rank")).first()[0]
+    return ranked.withColumn("centrality", F.col("rank") / total).drop("rank")
+
+
+def _linked_ranks(graph: SkillGraph, damping: float) -> DataFrame:
+    """The ``rank`` of each skill with a neighbour. Links go both ways, so no step loses one."""
+    leaving = graph.edges.join(graph.nodes, "skill")
+    moves = materialize(leaving.selectExpr("skill", "neighbour", "weight / strength AS chance"))
+    ranks = materialize(graph.nodes.where("strength > 0").selectExpr("skill", "1D AS rank"))
+    received = (F.expr("sum(rank * chance)") * damping + (1 - damping)).alias("rank")
     while True:
-        inflow = (
-            graph.edges.join(ranks, "skill")
-            .groupBy(F.col("neighbour").alias("skill"))
-            .agg(F.expr("sum(rank * weight / strength) AS inflow"))
-        )
-        rank = F.zeroifnull("inflow") * damping + (1 - damping)
-        earlier, ranks = ranks, materialize(
-            ranks.join(inflow, "skill", "left")
-            .withColumns({"change": F.abs(rank - F.col("rank")), "rank": rank})
-            .drop("inflow")
-        )
+        earlier = ranks
+        for _ in range(STEPS_PER_PASS):
+            ranks = moves.join(ranks, "skill").groupBy(F.expr("neighbour AS skill")).agg(received)
+        ranks = materialize(ranks)
+        both = ranks.join(earlier.toDF("skill", "earlier"), "skill")
+        change, total = both.selectExpr("sum(abs(rank - earlier))", "sum(rank)").first()
         release(earlier)
-        change, total = ranks.agg(F.sum("change"), F.sum("rank")).first()
         if total is None or change <= TOLERANCE * total:
-            shares = ranks.select("skill", (F.col("rank") / total).alias("centrality"))
-            return graph.nodes.join(shares, "skill")
+            release(moves)
+            return ranks
