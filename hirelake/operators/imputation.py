@@ -28,6 +28,7 @@ PEER_LEVELS = {
     "imputed_peer_L3": ["sector", "seniority_band"],
     "imputed_peer_L4": ["sector"],
 }
+WIDER_LEVELS = list(PEER_LEVELS)[1:]
 MARKET_KEYS = ["sector", "emirate", "seniority_band"]
 PEER_KEYS = ["title_normalized", *MARKET_KEYS]
 
@@ -143,13 +144,25 @@ def _fill_level(cells: DataFrame, label: str) -> DataFrame:
     return filled.withColumn("salary_source", source)
 
 
+def _fill_wider_level(cells: DataFrame, label: str) -> DataFrame:
+    """Sum the donors over the keys that a level ignores, and then fill that level.
+
+    So the fewer groups a level has, the fewer cells it is given: about one per group and pay.
+    Only the cells that the wider levels are to answer for keep all their market keys.
+    """
+    asking = F.isnull("salary_source") | F.col("salary_source").isin(WIDER_LEVELS)
+    keys = (
+        key if key in PEER_LEVELS[label] else F.when(asking, F.col(key)).alias(key)
+        for key in MARKET_KEYS
+    )
+    merged = cells.groupBy(*keys, PAY, "salary_source").agg(F.sum("jobs").alias("jobs"))
+    return _fill_level(merged, label)
+
+
 def _fill_cells(cells: DataFrame, benchmarks: DataFrame | None) -> DataFrame:
     """The cells without reported pay, with the pay and label that they end with, if any."""
-    # Titles are countless and the wider levels ignore them, so they are summed away first.
-    markets = cells.groupBy(*MARKET_KEYS, PAY, "salary_source").agg(F.sum("jobs").alias("jobs"))
-    wider_levels = list(PEER_LEVELS)[1:]
-    markets = reduce(_fill_level, wider_levels, markets.repartition("sector"))
-    wider = markets.where(F.col("salary_source").isin(wider_levels)).select(
+    markets = reduce(_fill_wider_level, WIDER_LEVELS, cells)
+    wider = markets.where(F.col("salary_source").isin(WIDER_LEVELS)).select(
         *MARKET_KEYS, F.col(PAY).alias("estimate"), F.col("salary_source").alias("label")
     )
     unpaid = _take_estimate(attach(cells.where(~pay.is_reported()), wider, MARKET_KEYS))
