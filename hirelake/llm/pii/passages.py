@@ -16,7 +16,7 @@ _FORMS = {
     "phone": "###-###-####|(###) ###-####|###-####|0## ### ####|0# ## ## ## ##|0###/######|"
     "0#########|### ### ###|###.###.####",
     "card": "#### #### #### ####|####-####-####-####|################",
-    "account": "#########|##########|^########|########^|###-####-#######-#",
+    "account": f"########|#########|##########|{'#' * 12}|^########|########^|###-####-#######-#",
     "secret": f"{'~' * 32}|{'~' * 40}|{'*' * 23}#|{'*' * 39}#|{'*' * 13}#|*******#",
     "impersonal": f"#.#|#.##.#|#|######|##########|###-#-##-######-#|^^-#####|{'~' * 40}|~~~~~~#|"
     f"{'#' * 16}|#.#.####.###",

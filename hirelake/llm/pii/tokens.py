@@ -31,6 +31,7 @@ _TIGHT, _OTHER, _NEW_LINE = 1, 2, len(GAPS)
 LOWER_CASE, CAPITALISED, INITIAL, CAPITALS, MIXED_CASE, _FIRST_NUMBER = range(6)
 _DIGIT_STEPS = (3, 4, 5, 7, 9, 10, 14, 20)
 _CODE_STEPS = (6, 12, 20, 32)
+_MENTION_STEPS = (2, 3, 4, 6, 9)
 _FIRST_CODE = _FIRST_NUMBER + 2 * (len(_DIGIT_STEPS) + 1)
 _SHAPES = _FIRST_CODE + 3 * (len(_CODE_STEPS) + 1)
 _CUE_KINDS = len(CUES) + 1
@@ -100,8 +101,14 @@ class Tokens:
         family = np.digitize(shapes[own], [CAPITALISED, _FIRST_NUMBER, _FIRST_CODE]), 4
         cue_before, cue_further = near(cues, -1), near(cues, -2)
         nearest_cue = np.where(cue_before > 0, cue_before, cue_further)
+        # Most mentions of a name lack a cue. Given their number, each counts less against the name.
+        _, alike_to, mentions = np.unique(keys[own], return_inverse=True, return_counts=True)
+        stutter = (near(keys, -1) == keys[own]) | (near(keys, 1) == keys[own])
+        frequency = np.digitize(mentions[alike_to] * ~(common | stutter), _MENTION_STEPS)
         templates = [
             [shape],
+            [family, (frequency, len(_MENTION_STEPS) + 1)],
+            [family, (stutter, 2)],
             [(forms, len(KINDS) + len(_FORMS) + 1)],
             [(cues[own], _CUE_KINDS)],
             [family, (common, 2)],

@@ -71,6 +71,18 @@ def test_a_label_reaches_distant_repeats_and_only_those(spark):
     assert unknown == later
 
 
+OPENS_SENTENCES = pytest.mark.xfail(reason="a word that opens many sentences looks like no name")
+
+
+@pytest.mark.parametrize("repeats", [1, pytest.param(4, marks=OPENS_SENTENCES)])
+def test_bare_mentions_do_not_outvote_the_introduction(spark, repeats):
+    person = "My name is John Smith and I agree." + " Smith lives in London." * repeats
+    account = "My account number is 12345678." + " Use 12345678 again." * repeats
+    found = apply(spark, standard_tagger(spark).redact("text"), [person, account])
+    assert found[0] == re.sub("(John )?Smith", "[NAME]", person)
+    assert found[1] == account.replace("12345678", "[ACCOUNT]")
+
+
 def test_redaction(spark):
     cases = {
         "😀 Write to jo.9@mail.example.com from 10.0.0.1.": "😀 Write to [EMAIL] from [IP].",
