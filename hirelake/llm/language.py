@@ -83,7 +83,7 @@ class LanguageModel:
         average = frequencies.sum(axis=1, keepdims=True) / max(len(languages), 1)
         ratios = np.divide(frequencies, average, out=np.ones_like(frequencies), where=average > 0)
         smoothed = ratios + _NGRAM_SMOOTHING * (1 - ratios)
-        unknown = 1 / (average * len(average) + 1 / _UNSEEN_ODDS)
+        unknown = np.where(average > 0, 1 / np.maximum(average * len(average), 1), _UNSEEN_ODDS)
         log_ratios = np.log(np.hstack([smoothed, unknown])).astype(np.float32)
         return cls(tuple(languages.to_pylist()), log_ratios)
 
