@@ -30,8 +30,9 @@ class Propagation:
     """How standing spreads. A seed starts with 1, so the figures hold for any size of graph.
 
     A host passes the share ``damping`` of what it receives on, split evenly among its links. That
-    goes on until no host receives more than ``tolerance`` in a round. A host is blocked if its
-    distrust reaches ``threshold`` and exceeds its trust.
+    goes on until all that is yet to be passed on adds up to at most ``tolerance``, so no host's
+    score is off by more. A host is blocked if its distrust reaches ``threshold`` and exceeds its
+    trust.
     """
 
     damping: float = 0.85
@@ -90,7 +91,9 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, how: Propagation = Propagati
     )
     steps = materialize(attach(arrows, arrows.groupBy(walk).count(), walk, "inner"))
     state = materialize(seeds.withColumns({"score": F.lit(1.0), "fresh": F.lit(1.0)}))
-    while (state.agg(F.max("fresh")).first()[0] or 0) > how.tolerance:
+    # Many tiny shares can meet again at one host, so only their total bounds its error.
+    yet_to_pass = F.sum("fresh") * how.damping / (1 - how.damping)
+    while (state.agg(yet_to_pass).first()[0] or 0) > how.tolerance:
         share = how.damping * F.col("fresh") / F.col("count")
         passed = attach(steps, state.where("fresh > 0"), walk, "inner").select(
             "verdict", F.col("next").alias("host"), share.alias("score"), share.alias("fresh")

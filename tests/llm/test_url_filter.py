@@ -12,6 +12,7 @@ from tests.support import by_key, frame, rows_of, table_rows
 
 PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 RULES = {"host": "string", "path": "string", "verdict": "string"}
+LINKS = {"source": "string", "target": "string"}
 
 
 def pages(spark, rows):
@@ -104,6 +105,16 @@ def test_scores_solve_the_pagerank_equations(spark):
     assert scores[:, 1] == pytest.approx(solve(linked.T, [0]), abs=1e-3)
 
 
+@pytest.mark.parametrize(("target", "hops"), [("bad", 2), ("relay", 3)])
+def test_thinly_spread_distrust_gathers_again(spark, target, hops):
+    doorways = [f"doorway{at}" for at in range(1_000)]
+    pairs = [pair for host in doorways for pair in [("hub", host), (host, target)]]
+    links = frame(spark, LINKS, "source target", [*pairs, (target, "bad")])
+    seeds = frame(spark, RULES, "host verdict", [("bad", "block")])
+    found = by_key(judge_hosts(links, seeds), "host", "distrust", "verdict")
+    assert found["hub"] == (pytest.approx(0.85**hops), "block")
+
+
 def test_only_absolute_anchors_are_links(spark):
     html = """<A HREF=//a.test><a href='/b'><a data-href="//c.test"><img src="http://d.test">"""
     links = host_links(pages(spark, [(1, "http://s.test", html), (2, None, html)]))
