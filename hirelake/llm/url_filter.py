@@ -24,15 +24,21 @@ _USER_PORT_OR_DOT = r"(?s)^.*@|\.?(?::[0-9]*+)?\z"
 _COMMENT = r"(?s:<!--.*?(?:-->|\z))"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
+# Equal scores can differ by this share through the order in which they were added up.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Propagation:
-    """How standing spreads. A seed starts with 1, so the figures hold for any size of graph.
+    """How standing spreads. A seed starts with 1.
 
     A host passes the share ``damping`` of what it receives on, split evenly among its links. That
     goes on until all that is yet to be passed on adds up to at most ``tolerance``, so no host's
-    score is off by more. A host is blocked if its distrust reaches ``threshold`` and exceeds its
-    trust.
+    score is off by more.
+
+    Verdicts rest on weighted scores, for which a seed starts with 1 for each of its links. So a
+    link to or from a seed counts the same however many others it has. A host is blocked if its
+    weighted distrust reaches ``threshold`` and exceeds its weighted trust.
     """
 
     damping: float = 0.85
@@ -79,7 +85,8 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, how: Propagation = Propagati
 
     ``links`` has ``source`` and ``target``; ``seeds`` has ``host`` and a ``verdict``, ``allow`` or
     ``block``. Repeats count once; rows with nulls and links of a host to itself are ignored. A seed
-    keeps its verdict, and one with both is blocked.
+    keeps its verdict, and one with both is blocked. The other verdicts follow from the columns
+    ``weighted_trust`` and ``weighted_distrust``, as ``Propagation`` describes.
     """
     links = links.select("source", "target").where("source != target").distinct()
     seeds = materialize(seeds.select("verdict", "host").dropna().distinct())
@@ -90,19 +97,24 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, how: Propagation = Propagati
         "stack(2, 'allow', source, target, 'block', target, source) AS (verdict, host, next)"
     )
     steps = materialize(attach(arrows, arrows.groupBy(walk).count(), walk, "inner"))
-    state = materialize(seeds.withColumns({"score": F.lit(1.0), "fresh": F.lit(1.0)}))
-    # Many tiny shares can meet again at one host, so only their total bounds its error.
-    yet_to_pass = F.sum("fresh") * how.damping / (1 - how.damping)
+    degrees = steps.select(*walk, "count").distinct()
+    one, degree = F.lit(1.0), F.coalesce("count", F.lit(1.0))
+    amounts = {"score": one, "fresh": one, "weighted": degree, "weighted_fresh": degree}
+    state = materialize(attach(seeds, degrees, walk).withColumns(amounts).drop("count"))
+    # Many tiny shares can meet again at one host, so only their total bounds its error. The
+    # weighted total is never the smaller of the two.
+    yet_to_pass = F.sum("weighted_fresh") * how.damping / (1 - how.damping)
     while (state.agg(yet_to_pass).first()[0] or 0) > how.tolerance:
         share = how.damping * F.col("fresh") / F.col("count")
+        weighted_share = how.damping * F.col("weighted_fresh") / F.col("count")
         passed = attach(steps, state.where("fresh > 0"), walk, "inner").select(
-            "verdict", F.col("next").alias("host"), share.alias("score"), share.alias("fresh")
+            "verdict", "next", share, share, weighted_share, weighted_share
         )
         summed = (
-            state.withColumn("fresh", F.lit(0.0))
-            .unionByName(passed)
+            state.withColumns({"fresh": F.lit(0.0), "weighted_fresh": F.lit(0.0)})
+            .unionByName(passed.toDF(*walk, *amounts))
             .groupBy(walk)
-            .agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
+            .agg(*(F.sum(name).alias(name) for name in amounts))
         )
         earlier, state = state, materialize(summed)
         release(earlier)
@@ -114,12 +126,15 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, how: Propagation = Propagati
         .agg(
             F.expr("sum(if(verdict = 'allow', score, 0))").alias("trust"),
             F.expr("sum(if(verdict = 'block', score, 0))").alias("distrust"),
+            F.expr("sum(if(verdict = 'allow', weighted, 0))").alias("weighted_trust"),
+            F.expr("sum(if(verdict = 'block', weighted, 0))").alias("weighted_distrust"),
             F.max("seeded").alias("seeded"),
         )
     )
-    distrusted = (F.col("distrust") >= how.threshold) & (F.col("distrust") > F.col("trust"))
+    trust, distrust = F.col("weighted_trust"), F.col("weighted_distrust")
+    distrusted = (distrust >= how.threshold) & (distrust > trust * (1 + _ROUNDING))
     verdict = F.coalesce("seeded", F.when(distrusted, "block").otherwise("allow"))
-    return hosts.select("host", "trust", "distrust", verdict.alias("verdict"))
+    return hosts.withColumn("verdict", verdict).drop("seeded")
 
 
 def judge_pages(

@@ -115,6 +115,18 @@ def test_thinly_spread_distrust_gathers_again(spark, target, hops):
     assert found["hub"] == (pytest.approx(0.85**hops), "block")
 
 
+@pytest.mark.parametrize("count", [5, 50, 5_000])
+def test_verdicts_do_not_depend_on_how_many_links_a_seed_has(spark, count):
+    touts, vouched = ([f"{kind}{at}" for at in range(count)] for kind in ("tout", "vouched"))
+    pairs = [(host, "bad") for host in touts + vouched] + [("good", host) for host in vouched]
+    pairs += [("feeder", touts[0]), ("good", "friend"), ("friend", touts[1])]
+    links = frame(spark, LINKS, "source target", pairs)
+    seeds = frame(spark, RULES, "host verdict", [("bad", "block"), ("good", "allow")])
+    found = by_key(judge_hosts(links, seeds), "host", "verdict")
+    assert sum(found[host] == "block" for host in touts) == count
+    assert {host for host in found if found[host] == "block"} == {"bad", "feeder", *touts}
+
+
 def test_only_absolute_anchors_are_links(spark):
     html = """<A HREF=//a.test><a href='/b'><a data-href="//c.test"><img src="http://d.test">"""
     links = host_links(pages(spark, [(1, "http://s.test", html), (2, None, html)]))
