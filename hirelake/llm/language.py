@@ -87,10 +87,14 @@ class LanguageModel:
         log_ratios = np.log(np.hstack([smoothed, unknown])).astype(np.float32)
         return cls(tuple(languages.to_pylist()), log_ratios)
 
-    def identify(self, text: ColumnOrName, max_languages: int = 3, penalty: float = 2.0) -> Column:
+    def identify(
+        self, text: ColumnOrName, max_languages: int | None = None, penalty: float = 2.0
+    ) -> Column:
         """A struct of a text's main ``lang``, a ``score`` from 0 to 1, and its ``mixture``.
 
-        The mixture lists up to ``max_languages`` with their shares of the words, largest first.
+        The mixture lists languages with their shares of the words, largest first. It may hold all
+        that the model has learnt, unless ``max_languages`` asks for fewer.
+
         Each beyond the first must raise the log-likelihood by ``penalty`` times the log of the
         number of words. The score is the main language's share or, if it stands alone, the
         probability that it is the right one. Ties go to the language that sorts first. Unknown
@@ -100,7 +104,8 @@ class LanguageModel:
         model has learnt nothing. Texts of any length are read whole. Every row stands alone, so
         repeated rows get equal results and an empty table stays empty.
         """
-        infer = partial(self._infer, max_languages=max_languages, penalty=penalty)
+        most = len(self.languages) if max_languages is None else max_languages
+        infer = partial(self._infer, max_languages=most, penalty=penalty)
         chunk_bytes = CHUNK_BYTES // max(len(self.languages), 1)
         return over_texts(infer, _RESULT, text, chunk_bytes=chunk_bytes)
 
@@ -170,18 +175,31 @@ def _select(
     likelihoods: np.ndarray, sizes: np.ndarray, max_languages: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The shares and score of each text, given its number of words and their likelihoods."""
-    alone = np.add.reduceat(np.log(likelihoods), np.cumsum(sizes) - sizes, axis=1, dtype=float)
+    starts = np.cumsum(sizes) - sizes
+    alone = np.add.reduceat(np.log(likelihoods), starts, axis=1, dtype=float)
     best_shares = np.eye(len(alone))[alone.argmax(axis=0)]
     best_fit, scores = alone.max(axis=0), _softmax(alone).max(axis=0)
 
-    free, _ = _maximise(likelihoods, sizes, np.ones_like(alone, np.float32), _ROUNDS)
+    free, free_fit = _maximise(likelihoods, sizes, np.ones_like(alone, np.float32), _ROUNDS)
     ranks = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
+    # By Jensen's inequality no mixture fits better than this ceiling. So a text is settled once
+    # even the ceiling cannot pay for a further language.
+    mixed = (likelihoods * np.repeat(free, sizes, axis=1)).sum(axis=0)
+    slopes = np.add.reduceat(likelihoods / mixed, starts, axis=1, dtype=float)
+    ceiling = free_fit + sizes * np.log(slopes.max(axis=0) / sizes)
     for count in range(2, min(max_languages, len(alone)) + 1):
-        shares, fit = _maximise(likelihoods, sizes, free * (ranks < count), _REFIT_ROUNDS)
-        fit -= penalty * (count - 1) * np.log1p(sizes)
-        better = fit > best_fit
-        best_fit[better], best_shares[better] = fit[better], shares.T[better]
-        scores[better] = shares.max(axis=0)[better]
+        cost = penalty * (count - 1) * np.log1p(sizes)
+        unsettled = ceiling - cost > best_fit
+        if not unsettled.any():
+            break
+        rows = np.flatnonzero(unsettled)
+        own = likelihoods.compress(np.repeat(unsettled, sizes), axis=1)
+        shares, fit = _maximise(own, sizes[rows], (free * (ranks < count))[:, rows], _REFIT_ROUNDS)
+        fit -= cost[rows]
+        better = fit > best_fit[rows]
+        rows = rows[better]
+        best_fit[rows], best_shares[rows] = fit[better], shares.T[better]
+        scores[rows] = shares.max(axis=0)[better]
     return best_shares, scores
 
 

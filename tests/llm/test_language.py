@@ -6,7 +6,7 @@ import pytest
 
 from hirelake.llm.language import LanguageModel
 from hirelake.llm.queries import language_mixture
-from hirelake.llm.stages import keep_known_languages
+from hirelake.llm.stages import MIN_LANGUAGE_SCORE, keep_known_languages
 from tests.llm.support import ODD_TEXTS, apply, documents, with_clashing_columns
 from tests.support import by_key, table_rows
 
@@ -59,6 +59,15 @@ def test_mixtures_are_recovered(spark, model, unseen_words):
     assert [len(found["mixture"]) for found in strict] == [1, 1, 1]
 
 
+def test_a_mixture_may_hold_every_learnt_language(spark, model, unseen_words):
+    recipe = {"en": 220, "de": 60, "es": 60, "fr": 60}
+    text = " ".join(word for lang, count in recipe.items() for word in unseen_words[lang][:count])
+    (found,) = apply(spark, model.identify("text"), [text])
+    assert found["score"] < MIN_LANGUAGE_SCORE
+    shares = {part["lang"]: part["share"] for part in found["mixture"]}
+    assert shares == pytest.approx({lang: count / 400 for lang, count in recipe.items()}, abs=0.03)
+
+
 def test_words_of_an_unknown_script_count_for_no_language(spark, model, unseen_words):
     mixed = " ".join(unseen_words["es"][:240] + CYRILLIC.split() * 10)
     texts = [CYRILLIC, f"{CYRILLIC} " * 50, CHINESE * 50, mixed, NEW_WORDS]
