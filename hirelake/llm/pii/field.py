@@ -57,9 +57,13 @@ class Field:
 
     def decode(self, features: np.ndarray, edges: Edges, known: np.ndarray) -> np.ndarray:
         """The likeliest label of each token, given the labels above 0 that are ``known``."""
+        return self.marginals(features, edges, known).argmax(axis=0)
+
+    def marginals(self, features: np.ndarray, edges: Edges, known: np.ndarray) -> np.ndarray:
+        """The probability by label and token, given the labels above 0 that are ``known``."""
         ruled_out = (known > 0) & (np.arange(len(self.weights))[:, None] != known)
         scores = np.where(ruled_out, _IMPOSSIBLE, self.scores(features))
-        return propagate(scores, edges, self.tables)[0].argmax(axis=0)
+        return propagate(scores, edges, self.tables)[0]
 
 
 def propagate(

@@ -18,6 +18,9 @@ from hirelake.llm.pii.tokens import EDGE_KINDS, Tokens
 
 MAX_TRAINING_PASSAGES = 3_000
 
+# A mention that is this likely personal where it stands cannot be outvoted by its bare repeats.
+EVIDENT = 0.9
+
 _PLACE = "kind string, start int, end int"
 
 
@@ -26,8 +29,9 @@ class Tagger:
     """Finds what the patterns match, and what the field adds to that.
 
     The field labels the tokens of a whole text jointly, with those that a pattern has matched held
-    fixed. So a name that is introduced once, or a number that is once written in full, is found
-    wherever else it stands.
+    fixed. A mention that is ``EVIDENT`` on its own is labelled too, and labels are then carried to
+    all repeats. So a name or a long number that is found once is found wherever else it stands,
+    except as a word without a capital or digit: those count only after a cue and ``:`` or ``=``.
 
     Null is an empty text. Texts of any length are read whole, and a tie leaves a token unlabelled.
     Every row stands alone, so repeated rows get equal results and an empty table stays empty.
@@ -75,7 +79,12 @@ class Tagger:
         found = [pattern_spans(text) for text in texts]
         tokens = Tokens(texts)
         known = tokens.labels(found)
-        added = self.field.decode(tokens.features, tokens.edges, known) * (known == 0)
+        joint = self.field.decode(tokens.features, tokens.edges, known)
+        alone = self.field.marginals(tokens.lone_features, tokens.lone_edges, known)
+        evident = alone.argmax(axis=0) * (alone.max(axis=0) >= EVIDENT)
+        # A word within an e-mail address is no address when it stands elsewhere.
+        labels = np.where(joint > 0, joint, evident) * (known != KINDS.index("email") + 1)
+        added = tokens.carry(labels) * (known == 0)
 
         left, right = tokens.edges[EDGE_KINDS.index("adjacent")]
         continues = np.zeros(len(added) + 1, bool)

@@ -52,7 +52,8 @@ class Tokens:
 
     All other words are taken as not personal, and serve only as context. ``features`` has one row
     per template with each token's row in the weight table. ``edges`` has the two ends of the edges
-    of each of ``EDGE_KINDS``. Places refer to ``characters``.
+    of each of ``EDGE_KINDS``. ``lone_features`` and ``lone_edges`` are what they would be if no
+    token recurred. Places refer to ``characters``.
     """
 
     def __init__(self, texts: Sequence[str]):
@@ -129,6 +130,7 @@ class Tokens:
             rows.append(self.feature_count + np.ravel_multi_index(values, sizes))
             self.feature_count += int(np.prod(sizes))
         self.features = np.array(rows)
+        self.lone_features = np.array([rows[0], rows[1] - frequency, *rows[2:]])
 
         left = np.flatnonzero((np.diff(own) == 1) & (gaps[own[:-1]] != _NEW_LINE))
         tight = gaps[own[left]] <= _TIGHT
@@ -140,6 +142,20 @@ class Tokens:
             (earlier[alike], later[alike]),
             (earlier[~alike], later[~alike]),
         ]
+        self.lone_edges = self.edges[:2] + [(earlier[:0], later[:0])] * 2
+
+        # An initial or a short group of digits means something only among its neighbours.
+        fewest = np.where(digits[own] > 0, _SIMILAR_DIGITS, 2)
+        self.distinctive = self.ends - self.starts >= fewest
+        self._alike_to = alike_to
+
+    def carry(self, labels: np.ndarray) -> np.ndarray:
+        """Give each unlabelled token the first label among its ``distinctive`` repeats."""
+        sources = np.flatnonzero((labels > 0) & self.distinctive)
+        groups, firsts = np.unique(self._alike_to[sources], return_index=True)
+        by_group = np.zeros_like(labels)
+        by_group[groups] = labels[sources[firsts]]
+        return np.where(labels > 0, labels, by_group[self._alike_to])
 
     def labels(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """For each token, 1 + the place in ``KINDS`` of a span that it overlaps; else 0."""

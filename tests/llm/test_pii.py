@@ -71,6 +71,25 @@ def test_a_label_reaches_distant_repeats_and_only_those(spark):
     assert unknown == later
 
 
+@pytest.mark.parametrize(
+    ("name", "ending"), [("Li", ""), ("Baker", " The baker stayed."), ("Quillfeather", "")]
+)
+def test_a_late_cue_reaches_every_mention(spark, name, ending):
+    bare = [f"It seems that {name} left. " * count for count in (1, 20, 1_000)]
+    introduced = [f"{text}We met Dr. {name} today.{ending}" for text in bare]
+    unknown = [text + ending for text in bare]
+    found = standard_tagger(spark).find(introduced + unknown)
+    for text, spans in zip(introduced, found, strict=False):
+        assert [at[:3] for at in spans] == [("name", *at.span()) for at in re.finditer(name, text)]
+    assert not any(found[len(introduced) :])
+
+
+def test_a_full_number_reaches_its_repeats_but_not_those_of_its_country_code(spark):
+    rest = " Or just 555-0109 here." * 200 + " We sold 1 of them."
+    found = apply(spark, standard_tagger(spark).redact("text"), [f"Try +1 (487) 555-0109.{rest}"])
+    assert found == ["Try [PHONE]." + rest.replace("555-0109", "[PHONE]")]
+
+
 OPENS_SENTENCES = pytest.mark.xfail(reason="a word that opens many sentences looks like no name")
 
 
