@@ -2,10 +2,12 @@
 
 Each pass merges every node into whichever of its neighbours, or itself, has the lowest hash.
 The hash changes from pass to pass, so even a long chain shrinks by a constant factor each time
-and the number of passes is logarithmic. What is left once it is small is finished by union-find.
+and the number of passes is logarithmic. They go on until no link is left. Before each, every task
+turns its own links into stars by union-find, so that a chain within one task merges at once.
 """
 
 from collections.abc import Hashable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.keyed import attach
 from hirelake.sources.scratch import materialize, release
 
-# As many links as one task is given to finish.
+# As many links as one task holds at a time. It hands them on before it takes more.
 LINKS_PER_TASK = 500_000
 
 
@@ -29,25 +31,25 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 
 def _label(links: DataFrame, seed: int) -> DataFrame:
-    """``node`` and ``label`` of the linked nodes. All other steps are freed on the way."""
+    """Two columns: the linked nodes and their labels. All other steps are freed on the way."""
     links = materialize(links)
-    if links.count() <= LINKS_PER_TASK:
-        layout = links.toDF("node", "label").schema
-        labels = materialize(links.coalesce(1).mapInArrow(_union_find, layout))
-        release(links)
-        return labels
+    if links.isEmpty():
+        return links
 
+    with_ranks = links.selectExpr("a", "b", *(f"xxhash64({seed}, {end})" for end in "ab"))
+    stars = materialize(with_ranks.mapInArrow(partial(_stars, limit=LINKS_PER_TASK), links.schema))
+    release(links)
     ranked = (F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)") for end in "ab")
     merged = materialize(
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
+        stars.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
         .groupBy("node")
         .agg(F.min("lowest")["node"].alias("label"))
     )
-    moved = _relabel(_relabel(links, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
+    moved = _relabel(_relabel(stars, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
     left = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     later = _label(left, seed + 1)
     labels = materialize(_relabel(merged, "label", later))
-    release(links, merged, later)
+    release(stars, merged, later)
     return labels
 
 
@@ -56,19 +58,29 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Links with the same components, from each node to the lowest-ranked one that it reaches."""
     parents: dict[Hashable, Hashable] = {}
+    ranks: dict[Hashable, int] = {}
 
     def root(node: Hashable) -> Hashable:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = node = parents[parent]
         return node
 
+    def hand_on(kind: pa.DataType) -> pa.RecordBatch:
+        leaves = [node for node, parent in parents.items() if node != parent]
+        columns = {"a": pa.array(leaves, kind), "b": pa.array(list(map(root, leaves)), kind)}
+        parents.clear()
+        ranks.clear()
+        return pa.record_batch(columns)
+
     for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            low, high = sorted((root(a), root(b)))
+        for a, b, rank_a, rank_b in zip(*(own.to_pylist() for own in batch.columns), strict=True):
+            ranks[a], ranks[b] = rank_a, rank_b
+            low, high = sorted((root(a), root(b)), key=ranks.get)
             parents[high] = low
+            if len(parents) >= limit:
+                yield hand_on(batch["a"].type)
     if parents:
-        columns = {"node": list(parents), "label": [root(node) for node in parents]}
-        kind = batch["a"].type
-        yield pa.record_batch({name: pa.array(nodes, kind) for name, nodes in columns.items()})
+        yield hand_on(batch["a"].type)
