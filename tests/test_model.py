@@ -205,3 +205,33 @@ def test_the_model_stage_needs_clean_jobs(spark, tmp_path):
 def test_an_absent_feature_counts_as_unknown(jobs):
     table = feature_table(jobs.drop("sector", "is_mnc")).select("sector", "is_mnc")
     assert table.distinct().collect() == [("Unknown", 0)]
+
+
+def test_bundled_rows_give_the_trees_of_single_rows(spark, monkeypatch):
+    noise = np.random.default_rng(1).integers
+    jobs = planted_jobs(spark, lambda band, skills: 9_000 + 7_000 * band + int(noise(900)) * skills)
+    fit_trees, passed_over = training.GBTRegressor.fit, []
+
+    def counting(booster, rows):
+        passed_over.append(rows.count())
+        return fit_trees(booster, rows)
+
+    monkeypatch.setattr(training, "_models_of", lambda *_: {})
+    train = partial(training.train, jobs, True, Boosting(trees=3, depth=2, row_share=1))
+    single = train()
+    monkeypatch.setattr(training, "BUNDLES", 28)
+    monkeypatch.setattr(training.GBTRegressor, "fit", counting)
+    bundled = train()
+    assert max(passed_over) == 28 and bundled.training_rows == 280
+    assert predictions(jobs, bundled.model) == predictions(jobs, single.model)
+    assert np.array(bundled.folds) == pytest.approx(np.array(single.folds))
+    assert bundled.model.importances(spark) == pytest.approx(single.model.importances(spark))
+
+
+@pytest.mark.parametrize(("rare", "pay"), [(4, 12_000), (5, 30_000)])
+def test_the_size_of_a_leaf_counts_rows_and_not_bundles(spark, monkeypatch, rare, pay):
+    monkeypatch.setattr(training, "BUNDLES", 1)
+    rows = [(str(at), at < rare, 30_000 if at < rare else 10_000) for at in range(40)]
+    jobs = frame(spark, schemas.JOBS, f"job_id is_mnc {PAY}", rows, salary_source="reported")
+    model = training.train(jobs, settings=Boosting(trees=1, row_share=1)).model
+    assert predictions(jobs, model)["0"] == pay
