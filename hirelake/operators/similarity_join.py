@@ -86,16 +86,23 @@ def _match_by_pieces(
 ) -> DataFrame:
     """An equal text cannot be beaten, so only texts without one are searched for."""
     offered = materialize(one_per_key(offered.where("_text != ''"), _TEXT, order))
-    seekers = asked.join(offered, _TEXT, "left_anti")
+    seekers = materialize(asked.join(offered, _TEXT, "left_anti"))
     sought = attach(offered, seekers.select("_block").distinct(), ["_block"], "left_semi")
     texts = pieces.measure(
         seekers.selectExpr(*_TEXT, "0 AS side", "1 AS seeks").unionByName(
-            sought.selectExpr(*_TEXT, "1 AS side", "0 AS seeks")
+            sought.selectExpr(*_TEXT, "1 AS side", "0 AS seeks", f"{order} AS rank"),
+            allowMissingColumns=True,
         )
     )
-    pairs = _scored(pieces.all_candidates(texts, threshold), texts, threshold)
+    # Each task keeps only the best pair of each text, so the others cross no shuffle.
+    scored = pieces.scored_pairs(texts, threshold, "rank")
+    best = scored.groupBy("first_id").agg(
+        F.expr("min_by(second_id, (-score, rank)) AS second_id"), F.max("score").alias("score")
+    )
+    pairs = _with_texts(materialize(best, texts.sparkSession), texts)
     matched = attach(pairs.withColumnRenamed("second", "_text"), offered, _TEXT, "inner")
-    similar = _best(matched.withColumn("_text", F.col("first")), order)
+    similar = matched.selectExpr("_block", "first AS _text", "match", "score")
+    release(seekers)
     return offered.withColumn("score", F.lit(100.0)).unionByName(similar)
 
 
@@ -116,15 +123,3 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     firsts = texts.selectExpr("id AS first_id", "_block", "_text AS first")
     seconds = texts.selectExpr("id AS second_id", "_block", "_text AS second")
     return pairs.join(firsts, "first_id").join(seconds, ["second_id", "_block"])
-
-
-def _scored(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ids that qualify, as the texts ``first`` and ``second`` with their score."""
-    firsts = texts.selectExpr("id AS first_id", "_block", "_text AS first")
-    seconds = texts.selectExpr("id AS second_id", "_block", "_text AS second")
-    return (
-        pairs.join(firsts, "first_id")
-        .join(seconds, ["second_id", "_block"])
-        .select("_block", "first", "second", similarity("first", "second").alias("score"))
-        .where(F.col("score") >= threshold)
-    )

@@ -10,7 +10,7 @@ from hirelake.frames import local_frame
 from hirelake.functions.similarity import scores
 from hirelake.operators import pieces, similarity_join
 from tests import brute_force
-from tests.support import by_key, frame
+from tests.support import by_key, configured, frame, shuffled_rows
 
 few_letters = strategies.text("ab\0😀", max_size=140)
 
@@ -131,3 +131,20 @@ def test_best_match_within_groups(spark, monkeypatch, short_list):
         return match, score or None
 
     assert by_key(found, "number", "match", "score") == {row["number"]: best(row) for row in asking}
+
+
+def test_only_the_best_of_many_similar_candidates_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "SHORT_LIST", 0)
+    schema, found = {"number": "int", "name": "string"}, {}
+    rows, candidates = (
+        frame(spark, schema, "number name", [(at, f"{title} {at:03d}") for at in range(300)])
+        for title in ("senior warehouse coordinater", "senior warehouse coordinator")
+    )
+
+    def match():
+        matched = similarity_join.best_matches(rows, "name", candidates, "name", "number", 85)
+        found.update(matched.select("number", "match.number").collect())
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_rows(spark, match) < 300 * 300 / 10
+    assert found == {at: at for at in range(300)}
