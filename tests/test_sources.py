@@ -1,5 +1,6 @@
 """Landed JSON, lookup files and the database, including what they may be handed by others."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -120,3 +121,15 @@ def test_database_append_undoes_a_task_that_ran_twice(spark, monkeypatch):
     assert len(calls) == 2
     database.append(rows, "notes")
     assert_same_rows(rows_of(database.read("notes", schema)), rows_of(rows) * 2)
+
+
+def test_landed_feeds_are_compressed_json_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hirelake.sources.landing.RECORDS_PER_FILE", 40)
+    shared = {"landed_at": MONDAY, "job_description": "A made-up description. " * 50}
+    flat = frame(spark, schemas.FLAT_FEED, "seq", zip(range(100)), **shared).coalesce(1)
+    zone = LandingZone(spark, str(tmp_path))
+    zone.land(Feeds(flat, empty_frame(spark, schemas.NESTED_FEED)), None)
+    packed = [path.read_bytes() for path in sorted(tmp_path.rglob("part-*"))]
+    unpacked = [gzip.decompress(content).splitlines() for content in packed]
+    assert list(map(len, unpacked)) == [40, 40, 20] and sum(map(len, packed)) < 20_000
+    assert sorted(json.loads(line)["seq"] for own in unpacked for line in own) == list(range(100))
