@@ -18,7 +18,7 @@ from hirelake.queries import salaries
 from hirelake.sources.handoff import HandOff
 from hirelake.sources.tables import TableFolder
 from tests.brute_force import LEVELS, PAY, grouped, grouped_by, is_evidence
-from tests.support import by_key, frame, rows_of, table_rows, utc
+from tests.support import by_key, frame, rows_of, shuffled_rows, table_rows, utc
 
 
 @pytest.fixture(scope="module")
@@ -235,3 +235,21 @@ def test_the_size_of_a_leaf_counts_rows_and_not_bundles(spark, monkeypatch, rare
     jobs = frame(spark, schemas.JOBS, f"job_id is_mnc {PAY}", rows, salary_source="reported")
     model = training.train(jobs, settings=Boosting(trees=1, row_share=1)).model
     assert predictions(jobs, model)["0"] == pay
+
+
+def many_alike_jobs(spark, count):
+    """Jobs with six combinations of features, and pay that varies within each."""
+    return spark.range(count, numPartitions=1).selectExpr(
+        "string(id) AS job_id",
+        "string(id % 2) AS seniority_band",
+        "id % 3 AS skills_count",
+        "'reported' AS salary_source",
+        f"double(9000 + 7000 * (id % 2) + id % 101) AS {PAY}",
+    )
+
+
+def test_rows_are_bundled_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(training, "_models_of", lambda *_: {})
+    monkeypatch.setattr(training, "BUNDLES", 60)
+    train = partial(training.train, many_alike_jobs(spark, 20_000), settings=Boosting(trees=1))
+    assert 0 < shuffled_rows(spark, train) < 5_000
