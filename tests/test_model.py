@@ -253,3 +253,24 @@ def test_rows_are_bundled_before_they_are_shuffled(spark, monkeypatch):
     monkeypatch.setattr(training, "BUNDLES", 60)
     train = partial(training.train, many_alike_jobs(spark, 20_000), settings=Boosting(trees=1))
     assert 0 < shuffled_rows(spark, train) < 5_000
+
+
+def rows_given_to(monkeypatch, transformer):
+    """A list that receives the number of rows of each call to the class's ``transform``."""
+    transform, counts = transformer.transform, []
+
+    def counting(self, rows):
+        counts.append(rows.count())
+        return transform(self, rows)
+
+    monkeypatch.setattr(transformer, "transform", counting)
+    return counts
+
+
+def test_features_are_coded_once_per_bundle(spark, monkeypatch):
+    monkeypatch.setattr(training, "_models_of", lambda *_: {})
+    monkeypatch.setattr(training, "BUNDLES", 6)
+    coded = rows_given_to(monkeypatch, training.PipelineModel)
+    fit = training.train(many_alike_jobs(spark, 600), settings=Boosting(trees=1, row_share=1))
+    assert coded == [6] and fit.training_rows == 600
+    assert fit.model.importances(spark)["seniority_band"] > 0.999
