@@ -10,7 +10,7 @@ import pytest
 from hirelake import schemas
 from hirelake.frames import concurrently
 from hirelake.model import training
-from hirelake.model.features import FEATURES, feature_table
+from hirelake.model.features import FEATURES, feature_table, training_rows
 from hirelake.model.scoring import load_model, with_predicted_pay
 from hirelake.model.training import Boosting
 from hirelake.plans.model_stage import check_salary_sources, run_model_stage
@@ -274,3 +274,16 @@ def test_features_are_coded_once_per_bundle(spark, monkeypatch):
     fit = training.train(many_alike_jobs(spark, 600), settings=Boosting(trees=1, row_share=1))
     assert coded == [6] and fit.training_rows == 600
     assert fit.model.importances(spark)["seniority_band"] > 0.999
+
+
+def test_fold_errors_count_every_row_but_score_equal_features_once(spark, monkeypatch):
+    jobs = many_alike_jobs(spark, 600)
+    scored = rows_given_to(monkeypatch, training.GBTRegressionModel)
+    fit = training.train(jobs, True, Boosting(trees=1, depth=1, row_share=1))
+    assert scored == [6] * 5 and [error.fold for error in fit.folds] == [1, 2, 3, 4, 5]
+
+    rows = training._with_folds(training_rows(jobs))[0].toArrow().to_pandas()
+    for fold, size, error in fit.folds:
+        own, means = rows[rows.fold == fold], rows[rows.fold != fold].groupby("seniority_band")
+        gaps = own.label - own.seniority_band.map(means.label.mean())
+        assert size == len(own) and error == pytest.approx(gaps.abs().mean())
