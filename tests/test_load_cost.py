@@ -1,14 +1,16 @@
-"""A load shuffles the rows that it changes, and of all others only the id, once."""
+"""A load shuffles the rows that it changes, and hardly anything of the others."""
 
 import pytest
 
 from hirelake import schemas
+from hirelake.operators import keyed
 from hirelake.plans import load
 from hirelake.sources import versioned
 from hirelake.sources.store import Store
 from tests.support import by_key, configured, frame, shuffled_rows
 
 STORED = 10_000
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("name", ["jobs", "job_skills"])
@@ -35,3 +37,29 @@ def test_a_merge_changes_all_rows_of_its_keys_and_no_other(spark, tmp_path, monk
     keys = frame(spark, {"key": "string"}, "key", [["a"], ["a"], [None]])
     table.merge(keys, lambda found: found.selectExpr("key", "-value AS value")).publish()
     assert sorted(by_key(table.read(), "value", "key")) == [-6, -2, -1, 3, 4, 5]
+
+
+def test_the_search_for_a_few_keys_shuffles_few_stored_ids(spark, tmp_path):
+    table = versioned.VersionedTable(spark, str(tmp_path), {"key": "bigint", "value": "bigint"})
+    table.append(spark.range(STORED).selectExpr("id AS key", "1 AS value"))
+    keys = spark.range(0, STORED, 100).selectExpr("int(id) AS key")
+
+    def negate():
+        table.merge(keys, lambda found: found.selectExpr("key", "-value AS value")).publish()
+
+    with configured(spark, NO_BROADCAST):
+        assert 0 < shuffled_rows(spark, negate) < STORED / 10
+    wanted = {key: 1 if key % 100 else -1 for key in range(STORED)}
+    assert by_key(table.read(), "key", "value") == wanted
+
+
+@pytest.fixture(params=[1, 16, keyed.SIEVE_WORDS], ids=["full", "crowded", "sparse"])
+def any_sieve(request, monkeypatch):
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", request.param)
+
+
+def test_a_sieve_misses_no_key_and_loses_no_row(spark, any_sieve):
+    rows = spark.range(1_000).selectExpr("id", "string(nullif(id, 0)) AS name")
+    parts = keyed.sift(rows, rows.where("id % 3 = 0").select("name"))
+    likely, rest = ([row.id for row in part.collect()] for part in parts)
+    assert set(likely) >= set(range(0, 1_000, 3)) and sorted(likely + rest) == [*range(1_000)]
