@@ -72,6 +72,15 @@ def configured(spark, settings):
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the Spark jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the Spark jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -82,7 +91,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [statuses.lastStageAttempt(stage) for stage in stages]
 
 
 def sql_table(folder: str, statement: str) -> pa.Table:

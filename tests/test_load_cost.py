@@ -3,11 +3,12 @@
 import pytest
 
 from hirelake import schemas
+from hirelake.frames import project
 from hirelake.operators import keyed
 from hirelake.plans import load
 from hirelake.sources import versioned
 from hirelake.sources.store import Store
-from tests.support import by_key, configured, frame, shuffled_rows
+from tests.support import by_key, configured, frame, shuffled_bytes, shuffled_rows
 
 STORED = 10_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -63,3 +64,29 @@ def test_a_sieve_misses_no_key_and_loses_no_row(spark, any_sieve):
     parts = keyed.sift(rows, rows.where("id % 3 = 0").select("name"))
     likely, rest = ([row.id for row in part.collect()] for part in parts)
     assert set(likely) >= set(range(0, 1_000, 3)) and sorted(likely + rest) == [*range(1_000)]
+
+
+def wide_jobs(spark, ids, run_id):
+    """Jobs with a made-up link of 2,048 characters that hardly compress."""
+    link = " || ".join(f"sha2(id || '/{part}', 512)" for part in range(16))
+    jobs = spark.range(ids.start, ids.stop, numPartitions=2).selectExpr(
+        "id AS job_id", "id AS line_no", f"{link} AS apply_link", f"'{run_id}' AS run_id"
+    )
+    return project(jobs, schemas.STAGING)
+
+
+def test_new_jobs_are_inserted_without_a_shuffle(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.jobs.append(spark.range(500).selectExpr("id AS job_id", "'old' AS run_id"))
+    staged = store.staging.append(wide_jobs(spark, range(250, 1_250), "new"))
+    with configured(spark, NO_BROADCAST):
+        moved = shuffled_bytes(spark, lambda: load.prepare_jobs(store, staged).publish())
+    assert 0 < moved < 500_000
+    wanted = {str(at): "old" if at < 250 else "new" for at in range(1_250)}
+    assert by_key(store.jobs.read(), "job_id", "run_id") == wanted
+
+
+def test_the_sifted_anti_join_is_exact(spark, any_sieve):
+    rows = spark.range(1_200).selectExpr("id", "nullif(id % 600, 0) AS key")
+    kept = keyed.without_keys(rows, rows.where("id % 2 = 0").select("key"))
+    assert sorted(row.id for row in kept.collect()) == sorted([0, 600, *range(1, 1_200, 2)])
