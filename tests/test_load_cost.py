@@ -90,3 +90,19 @@ def test_the_sifted_anti_join_is_exact(spark, any_sieve):
     rows = spark.range(1_200).selectExpr("id", "nullif(id % 600, 0) AS key")
     kept = keyed.without_keys(rows, rows.where("id % 2 = 0").select("key"))
     assert sorted(row.id for row in kept.collect()) == sorted([0, 600, *range(1, 1_200, 2)])
+
+
+def test_staging_shuffles_only_the_lines_whose_id_repeats(spark, tmp_path):
+    store, first = Store(spark, str(tmp_path)), wide_jobs(spark, range(1_000), "run")
+    lines = first.union(first.where("line_no < 10").withColumn("line_no", first.line_no + 1_000))
+    assert 0 < shuffled_bytes(spark, lambda: load.stage(store, lines, ["run"])) < 500_000
+    wanted = {str(at): at + 1_000 * (at < 10) for at in range(1_000)}
+    assert by_key(store.staging.read(), "job_id", "line_no") == wanted
+
+
+def test_sifting_for_repeats_changes_no_choice(spark, any_sieve):
+    rows = spark.range(900).selectExpr("id", "nullif(id % 600, 0) AS key", "nullif(id, 400) AS at")
+    wanted = keyed.one_per_key(rows, ["key"], "at", last=True)
+    found = keyed.last_of_repeats(rows, ["key"], "at")
+    assert found.columns == wanted.columns
+    assert by_key(found, "key", "id", "at") == by_key(wanted, "key", "id", "at")
