@@ -6,6 +6,7 @@ from hirelake import schemas
 from hirelake.frames import project
 from hirelake.operators import keyed
 from hirelake.plans import load
+from hirelake.queries import loading
 from hirelake.sources import versioned
 from hirelake.sources.store import Store
 from tests.support import by_key, configured, frame, shuffled_bytes, shuffled_rows
@@ -106,3 +107,18 @@ def test_sifting_for_repeats_changes_no_choice(spark, any_sieve):
     found = keyed.last_of_repeats(rows, ["key"], "at")
     assert found.columns == wanted.columns
     assert by_key(found, "key", "id", "at") == by_key(wanted, "key", "id", "at")
+
+
+def test_untouched_jobs_get_their_outcome_without_a_shuffle(spark, tmp_path):
+    store, outcomes = Store(spark, str(tmp_path)), {}
+    before = store.jobs.append(wide_jobs(spark, range(1_000), "old"))
+    staged = store.staging.append(wide_jobs(spark, range(990, 1_010), "new"))
+    load.prepare_jobs(store, staged).publish()
+
+    def report():
+        outcomes.update(by_key(loading._with_outcome(store, before), "job_id", "outcome"))
+
+    with configured(spark, NO_BROADCAST):
+        assert 0 < shuffled_bytes(spark, report) < 500_000
+    wanted = ["untouched"] * 990 + ["updated"] * 10 + ["inserted"] * 10
+    assert outcomes == {str(at): outcome for at, outcome in enumerate(wanted)}
