@@ -4,7 +4,7 @@ import math
 import os
 import uuid
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import cache
@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hirelake.frames import local_frame
@@ -89,9 +90,17 @@ def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return [statuses.lastStageAttempt(stage) for stage in stages]
+    stages = {}
+    for job in tracker.getJobIdsForGroup(group):
+        known = {}
+        for stage in tracker.getJobInfo(job).stageIds:
+            # A long session forgets skipped stages first. They did no work; all others must remain.
+            with suppress(Py4JJavaError):
+                known[stage] = statuses.lastStageAttempt(stage)
+        completed = sum(stage.status().name() == "COMPLETE" for stage in known.values())
+        assert completed >= statuses.job(job).numCompletedStages(), "a stage that ran is missing"
+        stages |= known
+    return list(stages.values())
 
 
 def sql_table(folder: str, statement: str) -> pa.Table:
